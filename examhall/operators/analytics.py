@@ -120,3 +120,60 @@ def teacher_activity(teacher: DataFrame, question: DataFrame, question_set: Data
     return out.select("teacher_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                       for c in ("questions", "papers", "exams", "assignments")])
 
+
+
+# Reference SQL (DuckDB dialect) for the exact statistics above, used by the tests.
+_SCORES = """
+WITH a AS (SELECT DISTINCT student_id, exam_id, question_id, given_answer FROM exam_answer),
+m AS (SELECT DISTINCT question_set_id, question_id, mark_of_question FROM question_set_question),
+won AS (
+  SELECT a.student_id, a.exam_id, m.mark_of_question AS mark
+  FROM a JOIN question q ON q.question_id = a.question_id JOIN exam e ON e.exam_id = a.exam_id
+  JOIN m ON m.question_set_id = e.question_set_id AND m.question_id = a.question_id
+  WHERE a.given_answer = q.correct_answer),
+tot AS (SELECT student_id, exam_id, SUM(mark) AS s FROM won GROUP BY ALL),
+scores AS (
+  SELECT p.student_id, p.exam_id, CAST(COALESCE(t.s, 0) AS DECIMAL(12,2)) AS obtained_marks
+  FROM exam_participation p LEFT JOIN tot t ON t.student_id = p.student_id AND t.exam_id = p.exam_id),
+fullm AS (SELECT e.exam_id, CAST(SUM(m.mark_of_question) AS DECIMAL(12,2)) AS full_marks
+         FROM exam e JOIN m ON m.question_set_id = e.question_set_id GROUP BY e.exam_id)
+"""
+
+QUESTION_ITEM_STATS_SQL = """
+WITH a AS (SELECT DISTINCT student_id, exam_id, question_id, given_answer FROM exam_answer)
+SELECT a.question_id, COUNT(*) AS answers, COUNT(*) FILTER (WHERE a.given_answer IS NULL) AS blanks,
+       COUNT(*) FILTER (WHERE a.given_answer = q.correct_answer) AS correct,
+       CAST(COUNT(*) FILTER (WHERE a.given_answer = q.correct_answer) AS DOUBLE)
+         / NULLIF(COUNT(*) - COUNT(*) FILTER (WHERE a.given_answer IS NULL), 0) AS correct_rate
+FROM a LEFT JOIN question q ON q.question_id = a.question_id GROUP BY a.question_id
+"""
+
+EXAM_SCORE_STATS_SQL = _SCORES + """
+SELECT s.exam_id, COUNT(*) AS sitters, MIN(obtained_marks) AS min_score, MAX(obtained_marks) AS max_score,
+       AVG(CAST(obtained_marks AS DOUBLE)) AS mean_score, ANY_VALUE(f.full_marks) AS full_marks
+FROM scores s LEFT JOIN fullm f ON f.exam_id = s.exam_id GROUP BY s.exam_id
+"""
+
+EXAM_RANK_SQL = _SCORES + """
+SELECT student_id, exam_id, obtained_marks,
+       CAST(RANK() OVER (PARTITION BY exam_id ORDER BY obtained_marks DESC) AS INTEGER) AS score_rank,
+       COUNT(*) OVER (PARTITION BY exam_id) AS sitters
+FROM scores
+"""
+
+STUDENT_PROGRESS_SQL = _SCORES + """
+SELECT s.student_id, COUNT(*) AS exams_sat, CAST(SUM(obtained_marks) AS DECIMAL(18,2)) AS obtained,
+       CAST(SUM(COALESCE(f.full_marks, 0)) AS DECIMAL(18,2)) AS possible,
+       100.0 * CAST(SUM(obtained_marks) AS DOUBLE) / NULLIF(CAST(SUM(COALESCE(f.full_marks, 0)) AS DOUBLE), 0)
+         AS percent
+FROM scores s LEFT JOIN fullm f ON f.exam_id = s.exam_id GROUP BY s.student_id
+"""
+
+TEACHER_ACTIVITY_SQL = """
+SELECT t.teacher_id,
+  (SELECT COUNT(*) FROM question x WHERE x.teacher_id = t.teacher_id) AS questions,
+  (SELECT COUNT(*) FROM question_set x WHERE x.teacher_id = t.teacher_id) AS papers,
+  (SELECT COUNT(*) FROM exam x WHERE x.scheduled_by = t.teacher_id) AS exams,
+  (SELECT COUNT(*) FROM assignment x WHERE x.teacher_id = t.teacher_id) AS assignments
+FROM teacher t
+"""

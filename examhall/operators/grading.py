@@ -175,3 +175,85 @@ def participation_flag(pairs: DataFrame, exam_participation: DataFrame) -> DataF
 def first_attempts(requests: DataFrame, exam_participation: DataFrame) -> DataFrame:
     """Requests whose student has not sat the exam yet."""
     return requests.join(exam_participation.select(*SITTING), SITTING, "left_anti")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names),
+# written in the direct form with plain predicates, used to test the operators.
+_DISTINCT_ANSWERS = "SELECT DISTINCT student_id, exam_id, question_id, given_answer FROM exam_answer"
+_MEMBERS = "SELECT DISTINCT question_set_id, question_id, mark_of_question FROM question_set_question"
+
+GRADE_ANSWERS_SQL = f"""
+WITH a AS ({_DISTINCT_ANSWERS}), m AS ({_MEMBERS}),
+g AS (
+  SELECT a.*, CASE WHEN a.given_answer = q.correct_answer THEN 1 ELSE 0 END AS is_correct,
+         (SELECT m.mark_of_question FROM exam e JOIN m ON m.question_set_id = e.question_set_id
+           WHERE e.exam_id = a.exam_id AND m.question_id = a.question_id) AS mark
+  FROM a LEFT JOIN question q ON q.question_id = a.question_id)
+SELECT student_id, exam_id, question_id, given_answer, is_correct,
+       CAST(CASE WHEN is_correct = 1 AND mark IS NOT NULL THEN mark ELSE 0 END AS DECIMAL(12,2)) AS obtained_marks
+FROM g
+"""
+
+_SITTING_SCORE = f"""
+WITH a AS ({_DISTINCT_ANSWERS}), m AS ({_MEMBERS}),
+won AS (
+  SELECT a.student_id, a.exam_id, m.mark_of_question AS mark
+  FROM a JOIN question q ON q.question_id = a.question_id
+  JOIN exam e ON e.exam_id = a.exam_id
+  JOIN m ON m.question_set_id = e.question_set_id AND m.question_id = a.question_id
+  WHERE a.given_answer = q.correct_answer),
+tot AS (SELECT student_id, exam_id, SUM(mark) AS s FROM won GROUP BY ALL),
+scored AS (
+  SELECT p.student_id, p.exam_id, p.feedback, CAST(COALESCE(t.s, 0) AS DECIMAL(12,2)) AS obtained_marks
+  FROM exam_participation p LEFT JOIN tot t ON t.student_id = p.student_id AND t.exam_id = p.exam_id)
+"""
+
+EXAM_SCORES_SQL = _SITTING_SCORE + "SELECT student_id, exam_id, obtained_marks FROM scored"
+
+EXAM_ROSTER_SQL = _SITTING_SCORE + "SELECT exam_id, student_id, obtained_marks, feedback FROM scored"
+
+ANSWER_SHEET_SQL = f"""
+WITH a AS ({_DISTINCT_ANSWERS}), m AS ({_MEMBERS})
+SELECT a.student_id, a.exam_id, a.question_id, q.question_body, a.given_answer, q.correct_answer,
+       CASE WHEN a.given_answer = q.correct_answer THEN 1 ELSE 0 END AS is_correct,
+       m.mark_of_question,
+       CAST(CASE WHEN a.given_answer = q.correct_answer THEN m.mark_of_question ELSE 0 END AS DECIMAL(12,2))
+         AS obtained_marks
+FROM a JOIN exam e ON e.exam_id = a.exam_id
+JOIN m ON m.question_set_id = e.question_set_id AND m.question_id = a.question_id
+JOIN question q ON q.question_id = a.question_id
+"""
+
+RESULT_SUMMARY_SQL = _SITTING_SCORE + f""",
+sheet AS (
+  SELECT DISTINCT a.student_id, a.exam_id FROM ({_DISTINCT_ANSWERS}) a
+  JOIN exam e ON e.exam_id = a.exam_id
+  JOIN ({_MEMBERS}) m ON m.question_set_id = e.question_set_id AND m.question_id = a.question_id
+  JOIN question q ON q.question_id = a.question_id)
+SELECT s.student_id, s.exam_id, e.exam_type, e.exam_time, e.exam_duration, e.level_name,
+       t.teacher_id, t.first_name, t.last_name, qs.question_set_id, qs.question_set_name, qs.total_marks,
+       s.obtained_marks, s.feedback
+FROM scored s JOIN exam e ON e.exam_id = s.exam_id
+JOIN teacher t ON t.teacher_id = e.scheduled_by
+JOIN question_set qs ON qs.question_set_id = e.question_set_id
+WHERE EXISTS (SELECT 1 FROM sheet WHERE sheet.student_id = s.student_id AND sheet.exam_id = s.exam_id)
+"""
+
+EXAM_PAPER_SQL = f"""
+SELECT e.exam_id, q.question_id, m.mark_of_question, q.type_name, q.question_body, q.option_1, q.option_2,
+       q.option_3, q.option_4, q.correct_answer
+FROM exam e JOIN ({_MEMBERS}) m ON m.question_set_id = e.question_set_id
+JOIN question q ON q.question_id = m.question_id
+"""
+
+PARTICIPATION_FLAG_SQL = """
+SELECT DISTINCT s.student_id, s.exam_id,
+  CASE WHEN EXISTS (SELECT 1 FROM exam_participation p WHERE p.student_id = s.student_id
+                    AND p.exam_id = s.exam_id) THEN 1 ELSE 0 END AS sat
+FROM exam_submission s
+"""
+
+FIRST_ATTEMPTS_SQL = """
+SELECT s.submission_id, s.student_id, s.exam_id FROM exam_submission s
+WHERE NOT EXISTS (SELECT 1 FROM exam_participation p WHERE p.student_id = s.student_id AND p.exam_id = s.exam_id)
+"""

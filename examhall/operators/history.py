@@ -72,3 +72,21 @@ def daily_login_activity(sessions: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(closed, seconds_between(F.col("login_time"), F.col("logout_time")))),
                    F.lit(0)).cast("bigint").alias("closed_seconds"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the session pairing, used by the tests.
+LOGIN_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, user_role, user_id, kind, event_time FROM session_event),
+n AS (SELECT *, LEAD(kind) OVER w AS next_kind, LEAD(event_time) OVER w AS next_time FROM e
+      WINDOW w AS (PARTITION BY user_role, user_id ORDER BY event_time, event_id))
+SELECT event_id AS login_event_id, user_role, user_id, event_time AS login_time,
+       CASE WHEN next_kind = 'logout' THEN next_time END AS logout_time
+FROM n WHERE kind = 'login'
+"""
+
+DAILY_LOGIN_ACTIVITY_SQL = "WITH s AS (" + LOGIN_SESSIONS_SQL + """)
+SELECT CAST(login_time AS DATE) AS day, user_role, COUNT(*) AS sessions, COUNT(DISTINCT user_id) AS users,
+       COUNT(logout_time) AS closed,
+       COALESCE(SUM(date_diff('second', login_time, logout_time)), 0) AS closed_seconds
+FROM s GROUP BY ALL
+"""
