@@ -178,3 +178,10 @@ def login_sessions(spark: SparkSession, root: str) -> DataFrame:
 def daily_login_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per day and role: sessions, users, closed sessions and their length."""
     return history.daily_login_activity(history.login_sessions(Tables(spark, root).session_event))
+
+
+def explode_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """One row per answered question of every valid posted form (read-only)."""
+    from examhall.operators import submissions
+
+    return submissions.explode_payloads(Tables(spark, root).exam_submission)
