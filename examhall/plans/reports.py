@@ -185,3 +185,32 @@ def explode_payloads(spark: SparkSession, root: str) -> DataFrame:
     from examhall.operators import submissions
 
     return submissions.explode_payloads(Tables(spark, root).exam_submission)
+
+
+def check_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the schema's value rules, per table and rule."""
+    from functools import reduce
+
+    from examhall.operators import quality
+
+    t = Tables(spark, root)
+    return reduce(DataFrame.unionByName, [quality.check_rows(name, t[name]) for name in quality.rules()])
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated primary keys and repeated emails in every table."""
+    from functools import reduce
+
+    from examhall.operators import quality
+    from examhall.sources.schemas import PRIMARY_KEYS
+
+    t = Tables(spark, root)
+    return reduce(DataFrame.unionByName, [quality.check_unique(name, t[name], key)
+                                          for name in PRIMARY_KEYS for key in quality.unique_keys(name)])
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """Non-NULL references without a parent row, per foreign key."""
+    from examhall.operators import quality
+
+    return quality.check_all_references(Tables(spark, root))
