@@ -214,3 +214,10 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
     from examhall.operators import quality
 
     return quality.check_all_references(Tables(spark, root))
+
+
+def clash_components(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled exams grouped into chains of overlapping spans."""
+    from examhall.operators import components
+
+    return components.clash_components(Tables(spark, root).exam)

@@ -60,3 +60,16 @@ def work_root(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the Python functions of ``module_name`` to workers by value.
+
+    Functions used in ``mapInPandas`` or ``applyInPandas`` are otherwise sent
+    by reference, which needs this package installed on every worker.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
