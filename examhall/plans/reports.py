@@ -221,3 +221,11 @@ def clash_components(spark: SparkSession, root: str) -> DataFrame:
     from examhall.operators import components
 
     return components.clash_components(Tables(spark, root).exam)
+
+
+def item_difficulty_model(spark: SparkSession, root: str) -> DataFrame:
+    """Rasch difficulty of every answered question and ability of every answering student."""
+    from examhall.operators import irt
+
+    t = Tables(spark, root)
+    return irt.item_difficulty_model(t.exam_answer, t.question)
