@@ -43,7 +43,7 @@ def first_per_question(items: Column) -> Column:
     Works inside the row (payloads are short), so no shuffle is needed.
     """
     return F.filter(items, lambda x, i: x["question_id"].isNotNull() & ~F.exists(
-        F.slice(items, F.lit(1), i), lambda y: y["question_id"] == x["question_id"]))
+        F.slice(items, F.lit(1), i), lambda y: F.coalesce(y["question_id"] == x["question_id"], F.lit(False))))
 
 
 def empty_to_null(text: Column) -> Column:
