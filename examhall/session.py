@@ -7,8 +7,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job wants: runtime re-planning, skew splitting, and no
-# time-zone shifts when text is parsed into timestamps.
+# time-zone shifts when text is parsed into timestamps. Joins are broadcast
+# only by adaptive execution, which measures the real size of each side after
+# its stage has run; the planner's file-size estimates are not trusted
+# (compressed files look small, and a fact table could be picked as the
+# broadcast side). Above the adaptive threshold, joins stay sort-merge joins,
+# with skewed partitions split.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
