@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from examhall.operators.quality import broken_rules
 from examhall.plans.warehouse import Warehouse
-from examhall.sources.schemas import SCHEMAS
+from examhall.sources.schemas import CORE_TABLES
 from examhall.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def ingest_tables(spark: SparkSession, root: str, warehouse: Warehouse | None =
                   tables: list[str] | None = None) -> DataFrame:
     """Load every raw table under ``root`` and publish clean snapshots; one row of counts per table."""
     wh = warehouse or Warehouse.default(spark)
-    names = tables or list(SCHEMAS)
+    names = tables or list(CORE_TABLES)
     segments, stats = [], []
     for name in names:
         raw = read_table(spark, root, name)

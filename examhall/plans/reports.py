@@ -202,11 +202,11 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
     from functools import reduce
 
     from examhall.operators import quality
-    from examhall.sources.schemas import PRIMARY_KEYS
+    from examhall.sources.schemas import CORE_TABLES
 
     t = Tables(spark, root)
     return reduce(DataFrame.unionByName, [quality.check_unique(name, t[name], key)
-                                          for name in PRIMARY_KEYS for key in quality.unique_keys(name)])
+                                          for name in CORE_TABLES for key in quality.unique_keys(name)])
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
@@ -229,3 +229,21 @@ def item_difficulty_model(spark: SparkSession, root: str) -> DataFrame:
 
     t = Tables(spark, root)
     return irt.item_difficulty_model(t.exam_answer, t.question)
+
+
+def assignment_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Each assignment with its submissions, shown even when there are none.
+
+    Reads ``assignment_submission`` when the folder has it; otherwise every
+    assignment is listed without submissions.
+    """
+    import os
+
+    from examhall.sources.schemas import SCHEMAS
+
+    t = Tables(spark, root)
+    if os.path.exists(os.path.join(root, "assignment_submission.parquet")):
+        subs = t.assignment_submission
+    else:
+        subs = spark.createDataFrame([], SCHEMAS["assignment_submission"])
+    return catalog.assignment_submissions(t.assignment, subs)

@@ -77,6 +77,10 @@ SCHEMAS: dict[str, StructType] = {
         _l("assignment_id"), _s("assignment_name"), _s("topic_name"), _s("level_name"),
         _s("assignment_details"), _t("submission_deadline"), _m("total_marks"), _l("teacher_id"),
     ),
+    "assignment_submission": _schema(
+        _l("student_id"), _l("assignment_id"), _s("submission_details"), _s("feedback"), _m("marks_obtained"),
+        _t("submission_time"), _i("submission_attempt"),
+    ),
     "session_event": _schema(
         _l("event_id"), _s("user_role"), _l("user_id"), _s("kind"), _t("event_time"), _t("received_at"),
     ),
@@ -95,9 +99,14 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "exam_answer": ("student_id", "exam_id", "question_id"),
     "exam_submission": ("submission_id",),
     "assignment": ("assignment_id",),
+    "assignment_submission": ("student_id", "assignment_id"),
     "session_event": ("event_id",),
 }
 
+# Tables every data set holds; assignment_submission is optional.
+CORE_TABLES = ["topic", "teacher", "student", "question", "question_set", "question_set_question", "exam",
+               "exam_participation", "exam_answer", "exam_submission", "assignment", "session_event"]
+
 # Schemas of tables this library writes.
 GRADED_ANSWER = _schema(
     _l("student_id"), _l("exam_id"), _l("question_id"), _s("given_answer"), _i("is_correct"),
