@@ -257,3 +257,17 @@ FIRST_ATTEMPTS_SQL = """
 SELECT s.submission_id, s.student_id, s.exam_id FROM exam_submission s
 WHERE NOT EXISTS (SELECT 1 FROM exam_participation p WHERE p.student_id = s.student_id AND p.exam_id = s.exam_id)
 """
+
+STORE_EXAM_RESULTS_SQL = _SITTING_SCORE + "SELECT student_id, exam_id, feedback, obtained_marks FROM scored"
+
+# Streaming grading grades every arriving row, repeats included.
+GRADE_EVERY_ROW_SQL = f"""
+WITH m AS ({_MEMBERS})
+SELECT a.student_id, a.exam_id, a.question_id, a.given_answer,
+       CASE WHEN a.given_answer = q.correct_answer THEN 1 ELSE 0 END AS is_correct,
+       CAST(CASE WHEN a.given_answer = q.correct_answer THEN COALESCE(
+         (SELECT m.mark_of_question FROM exam e JOIN m ON m.question_set_id = e.question_set_id
+           WHERE e.exam_id = a.exam_id AND m.question_id = a.question_id), 0) ELSE 0 END AS DECIMAL(12,2))
+         AS obtained_marks
+FROM exam_answer a LEFT JOIN question q ON q.question_id = a.question_id
+"""

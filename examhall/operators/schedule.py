@@ -181,3 +181,12 @@ def proposed_windows(spark, rows: list[tuple[int, str, int]]) -> DataFrame:
     start = F.col("start").cast("timestamp_ntz")
     return df.select("window_id", start.alias("window_start"),
                      plus_minutes(start, F.col("minutes")).alias("window_end"))
+
+
+# Reference SQL (DuckDB dialect) for the cut-off labels with no grace period.
+CUTOFF_SQL = """
+SELECT s.submission_id, s.exam_id, s.submitted_at, e.exam_time + to_minutes(e.exam_duration) AS exam_end,
+       CASE WHEN e.exam_time + to_minutes(e.exam_duration) IS NULL THEN 'unknown'
+            WHEN s.submitted_at > e.exam_time + to_minutes(e.exam_duration) THEN 'late' ELSE 'on_time' END AS status
+FROM exam_submission s LEFT JOIN exam e ON e.exam_id = s.exam_id
+"""

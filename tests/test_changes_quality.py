@@ -11,35 +11,10 @@ from examhall.sources.tables import Tables
 from tests.compare import diff, duck
 from tests.tables import df
 
-CHECK_ROWS_SQL = """
-SELECT * FROM (VALUES
- ('teacher', 'is_admin_0_1', (SELECT COUNT(*) FROM teacher WHERE is_admin NOT IN (0, 1))),
- ('teacher', 'approval_status_0_1', (SELECT COUNT(*) FROM teacher WHERE approval_status NOT IN (0, 1))),
- ('student', 'age_range', (SELECT COUNT(*) FROM student WHERE age NOT BETWEEN 6 AND 119)),
- ('question', 'is_deleted_0_1', (SELECT COUNT(*) FROM question WHERE is_deleted NOT IN (0, 1))),
- ('question', 'body_length', (SELECT COUNT(*) FROM question WHERE octet_length(encode(question_body)) > 4000)),
- ('question', 'option_length', (SELECT COUNT(*) FROM question WHERE
-    COALESCE(octet_length(encode(option_1)) > 255, false) OR COALESCE(octet_length(encode(option_2)) > 255, false)
-    OR COALESCE(octet_length(encode(option_3)) > 255, false) OR COALESCE(octet_length(encode(option_4)) > 255, false)
-    OR COALESCE(octet_length(encode(correct_answer)) > 255, false))),
- ('question_set', 'total_marks_positive', (SELECT COUNT(*) FROM question_set WHERE total_marks <= 0)),
- ('question_set_question', 'mark_positive', (SELECT COUNT(*) FROM question_set_question WHERE mark_of_question <= 0)),
- ('exam', 'exam_type_value', (SELECT COUNT(*) FROM exam WHERE exam_type NOT IN ('Scheduled', 'Practice'))),
- ('exam_answer', 'answer_length', (SELECT COUNT(*) FROM exam_answer WHERE octet_length(encode(given_answer)) > 4000))
-) AS t(table_name, rule, violations)
-"""
-
-CHECK_REFERENCES_SQL = " UNION ALL ".join(
-    f"SELECT '{ct}' AS child_table, '{cc}' AS child_column, COUNT(*) AS orphan_rows, "
-    f"COUNT(DISTINCT {cc}) AS orphan_values FROM {ct} c WHERE {cc} IS NOT NULL "
-    f"AND NOT EXISTS (SELECT 1 FROM {pt} p WHERE p.{pc} = c.{cc})"
-    for ct, cc, pt, pc in quality.FOREIGN_KEYS)
-
-
 def test_check_rows_and_references_match_sql(spark, sf001, odd):
     for root in (sf001, odd):
-        assert diff(reports.check_rows(spark, root), duck(root), CHECK_ROWS_SQL) is None
-        assert diff(reports.check_references(spark, root), duck(root), CHECK_REFERENCES_SQL) is None
+        assert diff(reports.check_rows(spark, root), duck(root), quality.CHECK_ROWS_SQL) is None
+        assert diff(reports.check_references(spark, root), duck(root), quality.CHECK_REFERENCES_SQL) is None
 
 
 def test_check_unique_finds_planted_repeats(spark, sf001):
