@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examhall.functions.times import seconds_between, ts_lit
+from examhall.operators.ordering import with_next
 
 
 def audit_rows(changes: DataFrame, key: str, now: str | datetime | Column | None = None) -> DataFrame:
@@ -48,13 +49,12 @@ def login_sessions(session_event: DataFrame) -> DataFrame:
 
     Repeated deliveries of one event_id count once. Events are ordered per
     (user_role, user_id) by event_time, then event_id, so late arrivals fall
-    into place.
+    into place. A very active user is cut into range slices, never gathered in one task.
     """
     events = session_event.dropDuplicates(["event_id"]).select(
         "event_id", "user_role", "user_id", "kind", "event_time")
-    w = Window.partitionBy("user_role", "user_id").orderBy("event_time", "event_id")
-    paired = events.select(
-        "*", F.lead("kind").over(w).alias("next_kind"), F.lead("event_time").over(w).alias("next_time"))
+    paired = with_next(events, ["user_role", "user_id"], ["event_time", "event_id"], ["kind", "event_time"])
+    paired = paired.withColumnRenamed("next_event_time", "next_time")
     return paired.where(F.col("kind") == "login").select(
         F.col("event_id").alias("login_event_id"), "user_role", "user_id",
         F.col("event_time").alias("login_time"),

@@ -67,3 +67,23 @@ def test_clash_components_on_tables(spark, sf001, odd):
         spans = [(r.exam_id, r.exam_time, r.e) for r in nodes.collect()]
         got = {r.exam_id: (r.component_id, r.component_size) for r in reports.clash_components(spark, root).collect()}
         assert got == brute_force(spans)
+
+
+def test_next_in_order_with_one_hot_group(spark):
+    from examhall.operators.ordering import with_next
+
+    # Made-up events: group 1 holds most rows, so it spans many range slices.
+    rows = [(1, t, f"k{t % 3}") for t in range(3000)] + [(g, t, "x") for g in range(2, 40) for t in range(5)]
+    df = spark.createDataFrame(rows, "g bigint, t bigint, kind string")
+    prev = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {(r.g, r.t): (r.next_kind, r.next_t) for r in with_next(df, ["g"], ["t"], ["kind", "t"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", prev)
+    want = {}
+    for g in {r[0] for r in rows}:
+        mine = sorted((t, k) for gg, t, k in rows if gg == g)
+        for i, (t, _) in enumerate(mine):
+            want[(g, t)] = (mine[i + 1][1], mine[i + 1][0]) if i + 1 < len(mine) else (None, None)
+    assert got == want
