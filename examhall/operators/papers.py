@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examhall.functions.text import split_items
+from examhall.session import broadcast_if_small
 from examhall.sources.schemas import MARKS
 
 
@@ -35,10 +36,12 @@ def draw(requests: DataFrame, pool: DataFrame, request: Sequence[str], seed: int
     """
     keys = list(request)
     sizes = pool.groupBy(*keys).agg(F.count(F.lit(1)).alias("pool_size"))
-    ranked = (pool.join(requests.select(*keys, "n"), keys)
-              .withColumn("_k", draw_key(seed, keys))
-              .withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_k", "question_id"))))
-    picks = (ranked.where((F.col("_r") <= F.lit(max_n)) & (F.col("_r") <= F.col("n")))
+    # Rank inside the pool first: the literal bound lets each map task keep only
+    # its max_n best candidates per request before the shuffle.
+    ranked = (pool.withColumn("_k", draw_key(seed, keys))
+              .withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_k", "question_id")))
+              .where(F.col("_r") <= F.lit(max_n)))
+    picks = (ranked.join(requests.select(*keys, "n"), keys).where(F.col("_r") <= F.col("n"))
              .groupBy(*keys).agg(F.array_sort(F.collect_list("question_id")).alias("question_ids")))
     return (requests.join(sizes, keys, "left").join(picks, keys, "left")
             .withColumn("pool_size", F.coalesce(F.col("pool_size"), F.lit(0)).cast("bigint"))
@@ -57,7 +60,8 @@ def random_set_by_topic(requests: DataFrame, question: DataFrame, seed: int = 0,
     The header claims n questions and n × mark even when the pool is smaller.
     """
     keys = ["topic_name", "level_name"]
-    pool = question.select(*keys, "question_id").join(requests.select(*keys).distinct(), keys, "left_semi")
+    wanted = broadcast_if_small(requests.select(*keys).distinct())
+    pool = question.select(*keys, "question_id").join(wanted, keys, "left_semi")
     return _header_claims(draw(requests, pool, keys, seed, max_n))
 
 
@@ -71,7 +75,7 @@ def random_set_by_topic_list(requests: DataFrame, question: DataFrame, seed: int
     topics = requests.select("request_name", "level_name",
                              F.explode(F.array_distinct(split_items(F.col("topics")))).alias("topic_name"))
     pool = (question.select("question_id", "topic_name", "level_name")
-            .join(topics, ["topic_name", "level_name"])
+            .join(broadcast_if_small(topics), ["topic_name", "level_name"])
             .select("request_name", "question_id").distinct())
     return _header_claims(draw(requests, pool, ["request_name"], seed, max_n))
 
@@ -84,10 +88,10 @@ def random_set_by_subjects(requests: DataFrame, question: DataFrame, topic: Data
     with n ids, or 'insufficient' with NULL ids.
     """
     keys = ["subject_name", "level_name"]
-    topics = topic.select("topic_name", "subject_name").distinct()
+    topics = broadcast_if_small(topic.select("topic_name", "subject_name").distinct())
     pool = (question.select("question_id", "topic_name", "level_name")
             .join(topics, "topic_name")
-            .join(requests.select(*keys).distinct(), keys, "left_semi")
+            .join(broadcast_if_small(requests.select(*keys).distinct()), keys, "left_semi")
             .select(*keys, "question_id").distinct())
     drawn = draw(requests, pool, keys, seed, max_n)
     created = F.col("pool_size") >= F.col("n")
