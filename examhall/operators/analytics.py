@@ -122,7 +122,7 @@ def teacher_activity(teacher: DataFrame, question: DataFrame, question_set: Data
 
 
 
-# Reference SQL (DuckDB dialect) for the exact statistics above, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the exact statistics above, used by the tests.
 _SCORES = """
 WITH a AS (SELECT DISTINCT student_id, exam_id, question_id, given_answer FROM exam_answer),
 m AS (SELECT DISTINCT question_set_id, question_id, mark_of_question FROM question_set_question),

@@ -177,7 +177,7 @@ def first_attempts(requests: DataFrame, exam_participation: DataFrame) -> DataFr
     return requests.join(exam_participation.select(*SITTING), SITTING, "left_anti")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names),
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names),
 # written in the direct form with plain predicates, used to test the operators.
 _DISTINCT_ANSWERS = "SELECT DISTINCT student_id, exam_id, question_id, given_answer FROM exam_answer"
 _MEMBERS = "SELECT DISTINCT question_set_id, question_id, mark_of_question FROM question_set_question"

@@ -74,7 +74,7 @@ def daily_login_activity(sessions: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the session pairing, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the session pairing, used by the tests.
 LOGIN_SESSIONS_SQL = """
 WITH e AS (SELECT DISTINCT ON (event_id) event_id, user_role, user_id, kind, event_time FROM session_event),
 n AS (SELECT *, LEAD(kind) OVER w AS next_kind, LEAD(event_time) OVER w AS next_time FROM e

@@ -5,7 +5,7 @@ alternates a Newton step for every student's ability and for every question's
 difficulty; each step is one join of the graded answers with the current
 parameters and one grouped sum of the residuals and their weights. A small
 Gaussian penalty keeps students and questions with all-right or all-wrong
-answers finite. Parameters are checkpointed each round so the plan does not
+answers finite. Parameters are checkpointed each iteration so the plan does not
 grow with the iterations.
 """
 

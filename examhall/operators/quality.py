@@ -127,7 +127,7 @@ def check_all_references(tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB dialect) for the checks above, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the checks above, used by the tests.
 CHECK_ROWS_SQL = """
 SELECT * FROM (VALUES
  ('teacher', 'is_admin_0_1', (SELECT COUNT(*) FROM teacher WHERE is_admin NOT IN (0, 1))),

@@ -183,7 +183,7 @@ def proposed_windows(spark, rows: list[tuple[int, str, int]]) -> DataFrame:
                      plus_minutes(start, F.col("minutes")).alias("window_end"))
 
 
-# Reference SQL (DuckDB dialect) for the cut-off labels with no grace period.
+# Expected-result SQL (DuckDB dialect) for the cut-off labels with no grace period.
 CUTOFF_SQL = """
 SELECT s.submission_id, s.exam_id, s.submitted_at, e.exam_time + to_minutes(e.exam_duration) AS exam_end,
        CASE WHEN e.exam_time + to_minutes(e.exam_duration) IS NULL THEN 'unknown'

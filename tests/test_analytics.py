@@ -20,7 +20,7 @@ SQL_CHECKS = [
 
 
 @pytest.mark.parametrize("name,job,sql", SQL_CHECKS, ids=[c[0] for c in SQL_CHECKS])
-def test_matches_reference_sql(spark, sf001, odd, name, job, sql):
+def test_matches_expected_sql(spark, sf001, odd, name, job, sql):
     for root in (sf001, odd):
         assert diff(job(spark, root), duck(root), sql) is None
 
