@@ -223,23 +223,19 @@ def delete_catalog(topic: DataFrame, question: DataFrame, assignment: DataFrame,
 
 def delete_with_actions(exam: DataFrame, exam_participation: DataFrame, exam_answer: DataFrame,
                         requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Delete exams by id: a sitting blocks (restrict), answers cascade.
+    """Delete exams by id under the key rules: a sitting blocks (restrict), answers cascade.
 
     Returns (report with status and answers_removed, new exam snapshot, new
-    answer snapshot). Answers are counted per exam with a two-phase count, so a
-    popular exam does not gather in one task.
+    answer snapshot). See ``examhall.operators.cascade`` for the rule engine.
     """
-    req = requests.select("exam_id").distinct()
-    sat = exam_participation.select("exam_id").distinct().withColumn("_blocked", F.lit(True))
-    decided = req.join(sat, "exam_id", "left").withColumn("_blocked", F.coalesce("_blocked", F.lit(False)))
-    gone = decided.where(~F.col("_blocked")).select("exam_id")
-    removed = (exam_answer.join(gone, "exam_id", "left_semi").groupBy("exam_id")
-               .agg(F.count(F.lit(1)).alias("answers_removed")))
-    report = decided.join(removed, "exam_id", "left").select(
-        "exam_id", F.when(F.col("_blocked"), "blocked").otherwise("deleted").alias("status"),
-        F.when(F.col("_blocked"), 0).otherwise(F.coalesce("answers_removed", F.lit(0))).cast("bigint")
-        .alias("answers_removed"))
-    return report, exam.join(gone, "exam_id", "left_anti"), exam_answer.join(gone, "exam_id", "left_anti")
+    from examhall.operators.cascade import delete_with_rules
+
+    tables = {"exam": exam, "exam_participation": exam_participation, "exam_answer": exam_answer}
+    reqs = requests.select("exam_id").distinct().withColumn("request_id", F.col("exam_id"))
+    report, new = delete_with_rules(tables, "exam", reqs)
+    report = report.select(F.col("request_id").alias("exam_id"), "status",
+                           F.col("exam_answer_removed").alias("answers_removed"))
+    return report, new.get("exam", exam), new.get("exam_answer", exam_answer)
 
 
 def snapshot_time(now: str | datetime | None) -> Column:

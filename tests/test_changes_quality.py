@@ -106,3 +106,34 @@ def test_rasch_steps_match_numpy(spark):
     got_be = {r.question_id: r.beta for r in be_df.collect()}
     assert np.allclose([got_th[i] for i in range(30)], th) and np.allclose([got_be[i] for i in range(12)], be)
     assert np.corrcoef(be, beta)[0, 1] > 0.5
+
+
+def test_delete_with_rules_cascade_restrict_set_null(spark):
+    from examhall.operators.cascade import delete_with_rules
+
+    tables = {
+        "teacher": df(spark, "teacher", [(1, 1, "T", None, "t1@x.example", 1, None, datetime(2024, 1, 1)),
+                                         (2, 0, "U", None, "t2@x.example", 1, 1, datetime(2024, 1, 1))]),
+        "question": df(spark, "question", [(10, "MCQ", "q", None, None, None, None, "a", "L", "1", 2, "T", 0),
+                                           (11, "MCQ", "q", None, None, None, None, "a", "L", "1", 1, "T", 0)]),
+        "question_set": df(spark, "question_set", [(5, "p", "1", 2, None, None, "L")]),
+        "question_set_question": df(spark, "question_set_question", [(5, 10, Decimal("1")), (5, 11, Decimal("1"))]),
+        "exam": df(spark, "exam", [(7, "Scheduled", 2, 5, None, 10, "L"), (8, "Scheduled", 2, None, None, 10, "L")]),
+        "exam_participation": df(spark, "exam_participation", [(100, 8, None)]),
+        "exam_answer": df(spark, "exam_answer", [(100, 7, 10, "a"), (100, 7, 10, "a"), (100, 8, 11, "a")]),
+    }
+    # Deleting question 10 cascades to its paper row and answers; deleting exam 8 is restricted by a sitting.
+    report, new = delete_with_rules(tables, "question", spark.createDataFrame([(1, 10)], "request_id int, question_id bigint"))
+    r = report.first()
+    assert (r.status, r.question_removed, r.question_set_question_removed, r.exam_answer_removed) == ("deleted", 1, 1, 2)
+    assert sorted(x.question_id for x in new["question"].collect()) == [11]
+    assert [(x.exam_id, x.question_id) for x in new["exam_answer"].collect()] == [(8, 11)]
+    report, _ = delete_with_rules(tables, "exam", spark.createDataFrame([(1, 8), (2, 7)], "request_id int, exam_id bigint"))
+    assert {(x.request_id, x.status, x.exam_answer_removed) for x in report.collect()} == {(1, "blocked", 0), (2, "deleted", 2)}
+    # Deleting teacher 2 is restricted by teacher 1? No: teacher 2 approved nobody; papers and exams lose the teacher.
+    report, new = delete_with_rules(tables, "teacher", spark.createDataFrame([(1, 2)], "request_id int, teacher_id bigint"))
+    assert report.first().status == "deleted"
+    assert {x.scheduled_by for x in new["exam"].collect()} == {None}
+    assert new["question_set"].first().teacher_id is None
+    report, _ = delete_with_rules(tables, "teacher", spark.createDataFrame([(1, 1)], "request_id int, teacher_id bigint"))
+    assert report.first().status == "blocked"
