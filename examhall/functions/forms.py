@@ -60,3 +60,35 @@ def spread_options(type_name: Column, options: Column) -> list[Column]:
     """Four option columns by type: FIB keeps none, MCQ the first four, any other type the first two."""
     keep = F.when(type_name == "FIB", 0).when(type_name == "MCQ", 4).otherwise(2)
     return [F.when(F.lit(i) <= keep, F.get(options, i - 1)).alias(f"option_{i}") for i in range(1, 5)]
+
+
+# Posted paper selection: {"questionSetName": "...", "selectedQuestions": [{"questionId": "..", "mark": ".."}]}.
+PAPER_SELECTION = "struct<questionSetName:string,selectedQuestions:array<struct<questionId:string,mark:string>>>"
+
+
+def parse_paper_selection(payload: Column) -> Column:
+    """A posted paper as struct(name, members array<struct<question_id bigint, mark decimal(12,2)>>).
+
+    Ids and marks are posted as text; unreadable ones become NULL members that callers drop.
+    """
+    parsed = F.from_json(payload, PAPER_SELECTION)
+    members = F.transform(parsed["selectedQuestions"], lambda x: F.struct(
+        whole_number(x["questionId"]).alias("question_id"),
+        form_number(x["mark"], "decimal(12,2)").alias("mark_of_question")))
+    valid = F.json_object_keys(payload).isNotNull()
+    return F.when(valid, F.struct(parsed["questionSetName"].alias("name"), members.alias("members")))
+
+
+def coerce_form(df, types: dict[str, str]):
+    """Convert posted text columns to ``types``; returns (converted rows, rejects).
+
+    '' is NULL. A row is rejected when a non-empty value does not convert; its
+    ``bad_fields`` lists the fields that failed.
+    """
+    converted = {c: form_number(F.col(c), t) for c, t in types.items()}
+    failed = F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull() & (F.col(c) != "") & converted[c].isNull(), F.lit(c)) for c in types]))
+    tagged = df.withColumn("bad_fields", failed)
+    ok = tagged.where(F.size("bad_fields") == 0).select(
+        *[converted[c].alias(c) if c in types else F.col(c) for c in df.columns])
+    return ok, tagged.where(F.size("bad_fields") > 0)

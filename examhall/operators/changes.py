@@ -241,3 +241,30 @@ def delete_with_actions(exam: DataFrame, exam_participation: DataFrame, exam_ans
 def snapshot_time(now: str | datetime | None) -> Column:
     """``now`` as a timestamp literal, or the current time without a zone."""
     return ts_lit(now) if now is not None else F.current_timestamp().cast("timestamp_ntz")
+
+
+def column_defaults(table: str, now: Column) -> dict[str, Column]:
+    """Values a column takes when an insert omits it (an explicit NULL stays NULL)."""
+    week = F.timestamp_add("DAY", F.lit(7), now)
+    return {
+        "teacher": {"is_admin": F.lit(0), "approval_status": F.lit(0), "registered_date": now},
+        "student": {"registered_date": now},
+        "question": {"is_deleted": F.lit(0)},
+        "assignment": {"submission_deadline": week},
+        "assignment_submission": {"submission_time": now, "submission_attempt": F.lit(0)},
+    }.get(table, {})
+
+
+def conform_rows(table: str, rows: DataFrame, now: str | datetime | None = None) -> DataFrame:
+    """Rows for an insert into ``table``: declared column order and types, defaults for omitted columns."""
+    from examhall.sources.schemas import SCHEMAS
+
+    defaults = column_defaults(table, snapshot_time(now))
+    cols = []
+    for field in SCHEMAS[table].fields:
+        if field.name in rows.columns:
+            value = F.col(field.name)
+        else:
+            value = defaults.get(field.name, F.lit(None))
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*cols)

@@ -87,3 +87,31 @@ def test_store_exam_results_is_repeatable(spark, sf001, tmp_path):
     assert first == second
     assert wh.segments("graded_answer") != answers_v1
     assert spark.read.parquet(*answers_v1).count() == wh.read("graded_answer").count()
+
+
+def test_paper_selection_and_form_coercion(spark):
+    from examhall.functions.forms import coerce_form, parse_paper_selection
+
+    # Made-up posted paper.
+    posted = spark.createDataFrame([('{"questionSetName": "Mid-term", "selectedQuestions": '
+                                     '[{"questionId": " 4", "mark": "2.5"}, {"questionId": "x", "mark": "1"}]}',),
+                                    ("not json",)], "payload string")
+    got = [r.p for r in posted.select(parse_paper_selection(F.col("payload")).alias("p")).collect()]
+    assert got[0].name == "Mid-term"
+    assert [(m.question_id, m.mark_of_question) for m in got[0].members] == [(4, Decimal("2.50")), (None, Decimal("1.00"))]
+    assert got[1] is None
+    forms = spark.createDataFrame([("1", "10"), ("", "x"), ("3", "")], "id string, minutes string")
+    ok, bad = coerce_form(forms, {"minutes": "int"})
+    assert sorted((r.id, r.minutes) for r in ok.collect()) == [("1", 10), ("3", None)]
+    assert [(r.id, r.bad_fields) for r in bad.collect()] == [("", ["minutes"])]
+
+
+def test_conform_rows_fills_defaults(spark):
+    from examhall.operators.changes import conform_rows
+
+    rows = spark.createDataFrame([(5, "A", "a@x.example", None)], "teacher_id bigint, first_name string, email string, approved_by bigint")
+    r = conform_rows("teacher", rows, "2024-06-03 10:00:00").first()
+    assert (r.is_admin, r.approval_status, r.approved_by, r.registered_date) == (0, 0, None, datetime(2024, 6, 3, 10, 0))
+    a = conform_rows("assignment", spark.createDataFrame([(1, "x")], "assignment_id bigint, assignment_name string"),
+                     "2024-06-03 10:00:00").first()
+    assert a.submission_deadline == datetime(2024, 6, 10, 10, 0)
