@@ -75,11 +75,12 @@ def submission_results(classified: DataFrame, graded: DataFrame) -> DataFrame:
 
 def submit_exams(exam_submission: DataFrame, exam_participation: DataFrame, question: DataFrame,
                  exam: DataFrame, question_set_question: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply posted forms: returns (per-submission results, graded answers, new participations)."""
+    """Apply posted forms: returns (per-submission results, graded answers with their submission_id,
+    new participations)."""
     classified = classify_submissions(exam_submission, exam_participation)
     graded = graded_items(classified.where(F.col("status") == "accepted"), question, exam,
                           question_set_question)
     results = submission_results(classified, graded)
     participations = results.where(F.col("status") == "accepted").select(
         "student_id", "exam_id", "obtained_marks", F.lit(None).cast("string").alias("feedback"))
-    return results, graded.drop("submission_id"), participations
+    return results, graded, participations

@@ -74,8 +74,8 @@ def test_submit_job_writes_and_publishes(spark, sf001, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     result = jobs.submit_exams(spark, sf001, wh)
     accepted = result.where(F.col("status") == "accepted")
-    assert wh.read("exam_participation").count() == accepted.count()
-    assert wh.read("exam_answer").count() == accepted.agg(F.sum("answer_count")).first()[0]
+    assert wh.read("scored_participation").count() == accepted.count()
+    assert wh.read("graded_answer").count() == accepted.agg(F.sum("answer_count")).first()[0]
     assert wh.read("submission_quarantine").count() == result.count() - accepted.count()
 
 
