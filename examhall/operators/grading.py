@@ -25,8 +25,14 @@ ANSWER_KEY = ["student_id", "exam_id", "question_id"]
 
 
 def distinct_answers(exam_answer: DataFrame) -> DataFrame:
-    """Stored answers with exact repeats removed."""
-    return exam_answer.select("student_id", "exam_id", "question_id", "given_answer").distinct()
+    """Stored answers with exact repeats removed, hash-partitioned by sitting.
+
+    Hashing on (student_id, exam_id) first lets the dedup run after a single
+    shuffle without a map-side pass over nearly unique rows, and leaves the
+    rows grouped by sitting for per-sitting work downstream.
+    """
+    cols = ["student_id", "exam_id", "question_id", "given_answer"]
+    return exam_answer.select(*cols).repartition(*SITTING).distinct()
 
 
 def paper_members(question_set_question: DataFrame) -> DataFrame:
