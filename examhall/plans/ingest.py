@@ -49,3 +49,31 @@ def ingest_tables(spark: SparkSession, root: str, warehouse: Warehouse | None =
     report_seg = wh.stage("ingest_report", report.coalesce(1))
     wh.commit(segments + [report_seg], job="ingest_tables")
     return spark.read.parquet(report_seg.path)
+
+
+def _distinct_count(t: str) -> str:
+    return f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t}))"
+
+
+# Rule-breaking condition per table, as DuckDB SQL over a row (mirrors operators.quality.rules).
+_BROKEN_SQL = {
+    "teacher": "is_admin NOT IN (0, 1) OR approval_status NOT IN (0, 1)",
+    "student": "age NOT BETWEEN 6 AND 119",
+    "question": ("is_deleted NOT IN (0, 1) OR octet_length(encode(question_body)) > 4000 OR "
+                 "octet_length(encode(option_1)) > 255 OR octet_length(encode(option_2)) > 255 OR "
+                 "octet_length(encode(option_3)) > 255 OR octet_length(encode(option_4)) > 255 OR "
+                 "octet_length(encode(correct_answer)) > 255"),
+    "question_set": "total_marks <= 0",
+    "question_set_question": "mark_of_question <= 0",
+    "exam": "exam_type NOT IN ('Scheduled', 'Practice')",
+    "exam_answer": "octet_length(encode(given_answer)) > 4000",
+}
+
+# Expected-result SQL (DuckDB dialect) for the ingest report.
+INGEST_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_read, COUNT(*) - {_distinct_count(t)} AS repeats_dropped, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t}) WHERE COALESCE({_BROKEN_SQL.get(t, 'false')}, false)) "
+    f"AS rows_quarantined, "
+    f"{_distinct_count(t)} - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t}) "
+    f"WHERE COALESCE({_BROKEN_SQL.get(t, 'false')}, false)) AS rows_written FROM {t}"
+    for t in CORE_TABLES)
