@@ -151,3 +151,16 @@ CHECK_REFERENCES_SQL = " UNION ALL ".join(
     f"COUNT(DISTINCT {cc}) AS orphan_values FROM {ct} c WHERE {cc} IS NOT NULL "
     f"AND NOT EXISTS (SELECT 1 FROM {pt} p WHERE p.{pc} = c.{cc})"
     for ct, cc, pt, pc in FOREIGN_KEYS)
+
+
+def _unique_sql(table: str, key: tuple[str, ...]) -> str:
+    value = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in key)
+    return (f"SELECT '{table}' AS table_name, '{'|'.join(key)}' AS key_name, {value} AS key_value, "
+            f"COUNT(*) AS copies FROM {table} GROUP BY {', '.join(key)} HAVING COUNT(*) > 1")
+
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    _unique_sql(t, key) for t in
+    ["topic", "teacher", "student", "question", "question_set", "question_set_question", "exam",
+     "exam_participation", "exam_answer", "exam_submission", "assignment", "session_event"]
+    for key in unique_keys(t))

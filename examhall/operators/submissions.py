@@ -84,3 +84,20 @@ def submit_exams(exam_submission: DataFrame, exam_participation: DataFrame, ques
     participations = results.where(F.col("status") == "accepted").select(
         "student_id", "exam_id", "obtained_marks", F.lit(None).cast("string").alias("feedback"))
     return results, graded, participations
+
+
+# Expected-result SQL (DuckDB dialect) for flattening posted forms.
+_VALID_PAYLOAD = """json_valid(payload) AND json_type(payload) = 'ARRAY'
+  AND list_bool_and(list_transform(CAST(json_extract(payload, '$[*]') AS JSON[]),
+                                   lambda x: json_type(x) = 'OBJECT'))"""
+
+EXPLODE_PAYLOADS_SQL = f"""
+WITH v AS (SELECT submission_id, CAST(json_extract(payload, '$[*]') AS JSON[]) AS items FROM exam_submission
+           WHERE {_VALID_PAYLOAD}),
+e AS (SELECT submission_id, i AS position, items[i] AS item FROM v, range(1, len(items) + 1) r(i))
+SELECT submission_id, CAST(position AS INTEGER) AS position,
+       json_extract_string(item, '$.QUESTION_ID') AS question_text,
+       TRY_CAST(trim(json_extract_string(item, '$.QUESTION_ID')) AS BIGINT) AS question_id,
+       json_extract_string(item, '$.GIVEN_ANSWER') AS given_answer
+FROM e
+"""
