@@ -101,3 +101,36 @@ SELECT submission_id, CAST(position AS INTEGER) AS position,
        json_extract_string(item, '$.GIVEN_ANSWER') AS given_answer
 FROM e
 """
+
+SUBMIT_EXAMS_SQL = f"""
+WITH v AS (SELECT s.*, CASE WHEN json_valid(payload) AND json_type(payload) = 'ARRAY'
+                            THEN COALESCE(list_bool_and(list_transform(CAST(json_extract(payload, '$[*]') AS JSON[]),
+                                                                       lambda x: json_type(x) = 'OBJECT')), true)
+                            ELSE false END AS valid FROM exam_submission s),
+firsts AS (SELECT student_id, exam_id, arg_min(submission_id, (submitted_at, submission_id)) AS first_id
+           FROM v WHERE valid GROUP BY ALL),
+st AS (SELECT v.*, CASE WHEN NOT valid THEN 'invalid'
+                        WHEN EXISTS (SELECT 1 FROM exam_participation p WHERE p.student_id = v.student_id
+                                     AND p.exam_id = v.exam_id) OR f.first_id <> v.submission_id THEN 'repeat'
+                        ELSE 'accepted' END AS status
+       FROM v LEFT JOIN firsts f ON f.student_id = v.student_id AND f.exam_id = v.exam_id),
+items AS (SELECT submission_id, exam_id, i,
+                 TRY_CAST(trim(json_extract_string(items[i], '$.QUESTION_ID')) AS BIGINT) AS qid,
+                 json_extract_string(items[i], '$.GIVEN_ANSWER') AS given
+          FROM (SELECT *, CAST(json_extract(payload, '$[*]') AS JSON[]) AS items FROM st WHERE status = 'accepted'),
+               range(1, len(items) + 1) r(i)),
+kept AS (SELECT * FROM items WHERE qid IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY submission_id, qid ORDER BY i) = 1),
+m AS (SELECT DISTINCT question_set_id, question_id, mark_of_question FROM question_set_question),
+g AS (SELECT k.submission_id,
+             CASE WHEN k.given = q.correct_answer THEN COALESCE(
+               (SELECT m.mark_of_question FROM exam e JOIN m ON m.question_set_id = e.question_set_id
+                 WHERE e.exam_id = k.exam_id AND m.question_id = k.qid), 0) ELSE 0 END AS won
+      FROM kept k LEFT JOIN question q ON q.question_id = k.qid)
+SELECT st.submission_id, st.student_id, st.exam_id, st.status,
+  CASE WHEN st.status = 'accepted' THEN CAST((SELECT COUNT(*) FROM kept WHERE kept.submission_id = st.submission_id)
+                                             AS INTEGER) END AS answer_count,
+  CASE WHEN st.status = 'accepted' THEN CAST(COALESCE((SELECT SUM(won) FROM g WHERE g.submission_id = st.submission_id), 0)
+                                             AS DECIMAL(12,2)) END AS obtained_marks
+FROM st
+"""
