@@ -78,5 +78,7 @@ def parse_form_time(text: Column) -> Column:
     Empty or unparsable text gives NULL.
     """
     cleaned = F.substring(F.regexp_replace(text, "T", " "), 1, 16)
-    parsed = F.try_to_timestamp(cleaned, F.lit("yyyy-MM-dd HH:mm"))
-    return F.when(F.length(cleaned) > 0, parsed.cast("timestamp_ntz"))
+    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
+    parts = [F.regexp_extract(cleaned, pattern, i).cast("int") for i in range(1, 6)]
+    # Built from its parts, so no session time zone is involved; impossible dates give NULL.
+    return F.when(cleaned.rlike(pattern), F.try_make_timestamp_ntz(*parts, F.lit(0)))
