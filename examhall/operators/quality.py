@@ -122,7 +122,12 @@ def check_reference(child_table: str, child: DataFrame, column: str, parent: Dat
 
 
 def check_all_references(tables) -> DataFrame:
-    """``check_reference`` for every foreign key; ``tables`` maps names to DataFrames."""
+    """``check_reference`` for every foreign key; ``tables`` maps names to DataFrames.
+
+    Each key is its own pruned scan of one child column, so a child table with
+    several keys is never read column-for-column twice, and each anti-join keys
+    on the native type.
+    """
     parts = [check_reference(ct, tables[ct], cc, tables[pt], pc) for ct, cc, pt, pc in FOREIGN_KEYS]
     return reduce(DataFrame.unionByName, parts)
 
