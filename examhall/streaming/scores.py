@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from examhall.operators import submissions
 from examhall.operators.grading import SITTING
 
+# The inbox of received forms is laid out by exam bucket, so a micro-batch
+# re-reads only the part of the history that can hold its pairs.
+INBOX_BUCKETS = 64
+
 
 def stream_scores(submission_stream: DataFrame, exam_participation: DataFrame, question: DataFrame,
                   exam: DataFrame, question_set_question: DataFrame, sink: str, checkpoint: str,
@@ -25,9 +29,14 @@ def stream_scores(submission_stream: DataFrame, exam_participation: DataFrame, q
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{sink}/inbox/batch={batch_id}")
-        received = spark.read.parquet(f"{sink}/inbox").where(F.col("batch") <= batch_id).drop("batch")
-        pairs = spark.read.parquet(f"{sink}/inbox/batch={batch_id}").select(*SITTING).distinct()
+        (batch.withColumn("bucket", F.pmod(F.col("exam_id"), F.lit(INBOX_BUCKETS)))
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{sink}/inbox/batch={batch_id}"))
+        arrived = spark.read.parquet(f"{sink}/inbox/batch={batch_id}")
+        # At most INBOX_BUCKETS values: the earlier inbox is read only in the buckets this batch touches.
+        buckets = [r.bucket for r in arrived.select("bucket").distinct().collect()]
+        received = (spark.read.parquet(f"{sink}/inbox")
+                    .where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch", "bucket"))
+        pairs = arrived.select(*SITTING).distinct()
         forms = received.join(pairs, SITTING, "left_semi")
         results, graded, sittings = submissions.submit_exams(forms, exam_participation, question, exam,
                                                              question_set_question)
