@@ -18,6 +18,7 @@ from examhall.functions.text import like_no_escape
 from examhall.functions.times import parse_form_time, ts_lit
 from examhall.operators.grading import SITTING, sitting_totals
 from examhall.operators.ids import assign_ids
+from examhall.session import broadcast_if_small
 from examhall.sources.schemas import MARKS
 
 MIN_AGE, MAX_AGE = 6, 119
@@ -192,9 +193,9 @@ def delete_catalog(topic: DataFrame, question: DataFrame, assignment: DataFrame,
     NULL topic. Returns (report, new topic snapshot, new question snapshot).
     The pattern test runs against the catalogue, which is small by nature.
     """
+    catalogue = broadcast_if_small(topic.select("topic_name", "subject_name"))
     matched = (requests.select("request_id", "pattern")
-               .join(topic.select("topic_name", "subject_name"),
-                     like_no_escape(F.col("subject_name"), F.col("pattern")))
+               .join(catalogue, like_no_escape(F.col("subject_name"), F.col("pattern")))
                .select("request_id", "topic_name"))
     used = assignment.select("topic_name").where(F.col("topic_name").isNotNull()).distinct()
     blocked = matched.join(used, "topic_name", "left_semi").select("request_id").distinct() \
