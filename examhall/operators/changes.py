@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from examhall.functions.forms import form_number, spread_options
 from examhall.functions.text import like_no_escape
 from examhall.functions.times import parse_form_time, ts_lit
+from examhall.operators.cascade import delete_with_rules
 from examhall.operators.grading import SITTING, sitting_totals
 from examhall.operators.ids import assign_ids
 from examhall.session import broadcast_if_small
-from examhall.sources.schemas import MARKS
+from examhall.sources.schemas import MARKS, SCHEMAS
 
 MIN_AGE, MAX_AGE = 6, 119
 
@@ -229,8 +230,6 @@ def delete_with_actions(exam: DataFrame, exam_participation: DataFrame, exam_ans
     Returns (report with status and answers_removed, new exam snapshot, new
     answer snapshot). See ``examhall.operators.cascade`` for the rule engine.
     """
-    from examhall.operators.cascade import delete_with_rules
-
     tables = {"exam": exam, "exam_participation": exam_participation, "exam_answer": exam_answer}
     reqs = requests.select("exam_id").distinct().withColumn("request_id", F.col("exam_id"))
     report, new = delete_with_rules(tables, "exam", reqs)
@@ -258,8 +257,6 @@ def column_defaults(table: str, now: Column) -> dict[str, Column]:
 
 def conform_rows(table: str, rows: DataFrame, now: str | datetime | None = None) -> DataFrame:
     """Rows for an insert into ``table``: declared column order and types, defaults for omitted columns."""
-    from examhall.sources.schemas import SCHEMAS
-
     defaults = column_defaults(table, snapshot_time(now))
     cols = []
     for field in SCHEMAS[table].fields:

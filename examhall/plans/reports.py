@@ -6,9 +6,24 @@ name (see ``examhall.sources.tables``), and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from examhall.operators import analytics, catalog, grading, history, ids, schedule
+from examhall.operators import (
+    analytics,
+    catalog,
+    components,
+    grading,
+    history,
+    ids,
+    irt,
+    quality,
+    schedule,
+    submissions,
+)
+from examhall.sources.schemas import CORE_TABLES, SCHEMAS
 from examhall.sources.tables import Tables
 
 
@@ -182,28 +197,17 @@ def daily_login_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_payloads(spark: SparkSession, root: str) -> DataFrame:
     """One row per answered question of every valid posted form (read-only)."""
-    from examhall.operators import submissions
-
     return submissions.explode_payloads(Tables(spark, root).exam_submission)
 
 
 def check_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking the schema's value rules, per table and rule."""
-    from functools import reduce
-
-    from examhall.operators import quality
-
     t = Tables(spark, root)
     return reduce(DataFrame.unionByName, [quality.check_rows(name, t[name]) for name in quality.rules()])
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Repeated primary keys and repeated emails in every table."""
-    from functools import reduce
-
-    from examhall.operators import quality
-    from examhall.sources.schemas import CORE_TABLES
-
     t = Tables(spark, root)
     return reduce(DataFrame.unionByName, [quality.check_unique(name, t[name], key)
                                           for name in CORE_TABLES for key in quality.unique_keys(name)])
@@ -211,22 +215,16 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
     """Non-NULL references without a parent row, per foreign key."""
-    from examhall.operators import quality
-
     return quality.check_all_references(Tables(spark, root))
 
 
 def clash_components(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled exams grouped into chains of overlapping spans."""
-    from examhall.operators import components
-
     return components.clash_components(Tables(spark, root).exam)
 
 
 def item_difficulty_model(spark: SparkSession, root: str) -> DataFrame:
     """Rasch difficulty of every answered question and ability of every answering student."""
-    from examhall.operators import irt
-
     t = Tables(spark, root)
     return irt.item_difficulty_model(t.exam_answer, t.question)
 
@@ -237,10 +235,6 @@ def assignment_submissions(spark: SparkSession, root: str) -> DataFrame:
     Reads ``assignment_submission`` when the folder has it; otherwise every
     assignment is listed without submissions.
     """
-    import os
-
-    from examhall.sources.schemas import SCHEMAS
-
     t = Tables(spark, root)
     if os.path.exists(os.path.join(root, "assignment_submission.parquet")):
         subs = t.assignment_submission

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from examhall.session import work_root
 from examhall.sources.tables import Tables
 from examhall.streaming import jobs, scores, sessions
+from examhall.streaming.audit import CHANGE_SCHEMA
+from examhall.streaming.audit import stream_audit as start_audit
 from examhall.streaming.sources import table_stream
 
 
@@ -63,10 +65,8 @@ def stream_scores(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def stream_audit(spark: SparkSession, changes_root: str, key: str, out: str | None = None) -> DataFrame:
     """Append audit rows for the change events stored as ``<changes_root>/<key>_changes`` files."""
-    from examhall.streaming.audit import CHANGE_SCHEMA, stream_audit as start
-
     out = out or run_folder(spark, "stream_audit")
     src = (spark.readStream.schema(CHANGE_SCHEMA.format(key=key))
            .parquet(os.path.join(changes_root, f"{key}_changes")))
-    jobs.run(start(src, key, f"{out}/sink", f"{out}/checkpoint"))
+    jobs.run(start_audit(src, key, f"{out}/sink", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/sink").where(F.col("action").isNotNull())
