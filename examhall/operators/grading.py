@@ -180,7 +180,7 @@ def participation_flag(pairs: DataFrame, exam_participation: DataFrame) -> DataF
 
 def first_attempts(requests: DataFrame, exam_participation: DataFrame) -> DataFrame:
     """Requests whose student has not sat the exam yet."""
-    return requests.join(exam_participation.select(*SITTING), SITTING, "left_anti")
+    return requests.join(exam_participation.select(*SITTING), SITTING, "left_anti").select(*requests.columns)
 
 
 # Expected-result SQL (DuckDB dialect, tables registered as views under their names),
