@@ -169,3 +169,44 @@ CHECK_UNIQUE_SQL = " UNION ALL ".join(
     ["topic", "teacher", "student", "question", "question_set", "question_set_question", "exam",
      "exam_participation", "exam_answer", "exam_submission", "assignment", "session_event"]
     for key in unique_keys(t))
+
+
+def answer_key_issues(question: DataFrame) -> DataFrame:
+    """Questions whose key cannot be matched as the exam pages offer answers.
+
+    One row per (question, issue): 'key_missing' (NULL key), 'key_not_an_option'
+    (an MCQ key equal to none of its four options), 'tf_key_not_boolean' (a TF key
+    other than exactly TRUE or FALSE) and 'options_missing' (an MCQ with fewer
+    than four options or a TF with fewer than two). Answers are graded by exact
+    equality, so such questions can never be answered right.
+    """
+    key, kind = F.col("correct_answer"), F.col("type_name")
+    options = [F.col(f"option_{i}") for i in range(1, 5)]
+    present = sum(o.isNotNull().cast("int") for o in options)
+    issues = F.array_compact(F.array(
+        F.when(key.isNull(), F.lit("key_missing")),
+        F.when((kind == "MCQ") & key.isNotNull() & ~F.coalesce(
+            reduce(lambda a, b: a | b, [F.coalesce(o == key, F.lit(False)) for o in options]), F.lit(False)),
+            F.lit("key_not_an_option")),
+        F.when((kind == "TF") & key.isNotNull() & ~key.isin("TRUE", "FALSE"), F.lit("tf_key_not_boolean")),
+        F.when(((kind == "MCQ") & (present < 4)) | ((kind == "TF") & (present < 2)), F.lit("options_missing")),
+    ))
+    return question.select("question_id", "type_name", F.explode(issues).alias("issue"))
+
+
+ANSWER_KEY_ISSUES_SQL = """
+SELECT question_id, type_name, 'key_missing' AS issue FROM question WHERE correct_answer IS NULL
+UNION ALL
+SELECT question_id, type_name, 'key_not_an_option' FROM question
+WHERE type_name = 'MCQ' AND correct_answer IS NOT NULL
+  AND NOT COALESCE(option_1 = correct_answer OR option_2 = correct_answer OR option_3 = correct_answer
+                   OR option_4 = correct_answer, false)
+UNION ALL
+SELECT question_id, type_name, 'tf_key_not_boolean' FROM question
+WHERE type_name = 'TF' AND correct_answer IS NOT NULL AND correct_answer NOT IN ('TRUE', 'FALSE')
+UNION ALL
+SELECT question_id, type_name, 'options_missing' FROM question
+WHERE (type_name = 'MCQ' AND (option_1 IS NULL OR option_2 IS NULL OR option_3 IS NULL OR option_4 IS NULL))
+   OR (type_name = 'TF' AND ((option_1 IS NOT NULL)::INT + (option_2 IS NOT NULL)::INT
+                            + (option_3 IS NOT NULL)::INT + (option_4 IS NOT NULL)::INT) < 2)
+"""

@@ -241,3 +241,8 @@ def assignment_submissions(spark: SparkSession, root: str) -> DataFrame:
     else:
         subs = spark.createDataFrame([], SCHEMAS["assignment_submission"])
     return catalog.assignment_submissions(t.assignment, subs)
+
+
+def answer_key_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Questions whose key can never be matched: missing, not an option, or not TRUE/FALSE."""
+    return quality.answer_key_issues(Tables(spark, root).question)

@@ -137,3 +137,16 @@ def test_delete_with_rules_cascade_restrict_set_null(spark):
     assert new["question_set"].first().teacher_id is None
     report, _ = delete_with_rules(tables, "teacher", spark.createDataFrame([(1, 1)], "request_id int, teacher_id bigint"))
     assert report.first().status == "blocked"
+
+
+def test_answer_key_issues(spark):
+    # Made-up questions with broken keys.
+    q = df(spark, "question", [
+        (1, "MCQ", "q", "a", "b", "c", "d", "a", "L", "1", 1, "T", 0),
+        (2, "MCQ", "q", "a", "b", "c", None, "z", "L", "1", 1, "T", 0),
+        (3, "TF", "q", "TRUE", "FALSE", None, None, "true", "L", "1", 1, "T", 0),
+        (4, "TF", "q", "TRUE", None, None, None, None, "L", "1", 1, "T", 0),
+        (5, "FIB", "q", None, None, None, None, "0.5", "L", "1", 1, "T", 0)])
+    got = sorted((r.question_id, r.issue) for r in quality.answer_key_issues(q).collect())
+    assert got == [(2, "key_not_an_option"), (2, "options_missing"), (3, "tf_key_not_boolean"),
+                   (4, "key_missing"), (4, "options_missing")]
