@@ -246,3 +246,8 @@ def assignment_submissions(spark: SparkSession, root: str) -> DataFrame:
 def answer_key_issues(spark: SparkSession, root: str) -> DataFrame:
     """Questions whose key can never be matched: missing, not an option, or not TRUE/FALSE."""
     return quality.answer_key_issues(Tables(spark, root).question)
+
+
+def exam_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """Per day the largest number of Scheduled exams running at once."""
+    return schedule.exam_concurrency(Tables(spark, root).exam)

@@ -110,3 +110,21 @@ def test_long_window_and_enclosing_exam(spark):
 
 def test_reports_run(spark, sf001):
     assert reports.exam_end_times(spark, sf001).count() == Tables(spark, sf001).exam.count()
+
+
+def test_exam_concurrency_matches_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        exam = Tables(spark, root).exam
+        rows = exam.where((F.col("exam_type") == "Scheduled") & F.col("exam_time").isNotNull()
+                          & (F.coalesce(F.col("exam_duration"), F.lit(0)) >= 0)).select(
+            "exam_time", F.timestamp_add("MINUTE", F.coalesce(F.col("exam_duration"), F.lit(0)),
+                                         F.col("exam_time")).alias("e")).collect()
+        spans = [(r.exam_time, r.e) for r in rows]
+        want = {}
+        for s, _ in spans:
+            n = sum(1 for a, b in spans if a <= s <= b)
+            day = s.date()
+            if day not in want or n > want[day][0] or (n == want[day][0] and s < want[day][1]):
+                want[day] = (n, s)
+        got = {r.day: (r.peak_concurrent, r.peak_at) for r in schedule.exam_concurrency(exam).collect()}
+        assert got == want
