@@ -210,3 +210,47 @@ WHERE (type_name = 'MCQ' AND (option_1 IS NULL OR option_2 IS NULL OR option_3 I
    OR (type_name = 'TF' AND ((option_1 IS NOT NULL)::INT + (option_2 IS NOT NULL)::INT
                             + (option_3 IS NOT NULL)::INT + (option_4 IS NOT NULL)::INT) < 2)
 """
+
+
+def paper_quality(question_set: DataFrame, question_set_question: DataFrame, question: DataFrame) -> DataFrame:
+    """Per paper header: distinct members and how many are unanswerable, soft-deleted or have no question row.
+
+    A member is unanswerable when its question has an answer-key issue (see
+    ``answer_key_issues``). ``sound_share`` is the share of members with none of
+    these problems; NULL for a paper without members.
+    """
+    members = question_set_question.select("question_set_id", "question_id").distinct()
+    issues = answer_key_issues(question).select("question_id").distinct().withColumn("has_issue", F.lit(True))
+    q = question.select("question_id", F.col("is_deleted"), F.lit(True).alias("exists"))
+    flagged = members.join(q, "question_id", "left").join(issues, "question_id", "left")
+    missing = F.col("exists").isNull()
+    deleted = F.coalesce(F.col("is_deleted") == 1, F.lit(False))
+    issue = F.coalesce(F.col("has_issue"), F.lit(False))
+    per_paper = flagged.groupBy("question_set_id").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count_if(issue).alias("unanswerable"),
+        F.count_if(deleted).alias("soft_deleted"),
+        F.count_if(missing).alias("no_question_row"),
+        F.count_if(~issue & ~deleted & ~missing).alias("sound"))
+    return question_set.select("question_set_id").join(per_paper, "question_set_id", "left").select(
+        "question_set_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("members", "unanswerable", "soft_deleted", "no_question_row")],
+        (F.col("sound") / F.col("members")).cast("double").alias("sound_share"))
+
+
+PAPER_QUALITY_SQL = """
+WITH m AS (SELECT DISTINCT question_set_id, question_id FROM question_set_question),
+iss AS (SELECT DISTINCT question_id FROM (""" + ANSWER_KEY_ISSUES_SQL + """)),
+f AS (SELECT m.question_set_id, q.question_id IS NULL AS missing, COALESCE(q.is_deleted = 1, false) AS deleted,
+             m.question_id IN (SELECT question_id FROM iss) AS issue
+      FROM m LEFT JOIN question q ON q.question_id = m.question_id),
+p AS (SELECT question_set_id, COUNT(*) AS members, COUNT(*) FILTER (WHERE issue) AS unanswerable,
+             COUNT(*) FILTER (WHERE deleted) AS soft_deleted, COUNT(*) FILTER (WHERE missing) AS no_question_row,
+             COUNT(*) FILTER (WHERE NOT issue AND NOT deleted AND NOT missing) AS sound
+      FROM f GROUP BY question_set_id)
+SELECT qs.question_set_id, COALESCE(members, 0) AS members, COALESCE(unanswerable, 0) AS unanswerable,
+       COALESCE(soft_deleted, 0) AS soft_deleted, COALESCE(no_question_row, 0) AS no_question_row,
+       CAST(sound AS DOUBLE) / members AS sound_share
+FROM question_set qs LEFT JOIN p ON p.question_set_id = qs.question_set_id
+"""

@@ -251,3 +251,9 @@ def answer_key_issues(spark: SparkSession, root: str) -> DataFrame:
 def exam_concurrency(spark: SparkSession, root: str) -> DataFrame:
     """Per day the largest number of Scheduled exams running at once."""
     return schedule.exam_concurrency(Tables(spark, root).exam)
+
+
+def paper_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per paper: members that cannot be answered right, are soft-deleted or have no question row."""
+    t = Tables(spark, root)
+    return quality.paper_quality(t.question_set, t.question_set_question, t.question)

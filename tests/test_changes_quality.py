@@ -13,6 +13,8 @@ from tests.tables import df
 
 def test_check_rows_and_references_match_sql(spark, sf001, odd):
     for root in (sf001, odd):
+        assert diff(reports.answer_key_issues(spark, root), duck(root), quality.ANSWER_KEY_ISSUES_SQL) is None
+        assert diff(reports.paper_quality(spark, root), duck(root), quality.PAPER_QUALITY_SQL) is None
         assert diff(reports.check_rows(spark, root), duck(root), quality.CHECK_ROWS_SQL) is None
         assert diff(reports.check_references(spark, root), duck(root), quality.CHECK_REFERENCES_SQL) is None
 
