@@ -97,35 +97,39 @@ def _bucket(ts: Column, width_seconds: int) -> Column:
 
 
 def clash_pairs(windows: DataFrame, exams: DataFrame, bucket_minutes: int = 60,
-                overlap: bool = True) -> DataFrame:
+                overlap: bool = True, group: str | None = None) -> DataFrame:
     """Distinct (window_id, exam_id) pairs where an exam's start or end lies in a window,
     or (with ``overlap``) where an exam's span contains the window's start.
 
     ``windows`` has window_id, window_start, window_end; windows with a NULL bound
     or a negative length match nothing. ``exams`` has exam_id, exam_time,
     exam_duration. Every pair with either clash flag true is among the result.
+    With ``group`` (a column on both sides), only pairs in the same group are
+    formed: the group joins the bucket in the equi-join key.
     """
     width = bucket_minutes * 60
+    by = ["bucket"] + ([group] if group else [])
+    extra = [group] if group else []
     wins = windows.where(F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
                          & (F.col("window_end") >= F.col("window_start")))
     cands = exams.where(F.col("exam_time").isNotNull()).select(
-        "exam_id", F.col("exam_time").alias("start"), exam_end().alias("end"))
+        "exam_id", *extra, F.col("exam_time").alias("start"), exam_end().alias("end"))
     # Endpoints (start, and end when known) bucketed; windows exploded over their buckets.
-    points = cands.select("exam_id", F.explode(F.array("start", "end")).alias("point")).where(
+    points = cands.select("exam_id", *extra, F.explode(F.array("start", "end")).alias("point")).where(
         F.col("point").isNotNull()).withColumn("bucket", _bucket(F.col("point"), width))
-    win_buckets = wins.select(*WINDOW_COLS, F.explode(F.sequence(
+    win_buckets = wins.select(*WINDOW_COLS, *extra, F.explode(F.sequence(
         _bucket(F.col("window_start"), width), _bucket(F.col("window_end"), width))).alias("bucket"))
-    by_point = (win_buckets.join(points, "bucket")
+    by_point = (win_buckets.join(points, by)
                 .where(F.col("point").between(F.col("window_start"), F.col("window_end")))
                 .select("window_id", "exam_id"))
     if not overlap:
         return by_point.distinct()
     # Spans that enclose a window's start: explode each span, bucket each window start.
-    spans = cands.select("exam_id", "start", F.greatest("start", F.coalesce("end", "start")).alias("stop"))
-    span_buckets = spans.select("exam_id", "start", "stop", F.explode(F.sequence(
+    spans = cands.select("exam_id", *extra, "start", F.greatest("start", F.coalesce("end", "start")).alias("stop"))
+    span_buckets = spans.select("exam_id", *extra, "start", "stop", F.explode(F.sequence(
         _bucket(F.col("start"), width), _bucket(F.col("stop"), width))).alias("bucket"))
-    starts = wins.select("window_id", "window_start", _bucket(F.col("window_start"), width).alias("bucket"))
-    by_span = (starts.join(span_buckets, "bucket")
+    starts = wins.select("window_id", *extra, "window_start", _bucket(F.col("window_start"), width).alias("bucket"))
+    by_span = (starts.join(span_buckets, by)
                .where((F.col("start") <= F.col("window_start")) & (F.col("stop") >= F.col("window_start")))
                .select("window_id", "exam_id"))
     return by_point.unionByName(by_span).distinct()
@@ -219,3 +223,27 @@ def exam_concurrency(exam: DataFrame, bucket_minutes: int = 60) -> DataFrame:
         F.max("running").alias("peak_concurrent"),
         F.min_by("window_start", F.struct(-F.col("running"), F.col("window_start"))).alias("peak_at"))
     return peaks.join(starts, "day").select("day", "peak_concurrent", "peak_at", "exams_starting")
+
+
+def teacher_double_bookings(exam: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Pairs of Scheduled exams by the same teacher whose closed spans overlap (touching counts).
+
+    A NULL duration is a zero-length span; negative durations are left out.
+    Each pair appears once, with ``exam_id`` < ``other_exam_id``. Teacher and
+    time bucket together form the join key, so only concurrent exams of one
+    teacher are ever paired.
+    """
+    nodes = exam.where((F.col("exam_type") == "Scheduled") & F.col("exam_time").isNotNull()
+                       & F.col("scheduled_by").isNotNull() & (F.coalesce(F.col("exam_duration"), F.lit(0)) >= 0)
+                       ).select("exam_id", "scheduled_by", "exam_time",
+                                F.coalesce(F.col("exam_duration"), F.lit(0)).alias("exam_duration"))
+    windows = nodes.select(F.col("exam_id").alias("window_id"), "scheduled_by",
+                           F.col("exam_time").alias("window_start"), exam_end().alias("window_end"))
+    pairs = clash_pairs(windows, nodes, bucket_minutes, group="scheduled_by").where(
+        F.col("window_id") < F.col("exam_id"))
+    first = nodes.select(F.col("exam_id").alias("window_id"), "scheduled_by", F.col("exam_time").alias("start_1"),
+                         exam_end().alias("end_1"))
+    second = nodes.select("exam_id", F.col("exam_time").alias("start_2"), exam_end().alias("end_2"))
+    return (pairs.join(first, "window_id").join(second, "exam_id")
+            .select("scheduled_by", F.col("window_id").alias("exam_id"), F.col("exam_id").alias("other_exam_id"),
+                    "start_1", "end_1", "start_2", "end_2"))

@@ -257,3 +257,8 @@ def paper_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per paper: members that cannot be answered right, are soft-deleted or have no question row."""
     t = Tables(spark, root)
     return quality.paper_quality(t.question_set, t.question_set_question, t.question)
+
+
+def teacher_double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of one teacher's Scheduled exams that overlap in time."""
+    return schedule.teacher_double_bookings(Tables(spark, root).exam)

@@ -128,3 +128,19 @@ def test_exam_concurrency_matches_brute_force(spark, sf001, odd):
                 want[day] = (n, s)
         got = {r.day: (r.peak_concurrent, r.peak_at) for r in schedule.exam_concurrency(exam).collect()}
         assert got == want
+
+
+def test_teacher_double_bookings_match_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        exam = Tables(spark, root).exam
+        rows = exam.where((F.col("exam_type") == "Scheduled") & F.col("exam_time").isNotNull()
+                          & F.col("scheduled_by").isNotNull()
+                          & (F.coalesce(F.col("exam_duration"), F.lit(0)) >= 0)).select(
+            "exam_id", "scheduled_by", "exam_time",
+            F.timestamp_add("MINUTE", F.coalesce(F.col("exam_duration"), F.lit(0)), F.col("exam_time")).alias("e")
+        ).collect()
+        want = {(a.exam_id, b.exam_id) for a in rows for b in rows
+                if a.scheduled_by == b.scheduled_by and a.exam_id < b.exam_id
+                and a.exam_time <= b.e and b.exam_time <= a.e}
+        got = {(r.exam_id, r.other_exam_id) for r in schedule.teacher_double_bookings(exam).collect()}
+        assert got == want
