@@ -78,7 +78,7 @@ def delete_with_rules(tables: dict[str, DataFrame], table: str, requests: DataFr
                              "left_anti")
         blockers.append(refs.select("request_id"))
     blocked = (reduce(DataFrame.unionByName, blockers).distinct().withColumn("__blocked", F.lit(True))
-               if blockers else requests.select("request_id").limit(0).withColumn("__blocked", F.lit(True)))
+               if blockers else requests.select("request_id").where(F.lit(False)).withColumn("__blocked", F.lit(True)))
     report = requests.select("request_id").distinct().join(blocked, "request_id", "left").select(
         "request_id", F.when(F.col("__blocked"), "blocked").otherwise("deleted").alias("status"))
     live = report.where(F.col("status") == "deleted").select("request_id")

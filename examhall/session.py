@@ -85,8 +85,9 @@ def broadcast_if_small(df, max_rows: int = 1_000_000):
     """``broadcast(df)`` when it has at most ``max_rows`` rows (counted now), else ``df`` unchanged.
 
     For request tables and other inputs whose size is not known up front: the
-    count is a cheap action, and above the bound the join stays a shuffle join.
+    count is a cheap action on such inputs, and above the bound the join stays
+    a shuffle join.
     """
     from pyspark.sql import functions as F
 
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

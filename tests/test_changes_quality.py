@@ -39,7 +39,7 @@ def test_import_accounts_rules(spark):
         (5, "E", None, "d@x.example", None, "Primary", datetime(2024, 1, 4)),
         (6, "F", None, "f@x.example", 5, "Primary", datetime(2023, 1, 1))])
     got = {r.student_id: (r.status, r.new_id) for r in changes.import_accounts(
-        rows, rows.limit(0), ["registered_date", "student_id"], "student_id").collect()}
+        rows, spark.createDataFrame([], rows.schema), ["registered_date", "student_id"], "student_id").collect()}
     assert got == {1: ("accepted", 1), 2: ("accepted", 2), 3: ("rejected_email", None),
                    4: ("rejected_age", None), 5: ("accepted", 3), 6: ("rejected_age", None)}
 
