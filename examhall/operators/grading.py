@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from examhall.functions.grading import as_marks, correct_flag, won_marks
 
 SITTING = ["student_id", "exam_id"]
-ANSWER_KEY = ["student_id", "exam_id", "question_id"]
 
 
 def distinct_answers(exam_answer: DataFrame) -> DataFrame:
@@ -91,10 +90,11 @@ def sitting_totals(exam_answer: DataFrame, question: DataFrame, exam: DataFrame,
         F.when(ok, F.col("mark_of_question")).alias("won"),
     )
     # Rows that pass the correctness filter for one key carry the same answer,
-    # so the key alone identifies a distinct row; the sheet count needs the text.
-    dedup_key = ANSWER_KEY + ["given_answer"] if with_sheet_count else ANSWER_KEY
+    # so the key and mark identify a distinct row; the sheet count needs the text.
+    if not with_sheet_count:
+        won = won.drop("given_answer")
     # One hash on the sitting serves the dedup of exact repeats and the sum.
-    deduped = won.repartition(*SITTING).dropDuplicates(dedup_key)
+    deduped = won.repartition(*SITTING).distinct()
     aggs = [as_marks(F.sum("won")).alias("obtained_marks")]
     if with_sheet_count:
         aggs.append(F.count(F.lit(1)).alias("sheet_answers"))
