@@ -10,12 +10,15 @@ from examhall.streaming import jobs, runs, scores, sessions
 from examhall.streaming.sources import table_stream
 
 
-def split_arrivals(spark, root, name, order, parts, out):
-    """Copy a table into ``parts`` files by arrival order, so a stream sees several micro-batches."""
+def split_arrivals(spark, root, name, order, parts, out, first=1, last=None):
+    """Copy a table into ``parts`` files by arrival order, so a stream sees several micro-batches.
+
+    Only parts ``first``..``last`` are written, so a test can add the rest later.
+    """
     t = Tables(spark, root)[name]
     ranked = t.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
     folder = os.path.join(out, f"{name}.parquet")
-    for i in range(1, parts + 1):
+    for i in range(first, (last or parts) + 1):
         ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"b{i:03d}"))
     return folder
 
@@ -43,19 +46,26 @@ def test_grading_stream_equals_batch_with_restart(spark, sf001, tmp_path):
 
 
 def test_session_stream_equals_batch(spark, sf001, tmp_path):
-    folder = split_arrivals(spark, sf001, "session_event", ["received_at", "event_id"], 5, str(tmp_path))
-    out = str(tmp_path / "s")
-    jobs.run(sessions.stream_sessions(as_stream(spark, folder, "session_event"), out, str(tmp_path / "ck")))
+    order = ["received_at", "event_id"]
+    folder = split_arrivals(spark, sf001, "session_event", order, 5, str(tmp_path), last=3)
+    out, ck = str(tmp_path / "s"), str(tmp_path / "ck")
+    jobs.run(sessions.stream_sessions(as_stream(spark, folder, "session_event"), out, ck))
+    # The rest arrives after the stop; the restart resumes from the checkpoint.
+    split_arrivals(spark, sf001, "session_event", order, 5, str(tmp_path), first=4)
+    jobs.run(sessions.stream_sessions(as_stream(spark, folder, "session_event"), out, ck))
     got = sessions.current_sessions(spark.read.parquet(f"{out}/decided"), spark.read.parquet(f"{out}/pending"))
     assert sorted(got.collect()) == sorted(reports.login_sessions(spark, sf001).collect())
 
 
 def test_score_stream_equals_batch(spark, sf001, tmp_path):
-    folder = split_arrivals(spark, sf001, "exam_submission", ["submission_id"], 4, str(tmp_path))
+    folder = split_arrivals(spark, sf001, "exam_submission", ["submission_id"], 4, str(tmp_path), last=2)
     t = Tables(spark, sf001)
-    out = str(tmp_path / "sc")
-    jobs.run(scores.stream_scores(as_stream(spark, folder, "exam_submission"), t.exam_participation, t.question,
-                                  t.exam, t.question_set_question, out, str(tmp_path / "ck")))
+    out, ck = str(tmp_path / "sc"), str(tmp_path / "ck")
+    for step in (1, 2):
+        jobs.run(scores.stream_scores(as_stream(spark, folder, "exam_submission"), t.exam_participation,
+                                      t.question, t.exam, t.question_set_question, out, ck))
+        if step == 1:  # later forms arrive after the stop
+            split_arrivals(spark, sf001, "exam_submission", ["submission_id"], 4, str(tmp_path), first=3)
     got = scores.current(out, spark).select("submission_id", "student_id", "exam_id", "status", "answer_count",
                                            "obtained_marks")
     want = batch_jobs.submit_exams(spark, sf001)
