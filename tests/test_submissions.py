@@ -115,3 +115,19 @@ def test_conform_rows_fills_defaults(spark):
     a = conform_rows("assignment", spark.createDataFrame([(1, "x")], "assignment_id bigint, assignment_name string"),
                      "2024-06-03 10:00:00").first()
     assert a.submission_deadline == datetime(2024, 6, 10, 10, 0)
+
+
+def test_jobs_match_expected_sql(spark, sf001, odd, tmp_path):
+    from examhall.operators import grading
+    from examhall.plans import ingest, reports
+    from tests.compare import diff, duck
+
+    for i, root in enumerate((sf001, odd)):
+        wh = Warehouse(spark, str(tmp_path / f"wh{i}"))
+        con = duck(root)
+        assert diff(jobs.submit_exams(spark, root, wh), con, submissions.SUBMIT_EXAMS_SQL) is None
+        assert diff(jobs.store_exam_results(spark, root, wh), con, grading.STORE_EXAM_RESULTS_SQL) is None
+        assert diff(reports.explode_payloads(spark, root), con, submissions.EXPLODE_PAYLOADS_SQL) is None
+        assert diff(ingest.ingest_tables(spark, root, wh), con, ingest.INGEST_TABLES_SQL) is None
+        clean = wh.read("exam_answer")
+        assert clean.count() == clean.distinct().count()
