@@ -5,12 +5,17 @@ alternates a Newton step for every student's ability and for every question's
 difficulty; each step is one join of the graded answers with the current
 parameters and one grouped sum of the residuals and their weights. A small
 Gaussian penalty keeps students and questions with all-right or all-wrong
-answers finite. Parameters are checkpointed each iteration so the plan does not
-grow with the iterations.
+answers finite. Parameters are written as Parquet to the session's shared
+folder each round and read back, so neither the plan nor the planner's size
+estimates grow with the iterations (a checkpoint would carry the estimates of
+the plan it replaced, and those compound over the rounds).
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,32 +48,72 @@ def _step(data: DataFrame, theta: DataFrame, beta: DataFrame, side: str, penalty
         (F.col("beta") - (F.col("g") + penalty * F.col("beta")) / (F.col("h") + penalty)).alias("beta"))
 
 
-def fit_rasch(data: DataFrame, iterations: int = 12, penalty: float = 0.1) -> tuple[DataFrame, DataFrame]:
+def _materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` under ``folder`` and read it back: the lineage and the size estimates start afresh."""
+    path = os.path.join(folder, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def fit_rasch(data: DataFrame, iterations: int = 25, penalty: float = 0.1,
+              tolerance: float | None = 1e-3) -> tuple[DataFrame, DataFrame]:
     """Fit abilities and difficulties on (student_id, question_id, y); returns (theta, beta) tables."""
-    work_root(data.sparkSession)
-    data = data.checkpoint(eager=True)
+    theta, beta, _ = _fit(data, iterations, penalty, tolerance)
+    return theta, beta
+
+
+def _fit(data: DataFrame, iterations: int, penalty: float,
+         tolerance: float | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fitted (theta, beta) and the written responses.
+
+    Stops after ``iterations`` rounds of both steps, or earlier once no
+    difficulty moved by more than ``tolerance`` logits in a round (one small
+    aggregation per round; ``None`` always runs every round).
+    """
+    folder = os.path.join(work_root(data.sparkSession), "rasch", uuid.uuid4().hex[:12])
+    data = _materialize(data, folder, "responses")
     theta = data.select("student_id").distinct().withColumn("theta", F.lit(0.0))
     beta = data.select("question_id").distinct().withColumn("beta", F.lit(0.0))
-    for _ in range(iterations):
-        theta = _step(data, theta, beta, "student", penalty).checkpoint(eager=True)
-        beta = _step(data, theta, beta, "question", penalty).checkpoint(eager=True)
-    return theta, beta
+    for i in range(iterations):
+        theta = _materialize(_step(data, theta, beta, "student", penalty), folder, f"theta-{i}")
+        new_beta = _materialize(_step(data, theta, beta, "question", penalty), folder, f"beta-{i}")
+        if tolerance is not None:
+            moved = (new_beta.join(beta.withColumnRenamed("beta", "old"), "question_id")
+                     .agg(F.max(F.abs(F.col("beta") - F.col("old")))).first()[0])
+            beta = new_beta
+            if moved is None or moved < tolerance:
+                break
+        else:
+            beta = new_beta
+    return theta, beta, data
+
+
+def standard_errors(data: DataFrame, theta: DataFrame, beta: DataFrame, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """Approximate standard errors 1 / sqrt(information + penalty) for every ability and difficulty."""
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("beta") - F.col("theta")))
+    w = data.join(theta, "student_id").join(beta, "question_id").select(
+        "student_id", "question_id", (p * (F.lit(1.0) - p)).alias("w"))
+    def se():
+        return (F.lit(1.0) / F.sqrt(F.sum("w") + F.lit(penalty))).alias("std_error")
+
+    return w.groupBy("student_id").agg(se()), w.groupBy("question_id").agg(se())
 
 
-def item_difficulty_model(exam_answer: DataFrame, question: DataFrame, iterations: int = 12,
-                          penalty: float = 0.1) -> DataFrame:
+def item_difficulty_model(exam_answer: DataFrame, question: DataFrame, iterations: int = 25,
+                          penalty: float = 0.1, tolerance: float | None = 1e-3) -> DataFrame:
     """Fitted difficulty of every answered question and ability of every answering student.
 
-    Rows: kind ('question' or 'student'), id, estimate (logits), answers, correct.
+    Rows: kind ('question' or 'student'), id, estimate (logits), std_error, answers, correct.
     """
-    data = responses(exam_answer, question)
-    theta, beta = fit_rasch(data, iterations, penalty)
+    theta, beta, data = _fit(responses(exam_answer, question), iterations, penalty, tolerance)
+    theta_se, beta_se = standard_errors(data, theta, beta, penalty)
+    theta, beta = theta.join(theta_se, "student_id"), beta.join(beta_se, "question_id")
     q_counts = data.groupBy("question_id").agg(F.count(F.lit(1)).alias("answers"), F.sum("y").alias("correct"))
     s_counts = data.groupBy("student_id").agg(F.count(F.lit(1)).alias("answers"), F.sum("y").alias("correct"))
     items = beta.join(q_counts, "question_id").select(
         F.lit("question").alias("kind"), F.col("question_id").alias("id"), F.col("beta").alias("estimate"),
-        "answers", F.col("correct").cast("bigint").alias("correct"))
+        "std_error", "answers", F.col("correct").cast("bigint").alias("correct"))
     people = theta.join(s_counts, "student_id").select(
         F.lit("student").alias("kind"), F.col("student_id").alias("id"), F.col("theta").alias("estimate"),
-        "answers", F.col("correct").cast("bigint").alias("correct"))
+        "std_error", "answers", F.col("correct").cast("bigint").alias("correct"))
     return items.unionByName(people)

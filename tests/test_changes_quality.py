@@ -94,7 +94,7 @@ def test_rasch_steps_match_numpy(spark):
     theta, beta = rng.normal(size=30), rng.normal(size=12)
     rows = [(s, q, float(rng.random() < 1 / (1 + np.exp(beta[q] - theta[s])))) for s in range(30) for q in range(12)]
     data = spark.createDataFrame(rows, "student_id bigint, question_id bigint, y double")
-    th_df, be_df = irt.fit_rasch(data, iterations=5, penalty=0.1)
+    th_df, be_df = irt.fit_rasch(data, iterations=5, penalty=0.1, tolerance=None)
     th, be = np.zeros(30), np.zeros(12)
     y = np.zeros((30, 12))
     for s, q, v in rows:
