@@ -66,7 +66,8 @@ def _fit(data: DataFrame, iterations: int, penalty: float,
          tolerance: float | None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fitted (theta, beta) and the written responses.
 
-    Stops after ``iterations`` rounds of both steps, or earlier once no
+    Difficulties are centred to mean 0 after every round. Stops after
+    ``iterations`` rounds of both steps, or earlier once no
     difficulty moved by more than ``tolerance`` logits in a round (one small
     aggregation per round; ``None`` always runs every round).
     """
@@ -77,6 +78,11 @@ def _fit(data: DataFrame, iterations: int, penalty: float,
     for i in range(iterations):
         theta = _materialize(_step(data, theta, beta, "student", penalty), folder, f"theta-{i}")
         new_beta = _materialize(_step(data, theta, beta, "question", penalty), folder, f"beta-{i}")
+        # Only ability minus difficulty is identified: centre the difficulties and shift the
+        # abilities with them, which removes the slow common drift of both.
+        shift = new_beta.agg(F.avg("beta")).first()[0] or 0.0
+        new_beta = new_beta.withColumn("beta", F.col("beta") - F.lit(shift))
+        theta = theta.withColumn("theta", F.col("theta") - F.lit(shift))
         if tolerance is not None:
             moved = (new_beta.join(beta.withColumnRenamed("beta", "old"), "question_id")
                      .agg(F.max(F.abs(F.col("beta") - F.col("old")))).first()[0])

@@ -104,6 +104,7 @@ def test_rasch_steps_match_numpy(spark):
         th = th + ((y - p).sum(1) - 0.1 * th) / ((p * (1 - p)).sum(1) + 0.1)
         p = 1 / (1 + np.exp(be[None, :] - th[:, None]))
         be = be - ((y - p).sum(0) + 0.1 * be) / ((p * (1 - p)).sum(0) + 0.1)
+        th, be = th - be.mean(), be - be.mean()
     got_th = {r.student_id: r.theta for r in th_df.collect()}
     got_be = {r.question_id: r.beta for r in be_df.collect()}
     assert np.allclose([got_th[i] for i in range(30)], th) and np.allclose([got_be[i] for i in range(12)], be)
