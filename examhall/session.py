@@ -53,19 +53,21 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for snapshots and checkpoints: the session's ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a shared file system. Only a local session
-    without the setting gets a fresh private folder, which is then recorded in
-    the session so later calls agree.
+    without the setting gets a fresh private folder, which is then recorded on
+    the context so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+    # The setting is fixed once the context runs, so the folder is recorded on the context.
     root = tempfile.mkdtemp(prefix="examhall-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ship_by_value(module_name: str) -> None:
