@@ -2,7 +2,6 @@ from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from examhall.operators import changes, irt, papers, quality

@@ -7,7 +7,6 @@ from examhall.plans import jobs as batch_jobs
 from examhall.plans import reports
 from examhall.sources.tables import Tables
 from examhall.streaming import jobs, runs, scores, sessions
-from examhall.streaming.sources import table_stream
 
 
 def split_arrivals(spark, root, name, order, parts, out, first=1, last=None):
