@@ -72,17 +72,17 @@ def _table(name: str, size: int = 0) -> np.ndarray:
     return made
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and the bounds of each text in them.
+def word_hashes(data: np.ndarray, bounds: np.ndarray, with_starts: bool = False) -> tuple[np.ndarray, ...]:
+    """64-bit hashes of all words in order, and the bounds of each text in them; on request also where words start.
 
     Words are runs of bytes other than blank, tab, line feed, vertical tab, form feed and carriage
     return; A-Z count as a-z. A text's end also ends its last word.
     """
     space = _table("space")[data]
-    starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
+    begins = np.concatenate(([True], space[:-1]))
     inner = bounds[1:-1]
-    inner = inner[inner < len(data)]
-    starts = np.union1d(starts, inner[~space[inner]])
+    begins[inner[inner < len(data)]] = True
+    starts = np.flatnonzero(begins[:len(data)] & ~space)
     hashes = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
@@ -95,7 +95,14 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
         terms = _table("values")[data[first:last]] * _table("powers", last - first)[:last - first]
         hashes[done:stop] = np.add.reduceat(terms, own) * _table("inverses", last - first)[own]
         done = stop
-    return mix(hashes), np.searchsorted(starts, bounds)
+    found = mix(hashes), np.searchsorted(starts, bounds)
+    return (*found, starts) if with_starts else found
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values, by sorting: on arrays of this kind faster than a hash table."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -106,4 +113,4 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     runs = np.zeros(len(words) - width + 1, np.uint64)
     for k in range(width):
         runs = mix(runs + words[k:len(words) - width + 1 + k] + np.uint64(k + 1))
-    return np.unique(runs)
+    return distinct(runs)
