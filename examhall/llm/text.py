@@ -6,10 +6,11 @@ word. Texts are never cut: a slice holds whole texts, and one very long text is
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 21
 BLOCK_BYTES = 1 << 20
@@ -114,3 +115,63 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         runs = mix(runs + words[k:len(words) - width + 1 + k] + np.uint64(k + 1))
     return distinct(runs)
+
+
+def gram_codes(data: np.ndarray, bounds: np.ndarray, n: int, bits: int) -> np.ndarray:
+    """A ``bits``-wide hash of the ``n`` bytes from each position on; 2**bits where they would pass the text's end."""
+    factors = mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_BASE)).astype(np.uint32) | np.uint32(1)
+    codes = data * factors[0]
+    for k in range(1, n):
+        codes[:-k] += data[k:] * factors[k]
+    codes = (codes ^ (codes >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - bits)
+    for k in range(1, n):
+        past = bounds[1:] - k
+        codes[past[past >= 0]] = 1 << bits
+    return codes
+
+
+def text_means(values: np.ndarray, bounds: np.ndarray, valid: np.ndarray | None = None) -> np.ndarray:
+    """Mean of ``values`` in each text, over valid places; 0 for a text without any."""
+    total = np.concatenate(([0.0], np.cumsum(values, dtype=np.float64)))
+    count = np.diff(bounds) if valid is None else np.diff(np.concatenate(([0], np.cumsum(valid)))[bounds])
+    return np.diff(total[bounds]) / np.maximum(count, 1)
+
+
+class WordMemory:
+    """Remembers a number per distinct word, so that a slow function sees each word once per process."""
+
+    def __init__(self, compute, limit: int = 4_000_000):
+        self.compute, self.limit = compute, limit
+        self.keys, self.values = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def look_up(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of every word, the bounds of each text in them, and where the words start."""
+        hashes, ends, starts = word_hashes(data, bounds, with_starts=True)
+        keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) > self.limit:
+            self.__init__(self.compute, self.limit)
+        place = np.searchsorted(self.keys, keys)
+        new = np.append(self.keys, np.uint64(0))[place] != keys
+        new |= place == len(self.keys)
+        if new.any():
+            at = first[new]
+            stops = np.minimum(np.append(starts[1:], len(data))[at], bounds[np.searchsorted(bounds, starts[at], "right")])
+            raw = data.tobytes()
+            made = [self.compute(raw[a:b].decode()) for a, b in zip(starts[at].tolist(), stops.tolist())]
+            self.keys = np.insert(self.keys, place[new], keys[new])
+            self.values = np.insert(self.values, place[new], made)
+            place = np.searchsorted(self.keys, keys)
+        return self.values[place][which], ends, starts
+
+
+def filter_rows(docs: DataFrame, column: str, make_filter: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """Rows of ``docs`` whose text passes, with all their columns and without a join.
+
+    ``make_filter`` runs once per task and returns a function from a text column to a boolean per row.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = make_filter()
+        for batch in slices(batches, column):
+            yield batch.filter(pa.array(passes(batch.column(column)), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
