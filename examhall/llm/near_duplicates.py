@@ -17,6 +17,8 @@ from examhall.llm.text import column_bytes, mix, shingles, slices, word_hashes
 BANDS = 36
 ROWS = 5
 BINS = BANDS * ROWS
+# Buckets up to this size are compared in full where their star leaves members outside.
+SMALL_BUCKET = 100
 _tables: dict[str, np.ndarray] = {}
 
 
@@ -112,9 +114,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     2. Representatives that share a band key form a bucket. Each bucket is joined as a star to its
        hub: the member whose buckets are largest, which among edited copies is the text they were
        edited from. Star edges are confirmed on the full sets.
-    3. A bucket may still hold members outside its hub's group. Only those are compared with the
-       rest of their bucket, so every pair that shares a band is either in one group already or was
-       confirmed or refused on its full sets.
+    3. A bucket may still hold members outside its hub's group. In buckets of up to ``SMALL_BUCKET``
+       members those are compared with the rest of their bucket. A text that is similar to some copy
+       but not to the hub shares edits with that copy, and shared edits put both into small buckets
+       that the hub is not in; so no large bucket is ever expanded into pairs.
 
     One row per input row. Null, empty and blank texts have no shingles and stay alone. Rows that
     share an id count as one document, linked through any of its texts. Rows with a null id stay
@@ -142,7 +145,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = _confirmed(star.distinct(), texts, width, percent, scratch, "star")
     groups = scratch.store(connected_components(links, scratch, "first"), "groups")
 
-    named = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
+    named = members.where(F.col("size") <= SMALL_BUCKET).join(groups.withColumnRenamed("node", "id"), "id", "left") \
         .select("key", "id", "n", F.coalesce("component", "id").alias("component"))
     centre = hubs.join(groups.withColumnRenamed("node", "hub"), "hub", "left") \
         .select("key", F.coalesce("component", "hub").alias("centre"), "hub")
