@@ -16,8 +16,10 @@ def parse_answers(payload: Column) -> Column:
     Ids are declared as text and converted afterwards, because a quoted number
     read straight into a number type silently becomes NULL.
     """
-    parsed = F.from_json(payload, ANSWER_PAYLOAD)
-    valid = (F.json_array_length(payload).isNotNull() & parsed.isNotNull()
+    parsed = F.from_json(payload, ANSWER_PAYLOAD, {"allowSingleQuotes": "false"})
+    # As the first of two items the payload must end where its array does: text after it is not JSON.
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
+    valid = (F.json_array_length(payload).isNotNull() & F.coalesce(alone, F.lit(False)) & parsed.isNotNull()
              & F.forall(parsed, lambda x: x.isNotNull()))
     return F.when(valid, parsed)
 

@@ -30,6 +30,16 @@ def _max_id(table: DataFrame, col: str) -> Column:
     return table.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint")).scalar()
 
 
+def settled(requests: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One request per key: for each field the last non-null value in ``seq`` order, if the requests have a ``seq``.
+
+    Without ``seq`` the largest value wins, so that repeated requests still give one row.
+    """
+    order = "seq" if "seq" in requests.columns else None
+    last = [(F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))) if order else F.max(c)).alias(c) for c in fields]
+    return requests.groupBy(*keys).agg(*last)
+
+
 def import_accounts(requests: DataFrame, existing: DataFrame, order: Sequence[str],
                     request_id: str) -> DataFrame:
     """Sign-up requests to accounts: status (accepted, rejected_age, rejected_email) and new_id.
@@ -50,8 +60,9 @@ def import_accounts(requests: DataFrame, existing: DataFrame, order: Sequence[st
               .otherwise("accepted"))
     classified = (requests.join(first, "email", "left").join(taken, "email", "left")
                   .withColumn("status", status).drop("_first", "_taken"))
+    own_id = next((c for c in ("student_id", "teacher_id") if c in existing.columns), None)
     accepted = assign_ids(classified.where(F.col("status") == "accepted"), order,
-                          _max_id(existing, "student_id") if "student_id" in existing.columns else 0)
+                          _max_id(existing, own_id) if own_id else 0)
     ids = accepted.select(request_id, "new_id")
     return classified.join(ids, request_id, "left")
 
@@ -87,15 +98,17 @@ def create_exams(forms: DataFrame, exam: DataFrame, practice_teacher: int = 1) -
     """Posted exam forms to new exams: teachers schedule, students practise (credited to ``practice_teacher``).
 
     ``forms`` has form_id, role ('teacher' or 'student'), teacher_id, examDate
-    and examDuration as posted text. Clashes are not checked.
+    and examDuration as posted text. The paper and level of a form
+    (question_set_id, level_name) go with the exam. Clashes are not checked.
     """
+    carried = [c for c in ("question_set_id", "level_name") if c in forms.columns]
     teacher = F.col("role") == "teacher"
     rows = forms.select(
         "form_id",
         F.when(teacher, "Scheduled").otherwise("Practice").alias("exam_type"),
         F.when(teacher, F.col("teacher_id")).otherwise(F.lit(practice_teacher)).cast("bigint").alias("scheduled_by"),
         parse_form_time(F.col("examDate")).alias("exam_time"),
-        form_number(F.col("examDuration"), "int").alias("exam_duration"))
+        form_number(F.col("examDuration"), "int").alias("exam_duration"), *carried)
     return assign_ids(rows, ["form_id"], _max_id(exam, "exam_id"))
 
 
@@ -113,8 +126,12 @@ def patch_assignments(assignment: DataFrame, patches: DataFrame) -> DataFrame:
     """Apply (assignment_id, newDeadline, newMark) patches; both empty is 'rejected', else 'patched'.
 
     Each non-empty field replaces its column; an empty one keeps the old value.
+    Several patches of one assignment count as one, field by field (see ``settled``).
     Assignments without a patch are 'unchanged'.
     """
+    filled = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("newDeadline", "newMark")]
+    others = [c for c in patches.columns if c in ("assignment_id", "seq")]
+    patches = settled(patches.select(*others, *filled), ["assignment_id"], ["newDeadline", "newMark"])
     deadline = parse_form_time(F.col("newDeadline"))
     mark = form_number(F.col("newMark"), "decimal(12,2)")
     p = patches.select("assignment_id", deadline.alias("_deadline"), mark.alias("_mark"),
@@ -139,8 +156,10 @@ def set_feedback(exam_participation: DataFrame, reviews: DataFrame, exam_answer:
     """Apply (student_id, exam_id, feedback) reviews and recompute the totals of the sittings changed.
 
     Only answers of reviewed sittings are graded: a semi-join narrows the
-    answers before any grading shuffle.
+    answers before any grading shuffle. The last review of a sitting wins.
     """
+    reviews = settled(reviews, SITTING, ["feedback"])
+    exam_participation = exam_participation.select(*SITTING, "feedback")
     revs = reviews.select(*SITTING, F.col("feedback").alias("_new"), F.lit(True).alias("_hit"))
     answers = exam_answer.join(reviews.select(*SITTING), SITTING, "left_semi")
     totals = sitting_totals(answers, question, exam, question_set_question)
@@ -157,8 +176,10 @@ def mark_submissions(submissions: DataFrame, marks: DataFrame) -> DataFrame:
     """Set (student_id, assignment_id, marks_obtained) on existing submissions; no cap at the total.
 
     Unknown submissions change nothing. Returns every submission with ``updated``.
+    The last mark given to a submission wins.
     """
     keys = ["student_id", "assignment_id"]
+    marks = settled(marks, keys, ["marks_obtained"])
     m = marks.select(*keys, F.col("marks_obtained").cast(MARKS).alias("_mark"), F.lit(True).alias("_hit"))
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     cols = [c for c in submissions.columns if c != "marks_obtained"]

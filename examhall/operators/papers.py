@@ -28,23 +28,28 @@ def draw_key(seed: int, request: Sequence[str], question_id: str = "question_id"
     return F.md5(F.concat_ws("\u0001", *parts))
 
 
-def draw(requests: DataFrame, pool: DataFrame, request: Sequence[str], seed: int, max_n: int) -> DataFrame:
+def draw(requests: DataFrame, pool: DataFrame, request: Sequence[str], seed: int,
+         max_n: int | None = None) -> DataFrame:
     """Per request: ``pool_size`` and ``question_ids`` (ascending), the first n of the pool by draw key.
 
     ``requests`` has the request key columns and ``n``; ``pool`` has the request
-    key columns and ``question_id`` (one row per distinct candidate). ``max_n``
-    bounds every request's n and lets the planner cut candidates early.
+    key columns and ``question_id`` (one row per distinct candidate). Requests
+    with the same key draw from the same order, each up to its own n. The
+    largest n bounds the ranks, so the planner can cut candidates early; it is
+    read from the requests unless ``max_n`` gives it.
     """
     keys = list(request)
+    if max_n is None:
+        max_n = requests.agg(F.max("n")).first()[0] or 0
     sizes = pool.groupBy(*keys).agg(F.count(F.lit(1)).alias("pool_size"))
     # Rank inside the pool first: the literal bound lets each map task keep only
     # its max_n best candidates per request before the shuffle.
     ranked = (pool.withColumn("_k", draw_key(seed, keys))
               .withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_k", "question_id")))
               .where(F.col("_r") <= F.lit(max_n)))
-    picks = (ranked.join(requests.select(*keys, "n"), keys).where(F.col("_r") <= F.col("n"))
-             .groupBy(*keys).agg(F.array_sort(F.collect_list("question_id")).alias("question_ids")))
-    return (requests.join(sizes, keys, "left").join(picks, keys, "left")
+    picks = (ranked.join(requests.select(*keys, "n").distinct(), keys).where(F.col("_r") <= F.col("n"))
+             .groupBy(*keys, "n").agg(F.array_sort(F.collect_list("question_id")).alias("question_ids")))
+    return (requests.join(sizes, keys, "left").join(picks, [*keys, "n"], "left")
             .withColumn("pool_size", F.coalesce(F.col("pool_size"), F.lit(0)).cast("bigint"))
             .withColumn("question_ids", F.coalesce(F.col("question_ids"), F.array().cast("array<bigint>"))))
 
@@ -55,7 +60,7 @@ def _header_claims(df: DataFrame) -> DataFrame:
         .withColumn("total_marks", (F.col("n") * F.col("mark")).cast(MARKS))
 
 
-def random_set_by_topic(requests: DataFrame, question: DataFrame, seed: int = 0, max_n: int = 1000) -> DataFrame:
+def random_set_by_topic(requests: DataFrame, question: DataFrame, seed: int = 0, max_n: int | None = None) -> DataFrame:
     """Draw up to n questions of one topic and level per request (topic_name, level_name, n, mark).
 
     The header claims n questions and n × mark even when the pool is smaller.
@@ -67,7 +72,7 @@ def random_set_by_topic(requests: DataFrame, question: DataFrame, seed: int = 0,
 
 
 def random_set_by_topic_list(requests: DataFrame, question: DataFrame, seed: int = 0,
-                             max_n: int = 1000) -> DataFrame:
+                             max_n: int | None = None) -> DataFrame:
     """Draw n questions in total from a comma-separated topic list at one level.
 
     ``requests`` has request_name, topics (the list text), level_name, n, mark.
@@ -82,7 +87,7 @@ def random_set_by_topic_list(requests: DataFrame, question: DataFrame, seed: int
 
 
 def random_set_by_subjects(requests: DataFrame, question: DataFrame, topic: DataFrame, seed: int = 0,
-                           max_n: int = 1000) -> DataFrame:
+                           max_n: int | None = None) -> DataFrame:
     """Draw exactly n questions of a level from the topics of a subject, or nothing if too few exist.
 
     ``requests`` has subject_name, level_name, n, mark. ``status`` is 'created'

@@ -23,13 +23,13 @@ def _report(wh: Warehouse, name: str, df: DataFrame):
 
 
 def import_accounts(wh: Warehouse, requests: DataFrame, existing: DataFrame, order, request_id: str,
-                    account_cols: list[str]) -> DataFrame:
+                    account_cols: list[str], table: str = "student") -> DataFrame:
     """Append accepted accounts (no password column) and record rejected requests with their reason."""
     seg, result = _report(wh, "account_import", changes.import_accounts(requests, existing, order, request_id))
     accepted = result.where(F.col("status") == "accepted").select(
         F.col("new_id").alias(request_id), *[c for c in account_cols if c != request_id and c != "password"])
     rejected = result.where(F.col("status") != "accepted")
-    wh.commit([seg, wh.stage("student", accepted, mode="append"),
+    wh.commit([seg, wh.stage(table, accepted, mode="append"),
                wh.stage("account_rejects", rejected, mode="append")], job="import_accounts")
     return result
 

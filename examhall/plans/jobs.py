@@ -36,11 +36,19 @@ def store_exam_results(spark: SparkSession, root: str, warehouse: Warehouse | No
     wh = _warehouse(spark, warehouse)
     graded = grading.grade_answers(t.exam_answer, t.question, t.exam, t.question_set_question)
     # graded_answer rows carry the posted form they came from; NULL for stored answers.
-    answers = wh.stage("graded_answer", graded.withColumn("submission_id", F.lit(None).cast("bigint"))
-                       .sortWithinPartitions("exam_id", "student_id"))
+    graded = graded.withColumn("submission_id", F.lit(None).cast("bigint"))
+    sat = t.exam_participation.select("student_id", "exam_id", "feedback")
+    if wh.exists("graded_answer"):
+        # Forms accepted since the raw tables were loaded exist only in the warehouse.
+        accepted = wh.read("graded_answer").where(F.col("submission_id").isNotNull())
+        graded = graded.unionByName(accepted)
+    if wh.exists("scored_participation"):
+        stored = wh.read("scored_participation").select("student_id", "exam_id", "feedback")
+        sat = sat.unionByName(stored.join(sat, grading.SITTING, "left_anti"))
+    answers = wh.stage("graded_answer", graded.sortWithinPartitions("exam_id", "student_id"))
     written = spark.read.parquet(answers.path)
     totals = written.groupBy(*grading.SITTING).agg(F.sum("obtained_marks").alias("total"))
-    scored = (t.exam_participation.select("student_id", "exam_id", "feedback")
+    scored = (sat
               .join(totals, grading.SITTING, "left")
               .select("student_id", "exam_id", "feedback", as_marks(F.col("total")).alias("obtained_marks")))
     sittings = wh.stage("scored_participation", scored.sortWithinPartitions("exam_id", "student_id"))
@@ -57,8 +65,10 @@ def submit_exams(spark: SparkSession, root: str, warehouse: Warehouse | None = N
     """
     t = Tables(spark, root)
     wh = _warehouse(spark, warehouse)
-    classified = wh.stage("submission_classified",
-                          submissions.classify_submissions(t.exam_submission, t.exam_participation))
+    sat = t.exam_participation.select("student_id", "exam_id")
+    if wh.exists("scored_participation"):
+        sat = sat.unionByName(wh.read("scored_participation").select("student_id", "exam_id"))
+    classified = wh.stage("submission_classified", submissions.classify_submissions(t.exam_submission, sat))
     decided = spark.read.parquet(classified.path)
     graded = wh.stage("graded_answer", submissions.graded_items(
         decided.where(F.col("status") == "accepted"), t.question, t.exam, t.question_set_question)

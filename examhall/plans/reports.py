@@ -6,7 +6,6 @@ name (see ``examhall.sources.tables``), and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from examhall.operators import (
     schedule,
     submissions,
 )
-from examhall.sources.schemas import CORE_TABLES, SCHEMAS
+from examhall.sources.schemas import CORE_TABLES
 from examhall.sources.tables import Tables
 
 
@@ -230,17 +229,9 @@ def item_difficulty_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assignment_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """Each assignment with its submissions, shown even when there are none.
-
-    Reads ``assignment_submission`` when the folder has it; otherwise every
-    assignment is listed without submissions.
-    """
+    """Each assignment with its submissions, shown even when there are none."""
     t = Tables(spark, root)
-    if os.path.exists(os.path.join(root, "assignment_submission.parquet")):
-        subs = t.assignment_submission
-    else:
-        subs = spark.createDataFrame([], SCHEMAS["assignment_submission"])
-    return catalog.assignment_submissions(t.assignment, subs)
+    return catalog.assignment_submissions(t.assignment, t.assignment_submission)
 
 
 def answer_key_issues(spark: SparkSession, root: str) -> DataFrame:

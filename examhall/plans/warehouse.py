@@ -46,8 +46,8 @@ class Warehouse:
 
     @classmethod
     def default(cls, spark: SparkSession) -> Warehouse:
-        """The warehouse in the session's shared checkpoint folder."""
-        return cls(spark, os.path.join(work_root(spark), "warehouse"))
+        """A new warehouse in the session's shared folder; jobs that build on each other share one explicitly."""
+        return cls(spark, os.path.join(work_root(spark), f"warehouse-{_version()}"))
 
     def stage(self, table: str, df: DataFrame, mode: str = "replace") -> Segment:
         """Write ``df`` as a new, not yet visible segment of ``table``."""

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["topic", "teacher", "student", "question", "question_set", "question_set_question", "exam",
-          "exam_participation", "exam_answer", "exam_submission", "assignment", "session_event"]
+          "exam_participation", "exam_answer", "exam_submission", "assignment", "assignment_submission", "session_event"]
 
 
 def data_dir(scale: str) -> str:

@@ -126,7 +126,9 @@ def test_jobs_match_expected_sql(spark, sf001, odd, tmp_path):
         wh = Warehouse(spark, str(tmp_path / f"wh{i}"))
         con = duck(root)
         assert diff(jobs.submit_exams(spark, root, wh), con, submissions.SUBMIT_EXAMS_SQL) is None
-        assert diff(jobs.store_exam_results(spark, root, wh), con, grading.STORE_EXAM_RESULTS_SQL) is None
+        # In a warehouse of its own: a refresh after accepted forms also keeps those.
+        refreshed = jobs.store_exam_results(spark, root, Warehouse(spark, str(tmp_path / f"refresh{i}")))
+        assert diff(refreshed, con, grading.STORE_EXAM_RESULTS_SQL) is None
         assert diff(reports.explode_payloads(spark, root), con, submissions.EXPLODE_PAYLOADS_SQL) is None
         assert diff(ingest.ingest_tables(spark, root, wh), con, ingest.INGEST_TABLES_SQL) is None
         clean = wh.read("exam_answer")
