@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 21
-BLOCK_BYTES = 1 << 20
+# Text and rows that are worked on at a time; temporary arrays take some ten times the text.
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1000
+BLOCK_BYTES = 1 << 19
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _BASE = 0x9E3779B97F4A7C15
 _tables: dict[str, np.ndarray] = {}
@@ -37,9 +39,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
         start = 0
         while start < batch.num_rows:
             stop = int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1
-            stop = min(max(stop, start + 1), batch.num_rows)
+            stop = min(max(stop, start + 1), start + SLICE_ROWS, batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers serve many tasks; what this one's batches took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
