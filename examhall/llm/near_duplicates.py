@@ -150,9 +150,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     centre = hubs.join(groups.withColumnRenamed("node", "hub"), "hub", "left") \
         .select("key", F.coalesce("component", "hub").alias("centre"), "hub")
     outside = named.join(centre, "key").where("component <> centre") \
-        .select("key", F.col("id").alias("a"), F.col("n").alias("an"), F.col("component").alias("ac"), "hub")
+        .select("key", F.col("id").alias("a"), F.col("n").alias("an"), F.col("component").alias("ac"), "hub", "centre")
     rest = (outside.join(named, "key")
             .where((F.col("component") != F.col("ac")) & (F.col("id") != F.col("hub"))
+                   # Two members outside meet once, not once from each side.
+                   & ((F.col("component") == F.col("centre")) | (F.col("a") < F.col("id")))
                    & (100 * F.least("n", "an") >= percent * F.greatest("n", "an")))
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
     more = _confirmed(rest, texts, width, percent, scratch, "rest")
