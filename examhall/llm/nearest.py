@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from examhall.llm.scratch import Scratch
 
-# Rows of one cell, and queries of one cell, that meet in one task.
+# Rows under one first centroid, and queries that reach it, that meet in one task.
 BLOCK = 4096
 
 
@@ -86,35 +86,50 @@ def _place(batches: Iterator[pa.RecordBatch], books: Codebooks) -> Iterator[pa.R
     for batch in batches:
         if batch.num_rows:
             x, middle = _matrix(batch.column("vector")), books.first.shape[1]
-            cells = assign(x[:, :middle], books.first) * len(books.second) + assign(x[:, middle:], books.second)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(cells, pa.int32())],
-                                             ["id", "vector", "cell"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("vector"), pa.array(assign(x[:, :middle], books.first), pa.int32()),
+                 pa.array(assign(x[:, middle:], books.second), pa.int32())], ["id", "vector", "first", "second"])
 
 
 def _probe(batches: Iterator[pa.RecordBatch], books: Codebooks, sizes: np.ndarray, enough: int) -> Iterator[pa.RecordBatch]:
+    """For each query and first centroid, the second centroids whose pairs the traversal reached."""
     for batch in batches:
-        if batch.num_rows:
-            cells = [list(nearest_cells(q, books, sizes, enough)) for q in _matrix(batch.column("vector"))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"),
-                                              pa.array(cells, pa.list_(pa.int32()))], ["id", "vector", "cells"])
+        rows, firsts, seconds = [], [], []
+        for row, query in enumerate(_matrix(batch.column("vector")) if batch.num_rows else []):
+            reached: dict[int, list[int]] = {}
+            for cell in nearest_cells(query, books, sizes, enough):
+                reached.setdefault(cell // len(books.second), []).append(cell % len(books.second))
+            rows += [row] * len(reached)
+            firsts += reached
+            seconds += reached.values()
+        at = pa.array(rows, pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(at), batch.column("vector").take(at), pa.array(firsts, pa.int32()),
+             pa.array(seconds, pa.list_(pa.int32()))], ["id", "vector", "first", "seconds"])
 
 
 def _rerank(key: tuple, queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The best ``k`` rows of one block for each of its queries, by exact products."""
+    """The best ``k`` rows of one block for each of its queries, by exact products, in the pairs the query reached."""
     out = []
     if len(queries) and len(rows):
         rows = rows.sort_values("id", kind="stable")
         ids, x = rows["id"].to_numpy(), np.array(rows["vector"].tolist(), np.float64)
+        second = rows["second"].to_numpy()
         for start in range(0, len(queries), 512):
             part = queries.iloc[start:start + 512]
             scores = np.einsum("qd,rd->qr", np.array(part["vector"].tolist(), np.float64), x)
+            reached = np.zeros((len(part), 1 + max(second.max(), max(map(max, part["seconds"])))), bool)
+            for own, found in zip(reached, part["seconds"]):
+                own[found] = True
+            scores[~reached[:, second]] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             out.append(pd.DataFrame({"query": np.repeat(part["id"].to_numpy(), best.shape[1]), "id": ids[best].ravel(),
                                      "score": np.take_along_axis(scores, best, 1).ravel()}))
-    return pd.concat(out) if out else pd.DataFrame({"query": [], "id": [], "score": []})
+    found = pd.concat(out) if out else pd.DataFrame({"query": [], "id": [], "score": []})
+    return found[found["score"] > -np.inf]
 
 
-def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, centroids: int = 32, share: float = 0.2,
+def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, centroids: int = 128, share: float = 0.4,
                        least: int = 2000, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` rows with the largest inner product for each row that ``queries`` selects, itself left out:
     (query_id, rank, id, score), ranks from 1, ties to the smaller id.
@@ -125,8 +140,8 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, centroids
     products in double precision.
 
     Rows with the same vector are all equally near, so the index keeps the ``k`` + 1 smallest ids of each
-    distinct vector, and equal queries are searched once. Full cells are split into blocks of rows and
-    of queries, so no cell is gathered in one task. Null, zero or non-finite vectors take no part, nor do
+    distinct vector, and equal queries are searched once. Full lists are split into blocks of rows and
+    of queries, so no list is gathered in one task. Null, zero or non-finite vectors take no part, nor do
     rows with a null id or a vector of another length than most; other columns are ignored. With fewer
     than ``k`` candidates all are returned.
     """
@@ -142,28 +157,28 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, centroids
     same = Window.partitionBy("vector").orderBy("id")
     books = spark.sparkContext.broadcast(fit_codebooks(rows, centroids))
     kept = rows.select("id", "vector").withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
-    entries = scratch.store(kept.mapInArrow(lambda it: _place(it, books.value), "id long, vector array<double>, cell int"),
+    entries = scratch.store(kept.mapInArrow(lambda it: _place(it, books.value), "id long, vector array<double>, first int, second int"),
                             "entries")
-    counts = entries.groupBy("cell").count().collect()  # one row per pair of centroids at most
+    counts = entries.groupBy("first", "second").count().collect()  # one row per pair of centroids at most
     sizes = np.zeros(len(books.value.first) * len(books.value.second), np.int64)
     for row in counts:
-        sizes[row.cell] = row["count"]
+        sizes[row["first"] * len(books.value.second) + row.second] = row["count"]
     enough = max(least, int(share * sizes.sum()))
 
     asked = rows.where("asked")
     # One search per distinct vector, under its smallest id.
     heads = asked.select("id", "vector").withColumn("place", F.row_number().over(same)).where("place = 1")
     probes = heads.select("id", "vector").mapInArrow(lambda it: _probe(it, books.value, sizes, enough),
-                                                     "id long, vector array<double>, cells array<int>")
-    probes = scratch.store(probes.select("id", "vector", F.explode("cells").alias("cell")), "probes")
-    busy = probes.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("query_blocks"))
-    split = entries.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("row_blocks")).join(busy, "cell")
-    split = F.broadcast(split)  # one row per pair of centroids at most
+                                                     "id long, vector array<double>, first int, seconds array<int>")
+    probes = scratch.store(probes, "probes")
+    busy = probes.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("query_blocks"))
+    split = entries.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("row_blocks")).join(busy, "first")
+    split = F.broadcast(split)  # one row per first centroid at most
     part = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    left = probes.join(split, "cell").select("id", "vector", "cell", part("query_blocks").alias("q"), every("row_blocks").alias("r"))
-    right = entries.join(split, "cell").select("id", "vector", "cell", part("row_blocks").alias("r"), every("query_blocks").alias("q"))
-    found = left.groupBy("cell", "q", "r").cogroup(right.groupBy("cell", "q", "r")).applyInPandas(
+    left = probes.join(split, "first").select("id", "vector", "seconds", "first", part("query_blocks").alias("q"), every("row_blocks").alias("r"))
+    right = entries.join(split, "first").select("id", "vector", "second", "first", part("row_blocks").alias("r"), every("query_blocks").alias("q"))
+    found = left.groupBy("first", "q", "r").cogroup(right.groupBy("first", "q", "r")).applyInPandas(
         lambda key, a, b: _rerank(key, a, b, k + 1), "query long, id long, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
