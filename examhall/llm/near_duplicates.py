@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examhall.llm.components import connected_components
@@ -17,8 +17,11 @@ from examhall.llm.text import column_bytes, mix, shingles, slices, word_hashes
 BANDS = 36
 ROWS = 5
 BINS = BANDS * ROWS
-# Buckets up to this size are compared in full where their star leaves members outside.
+# Where stars leave members outside, buckets up to this size are settled first, then all larger ones.
 SMALL_BUCKET = 100
+# Sketches hold one bit of each bin. Similar sets may differ in a tenth of them, and by chance in some more.
+SKETCH = ["s0", "s1", "s2"]
+SKETCH_ERRORS = 5
 _tables: dict[str, np.ndarray] = {}
 
 
@@ -29,8 +32,8 @@ def _detours() -> np.ndarray:
     return _tables["detours"]
 
 
-def signature(shingle_hashes: np.ndarray) -> np.ndarray:
-    """Band keys of one sorted, non-empty set of shingle hashes.
+def signature(shingle_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of one sorted, non-empty set of shingle hashes, and its sketch: the lowest bit of every bin.
 
     One pass over one permutation: the hash range is cut into ``BINS`` bins and each bin keeps its
     smallest hash. An empty bin copies the first filled bin in its own random order, which keeps the
@@ -52,7 +55,9 @@ def signature(shingle_hashes: np.ndarray) -> np.ndarray:
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(ROWS):
         keys = mix(keys + rows[:, k])
-    return keys
+    bits = np.zeros(64 * len(SKETCH), np.uint8)
+    bits[:BINS] = values & np.uint64(1)
+    return keys, np.packbits(bits).view(np.int64)
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -63,18 +68,21 @@ def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        sizes, prints, keys = [], [], []
+        sizes, prints, keys, sketches = [], [], [], []
         for found in _shingle_sets(batch, width):
             sizes.append(len(found))
             place = np.arange(1, len(found) + 1, dtype=np.uint64)
             prints.append([found.sum(dtype=np.uint64), mix(found * place).sum(dtype=np.uint64)])
-            keys.append(signature(found) if len(found) else np.zeros(BANDS, np.uint64))
+            bands, sketch = signature(found) if len(found) else (np.zeros(BANDS, np.uint64), np.zeros(len(SKETCH), np.int64))
+            keys.append(bands)
+            sketches.append(sketch)
         prints = np.array(prints, np.uint64).view(np.int64)
         flat = pa.array(np.concatenate(keys).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
-             pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat)],
-            ["id", "n", "p", "q", "bands"])
+             pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat),
+             *map(pa.array, np.array(sketches).T.copy())],
+            ["id", "n", "p", "q", "bands", *SKETCH])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -85,8 +93,8 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(ends, flat)], ["id", "set"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, scratch: Scratch, name: str) -> DataFrame:
+    """The pairs with the sizes of their full shingle sets: (a, b, total, common)."""
     pairs = scratch.store(pairs, f"{name}-pairs")
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     # Stored first: its real size then decides whether the ids travel to the texts or the texts are shuffled.
@@ -97,11 +105,48 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int, scr
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
             .select("a", "b", (F.size("x") + F.size("y")).alias("total"),
                     F.size(F.array_intersect("x", "y")).alias("common")))
-    links = scratch.store(both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
-                          .select("a", "b").distinct(), f"{name}-links")
+    found = scratch.store(both, f"{name}-compared")
     for part in ("pairs", "ids", "sets"):
         scratch.drop(f"{name}-{part}")
-    return links
+    return found
+
+
+def _links(compared: DataFrame, percent: int) -> DataFrame:
+    return (compared.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
+            .select("a", "b").distinct())
+
+
+def _alike(percent: int) -> Column:
+    """Whether the sets of a candidate pair can be similar enough, by their sizes and sketches.
+
+    The bits of ``percent`` similar sets differ in half of the dissimilar bins. The allowance above that
+    mean is ``SKETCH_ERRORS`` standard errors, and wider for small sets, whose bins repeat one another.
+    """
+    low, high = F.least("n", "a_n"), F.greatest("n", "a_n")
+    differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"a_{s}"))) for s in SKETCH), F.lit(0))
+    share = (100 - percent) / 200
+    spread = F.sqrt(F.lit(share * (1 - share)) * (1 / BINS + 1 / low))
+    return (100 * low >= percent * high) & (differ <= BINS * (share + SKETCH_ERRORS * spread))
+
+
+def _left_out(members: DataFrame, hubs: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members outside their hub's group, and all other members but the hubs in buckets that have such."""
+    centre = (hubs.join(groups.withColumnRenamed("node", "hub"), "hub", "left")
+              .select("key", "hub", F.coalesce("component", "hub").alias("centre")))
+    named = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+             .withColumn("component", F.coalesce("component", "id")).join(centre, "key").where("id <> hub"))
+    outside = named.where("component <> centre")
+    rest = named.join(outside.select("key").distinct(), "key", "left_semi")
+    return outside.select("key", *(F.col(c).alias(f"a_{c}") for c in outside.columns if c != "key")), rest
+
+
+def _pairs(outside: DataFrame, rest: DataFrame, possible: Column) -> DataFrame:
+    """Candidate pairs (a, b) of members outside with members of other groups in their bucket."""
+    return (outside.join(rest, "key")
+            .where((F.col("component") != F.col("a_component"))
+                   # Two members outside meet once, not once from each side.
+                   & ((F.col("component") == F.col("centre")) | (F.col("a_id") < F.col("id"))) & possible)
+            .select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -115,9 +160,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
        hub: the member whose buckets are largest, which among edited copies is the text they were
        edited from. Star edges are confirmed on the full sets.
     3. A bucket may still hold members outside its hub's group. In buckets of up to ``SMALL_BUCKET``
-       members those are compared with the rest of their bucket. A text that is similar to some copy
-       but not to the hub shares edits with that copy, and shared edits put both into small buckets
-       that the hub is not in; so no large bucket is ever expanded into pairs.
+       members those are compared with members of other groups, first by size and sketch, then on the
+       full sets. Texts that share edits, that is shingles which the hub lacks, meet in such buckets.
+    4. In larger buckets the members still outside are compared too. Texts without shared edits have at
+       most those shingles in common that each has in common with the hub. That number is known from
+       the star, and it rules out nearly all pairs there.
 
     One row per input row. Null, empty and blank texts have no shingles and stay alone. Rows that
     share an id count as one document, linked through any of its texts. Rows with a null id stay
@@ -127,7 +174,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     scratch = Scratch(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     signed = scratch.store(texts.mapInArrow(lambda it: _sign(it, width),
-                                            "id long, n long, p long, q long, bands array<long>"), "signed")
+                                            "id long, n long, p long, q long, bands array<long>, "
+                                            + ", ".join(f"{s} long" for s in SKETCH)), "signed")
     real = signed.where("n > 0 and id is not null")
     classes = scratch.store(real.groupBy("n", "p", "q").agg(F.min("id").alias("head"), F.count("*").alias("copies")),
                             "classes")
@@ -142,23 +190,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          .select("key", (-F.col("rank.minus")).alias("hub")), "hubs")
 
     star = members.join(hubs, "key").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    links = _confirmed(star.distinct(), texts, width, percent, scratch, "star")
+    star = _compared(star.distinct(), texts, width, scratch, "star")
+    links = _links(star, percent)
     groups = scratch.store(connected_components(links, scratch, "first"), "groups")
 
-    named = members.where(F.col("size") <= SMALL_BUCKET).join(groups.withColumnRenamed("node", "id"), "id", "left") \
-        .select("key", "id", "n", F.coalesce("component", "id").alias("component"))
-    centre = hubs.join(groups.withColumnRenamed("node", "hub"), "hub", "left") \
-        .select("key", F.coalesce("component", "hub").alias("centre"), "hub")
-    outside = named.join(centre, "key").where("component <> centre") \
-        .select("key", F.col("id").alias("a"), F.col("n").alias("an"), F.col("component").alias("ac"), "hub", "centre")
-    rest = (outside.join(named, "key")
-            .where((F.col("component") != F.col("ac")) & (F.col("id") != F.col("hub"))
-                   # Two members outside meet once, not once from each side.
-                   & ((F.col("component") == F.col("centre")) | (F.col("a") < F.col("id")))
-                   & (100 * F.least("n", "an") >= percent * F.greatest("n", "an")))
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-    more = _confirmed(rest, texts, width, percent, scratch, "rest")
-    links = links.unionByName(more)
+    small = F.col("size") <= SMALL_BUCKET
+    sketched = members.where(small).join(heads.select("id", "n", *SKETCH), ["id", "n"])
+    more = _compared(_pairs(*_left_out(sketched, hubs, groups), _alike(percent)), texts, width, scratch, "small")
+    links = links.unionByName(_links(more, percent))
+    groups = scratch.store(connected_components(links, scratch, "second"), "second-groups")
+
+    measured = (members.where(~small).join(hubs, "key")
+                .join(star.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common"), ["id", "hub"], "left").drop("hub"))
+    within = (100 + percent) * F.least("common", "a_common") >= percent * (F.col("n") + F.col("a_n"))
+    more = _compared(_pairs(*_left_out(measured, hubs, groups), within), texts, width, scratch, "large")
+    links = links.unionByName(_links(more, percent))
     groups = scratch.store(connected_components(links, scratch, "last"), "components")
 
     # Only classes with copies or links need a lookup; every other document is its own group.
