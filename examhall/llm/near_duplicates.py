@@ -161,10 +161,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
        edited from. Star edges are confirmed on the full sets.
     3. A bucket may still hold members outside its hub's group. In buckets of up to ``SMALL_BUCKET``
        members those are compared with members of other groups, first by size and sketch, then on the
-       full sets. Texts that share edits, that is shingles which the hub lacks, meet in such buckets.
+       full sets. Texts that share edits, that is shingles which the hub lacks, nearly always meet in one.
     4. In larger buckets the members still outside are compared too. Texts without shared edits have at
        most those shingles in common that each has in common with the hub. That number is known from
-       the star, and it rules out nearly all pairs there.
+       the star, and it rules out nearly all pairs there. A link between texts that share edits but no
+       small bucket can be missed.
 
     One row per input row. Null, empty and blank texts have no shingles and stay alone. Rows that
     share an id count as one document, linked through any of its texts. Rows with a null id stay
