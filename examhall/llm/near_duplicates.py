@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examhall.llm.components import connected_components
@@ -94,7 +94,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, scratch: Scratch, name: str) -> DataFrame:
-    """The pairs with the sizes of their full shingle sets: (a, b, total, common)."""
+    """The pairs with the sizes of their full shingle sets, and what only ``a`` has: (a, b, total, common, extra)."""
     pairs = scratch.store(pairs, f"{name}-pairs")
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     # Stored first: its real size then decides whether the ids travel to the texts or the texts are shuffled.
@@ -103,8 +103,9 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, scratch: Scratch,
     sets = scratch.store(sets, f"{name}-sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
-            .select("a", "b", (F.size("x") + F.size("y")).alias("total"),
-                    F.size(F.array_intersect("x", "y")).alias("common")))
+            .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size("x").alias("n"),
+                    F.array_except("x", "y").alias("extra"))
+            .select("a", "b", "total", (F.col("n") - F.size("extra")).alias("common"), "extra"))
     found = scratch.store(both, f"{name}-compared")
     for part in ("pairs", "ids", "sets"):
         scratch.drop(f"{name}-{part}")
@@ -140,9 +141,27 @@ def _left_out(members: DataFrame, hubs: DataFrame, groups: DataFrame) -> tuple[D
     return outside.select("key", *(F.col(c).alias(f"a_{c}") for c in outside.columns if c != "key")), rest
 
 
-def _pairs(outside: DataFrame, rest: DataFrame, possible: Column) -> DataFrame:
-    """Candidate pairs (a, b) of members outside with members of other groups in their bucket."""
-    return (outside.join(rest, "key")
+def _edits(rest: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Shingles that members outside and others share and their hub lacks, for members outside and for all members.
+
+    The shingles of a member count from the rarest on. ``left`` is how many there are from each one to the
+    last, so a pair that meets first in this one shares no more than the smaller ``left``.
+    """
+    single = rest.withColumn("shingle", F.explode("extra")).drop("extra")
+    shared = (single.groupBy("key", "shingle")
+              .agg(F.count("*").alias("copies"), F.max(F.col("component") != F.col("centre")).alias("wanted"))
+              .where("wanted and copies > 1").drop("wanted"))
+    order = Window.partitionBy("key", "id").orderBy(F.desc("copies"), F.desc("shingle"))
+    edits = (single.join(shared, ["key", "shingle"]).withColumn("left", F.row_number().over(order)).drop("copies")
+             .where(100 * (F.col("common") + F.col("left")) >= percent * F.col("n")))
+    outside = edits.where("component <> centre")
+    return outside.select("key", "shingle", *(F.col(c).alias(f"a_{c}") for c in outside.columns
+                                              if c not in ("key", "shingle"))), edits
+
+
+def _pairs(outside: DataFrame, rest: DataFrame, possible: Column, *on: str) -> DataFrame:
+    """Candidate pairs (a, b) of members outside with members of other groups in their bucket, alike in ``on``."""
+    return (outside.join(rest, ["key", *on])
             .where((F.col("component") != F.col("a_component"))
                    # Two members outside meet once, not once from each side.
                    & ((F.col("component") == F.col("centre")) | (F.col("a_id") < F.col("id"))) & possible)
@@ -162,10 +181,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     3. A bucket may still hold members outside its hub's group. In buckets of up to ``SMALL_BUCKET``
        members those are compared with members of other groups, first by size and sketch, then on the
        full sets. Texts that share edits, that is shingles which the hub lacks, nearly always meet in one.
-    4. In larger buckets the members still outside are compared too. Texts without shared edits have at
-       most those shingles in common that each has in common with the hub. That number is known from
-       the star, and it rules out nearly all pairs there. A link between texts that share edits but no
-       small bucket can be missed.
+    4. In larger buckets the members still outside are compared too. Two texts have at most those
+       shingles in common that each has in common with the hub, and the edits they share. The first
+       number is known from the star and is enough for some pairs. All others must share an edit, so
+       they are found by a join on edits, rarest first, where the number of edits left still suffices.
 
     One row per input row. Null, empty and blank texts have no shingles and stay alone. Rows that
     share an id count as one document, linked through any of its texts. Rows with a null id stay
@@ -201,10 +220,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = links.unionByName(_links(more, percent))
     groups = scratch.store(connected_components(links, scratch, "second"), "second-groups")
 
-    measured = (members.where(~small).join(hubs, "key")
-                .join(star.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common"), ["id", "hub"], "left").drop("hub"))
-    within = (100 + percent) * F.least("common", "a_common") >= percent * (F.col("n") + F.col("a_n"))
-    more = _compared(_pairs(*_left_out(measured, hubs, groups), within), texts, width, scratch, "large")
+    spokes = star.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common", "extra")
+    large = members.where(~small).join(hubs, "key")
+    measured = large.join(spokes.drop("extra"), ["id", "hub"], "left").drop("hub")
+    needed = (100 + percent) * F.least("common", "a_common") >= percent * (F.col("n") + F.col("a_n"))
+    pairs = _pairs(*_left_out(measured, hubs, groups), needed)
+    # Buckets with the same hub lack the same shingles and count as one.
+    measured = large.select("id", "n", "hub").distinct().join(spokes, ["id", "hub"]).withColumnRenamed("hub", "key")
+    centres = large.select(F.col("hub").alias("key"), "hub").distinct()
+    _, rest = _left_out(measured, centres, groups)
+    needed = ((100 + percent) * (F.least("common", "a_common") + F.least("left", "a_left"))
+              >= percent * (F.col("n") + F.col("a_n")))
+    pairs = pairs.unionByName(_pairs(*_edits(scratch.store(rest, "rest"), percent), needed, "shingle")).distinct()
+    more = _compared(pairs, texts, width, scratch, "large")
     links = links.unionByName(_links(more, percent))
     groups = scratch.store(connected_components(links, scratch, "last"), "components")
 
