@@ -14,6 +14,13 @@ def test_whole_texts_and_lines(spark):
     assert got == [(0, "MIT", True), (1, "MIT", True), (2, "MIT", True), (3, "MIT", True), (6, "MIT", False)]
 
 
+def test_long_licences_are_known_as_whole_texts(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    docs = [(k, " ".join((LICENCE_FILES / f"{name}.txt").read_text().upper().split(" "))) for k, name in enumerate(names)]
+    found = find_licences(spark.createDataFrame(docs, "doc_id long, text string"), known_licences(spark))
+    assert sorted((r.doc_id, r.licence) for r in found.where("whole").collect()) == list(enumerate(names))
+
+
 def test_plan_has_no_python(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = find_licences(docs, known_licences(spark))._jdf.queryExecution().toString()
