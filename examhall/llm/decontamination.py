@@ -55,14 +55,14 @@ def best_distance(pattern: str, text: str) -> tuple[int, int]:
 
 
 class ItemFinder:
-    """Finds all items of one pass in a text."""
+    """Finds all items of one pass in a text; items under ``least`` characters only unchanged and as whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = []
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, least: int):
+        self.items, self.least = [], least
         self.pieces = ahocorasick.Automaton()
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item, text in items:
-            errors = int(error_rate * len(text))
+            errors = int(error_rate * len(text)) if len(text) >= least else 0
             for start, end in cut(len(text), errors):
                 pieces.setdefault(text[start:end], []).append((len(self.items), start))
             self.items.append((item, text, errors))
@@ -74,6 +74,7 @@ class ItemFinder:
         """(item, distance, start, end) of each item's best match in a text in plain form."""
         best: dict[int, tuple[int, int, int]] = {}
         tried: set[tuple[int, int]] = set()
+        spaced = f" {text} "
         for last, (length, places) in self.pieces.iter(text):
             for k, offset in places:
                 _, item, errors = self.items[k]
@@ -81,6 +82,10 @@ class ItemFinder:
                 if (k, start) in tried or k in best and best[k][0] == 0:
                     continue
                 tried.add((k, start))
+                if len(item) < self.least:
+                    if spaced.startswith(f" {item} ", start):
+                        best[k] = (0, start, start + len(item))
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     best[k] = (0, start, start + len(item))
                     continue
@@ -105,8 +110,9 @@ def original_span(text: str, start: int, end: int) -> tuple[int, int]:
     return int(owner[places[start]]), int(owner[places[end - 1]]) + 1
 
 
-def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], error_rate: float) -> Iterator[pa.RecordBatch]:
-    finder = ItemFinder(items, error_rate)
+def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], error_rate: float,
+            least: int) -> Iterator[pa.RecordBatch]:
+    finder = ItemFinder(items, error_rate, least)
     for batch in slices(batches, "text"):
         rows = []
         for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
@@ -117,11 +123,11 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], err
                                          ["doc_id", "item_id", "distance", "start", "end"])
 
 
-def _passes(benchmark: DataFrame, least: int, item_column: str, text_column: str) -> Iterator[list[tuple[int, str]]]:
+def _passes(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[list[tuple[int, str]]]:
     items, size = [], 0
     for row in benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(text_column).alias("text")).toLocalIterator():
         text = plain(row.text)
-        if row.id is None or len(text) < least:
+        if row.id is None or not text:
             continue
         items.append((row.id, text))
         size += len(text)
@@ -141,20 +147,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     of its length in inserted, deleted or changed characters. It is cut into one piece more than that
     budget, so one piece must occur unchanged; all pieces are searched in one scan of each text, and
     the passage around a hit is confirmed by edit distance. ``start`` and ``end`` are the passage's
-    characters in the document.
+    characters in the document. An item of fewer than ``least`` characters must occur unchanged and as
+    whole words, since a small edit makes another text of it.
 
     The documents are read once per million characters of benchmark text and never shuffled. Items with
-    a null id or fewer than ``least`` characters are not searched, since so short a text is no evidence.
+    a null id or without a letter or digit are not searched.
     Null and empty documents contain nothing; other columns are ignored; repeated rows match each.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = "doc_id long, item_id long, distance long, start long, end long"
     found = None
-    for items in _passes(benchmark, least, item_column, item_text_column):
+    for items in _passes(benchmark, item_column, item_text_column):
         shared = spark.sparkContext.broadcast(items)
         part = texts.where("text is not null").mapInArrow(
-            lambda it, shared=shared: _search(it, shared.value, error_rate), schema)
+            lambda it, shared=shared: _search(it, shared.value, error_rate, least), schema)
         found = part if found is None else found.unionByName(part)
     return spark.createDataFrame([], schema) if found is None else found
 
@@ -162,11 +169,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, least: int = 40,
                       text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Rows whose text contains no benchmark item, unchanged; the same test as ``find_benchmark_items``."""
-    for items in _passes(benchmark, least, item_column, item_text_column):
+    for items in _passes(benchmark, item_column, item_text_column):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def make_filter(shared=shared):
-            finder = ItemFinder(shared.value, error_rate)
+            finder = ItemFinder(shared.value, error_rate, least)
             return lambda column: [next(finder.find(plain(text)), None) is None for text in column.to_pylist()]
 
         docs = filter_rows(docs, text_column, make_filter)

@@ -1,6 +1,6 @@
 import random
 
-from examhall.llm.decontamination import best_distance, find_benchmark_items, plain
+from examhall.llm.decontamination import best_distance, drop_contaminated, find_benchmark_items, plain
 
 
 def table_distance(pattern, text):
@@ -50,3 +50,13 @@ def test_edited_items_are_found_and_others_are_not(spark):
     assert got == want
     assert len(rows) == len(want) + 1
     assert find_benchmark_items(table, bench.limit(0)).count() == 0
+
+
+def test_short_items_are_found_unchanged_and_as_whole_words(spark):
+    """Invented short questions."""
+    docs = spark.createDataFrame([(1, "Quiz: what is 7 x 8?"), (2, "What is 7 x 80?"), (3, "what was 7 x 8"), (4, "Somewhat is 7 x 8"),
+                                  (5, "What is 7 x 80, and WHAT IS 7 X 8"), (6, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "What is 7 x 8?"), (2, "?!")], "item_id long, text string")
+    found = sorted(tuple(r) for r in find_benchmark_items(docs, bench).collect())
+    assert found == [(1, 1, 0, 6, 19), (5, 1, 0, 20, 33)]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, bench).collect()) == [2, 3, 4, 6]
