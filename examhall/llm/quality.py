@@ -16,6 +16,8 @@ from examhall.llm.text import column_bytes, filter_rows, gram_codes, slices, tex
 BITS = 11
 KINDS = ("word", "word pair", "3 bytes", "4 bytes")
 SIZE = len(KINDS) << BITS
+# Score from which a text counts as good.
+GOOD = 0.7
 
 
 @dataclass
@@ -132,7 +134,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
         .withColumnRenamed("id", id_column)
 
 
-def drop_poor(docs: DataFrame, model: QualityModel, limit: float = 0.5, text_column: str = "text") -> DataFrame:
+def drop_poor(docs: DataFrame, model: QualityModel, limit: float = GOOD, text_column: str = "text") -> DataFrame:
     """Rows whose text scores ``limit`` or more, unchanged."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -13,7 +13,7 @@ from examhall.llm.licences import find_licences, known_licences
 from examhall.llm.near_duplicates import near_duplicates
 from examhall.llm.nearest import nearest_neighbours
 from examhall.llm.packing import pack_documents
-from examhall.llm.quality import fit_quality, score_quality
+from examhall.llm.quality import GOOD, fit_quality, score_quality
 from examhall.llm.toxicity import fit_toxicity, score_toxicity
 from examhall.llm.url_filter import fit_urls, judge_urls, labelled_urls
 
@@ -69,7 +69,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     known = training_labels(read(spark, root, "labels"), "quality", 4, 2)
     return score_quality(docs, fit_quality(texts(docs), known)).select(
-        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from examhall.llm.language_id import fit_languages, identify_languages
-from examhall.llm.quality import drop_poor, fit_quality, score_quality
+from examhall.llm.quality import GOOD, SIZE, QualityModel, drop_poor, fit_quality, score_quality
 from examhall.llm.toxicity import LexiconAutomaton, drop_toxic, fit_toxicity, score_toxicity
 
 ODD = [(9001, None), (9002, ""), (9003, "12 345 !!"), (None, "a word"), (9001, None)]
@@ -66,3 +67,10 @@ def test_toxicity_with_errors_and_quotations(spark):
                                        ("scvm", None), ("cow", None), ("", None)])
 def test_automaton(word, want):
     assert LexiconAutomaton(["scum", "clown"]).match(word) == want
+
+
+def test_only_texts_that_count_as_good_are_kept(spark):
+    docs = spark.createDataFrame([(1, "any text")], "doc_id long, text string")
+    for score, kept in ((GOOD - 0.05, 0), (GOOD + 0.05, 1)):
+        bias = np.array([0, np.log(score / (1 - score))])
+        assert drop_poor(docs, QualityModel(np.zeros((SIZE, 1)), np.zeros((1, 2)), bias)).count() == kept
