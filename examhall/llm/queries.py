@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examhall.llm.collocations import collocations
 from examhall.llm.decontamination import find_benchmark_items
 from examhall.llm.language_id import fit_languages, identify_languages
+from examhall.llm.language_model import text_probabilities
+from examhall.llm.lexical_search import search
 from examhall.llm.licences import find_licences, known_licences
 from examhall.llm.near_duplicates import near_duplicates
 from examhall.llm.nearest import nearest_neighbours
@@ -99,3 +102,21 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def licences(spark: SparkSession, root: str) -> DataFrame:
     """Known licence texts and notices in documents."""
     return find_licences(read(spark, root, "documents"), known_licences(spark))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by word frequencies and by a byte model; a fifth stays out of training."""
+    held_out = fold(5) == 1
+    docs = read(spark, root, "documents")
+    found = text_probabilities(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations(read(spark, root, "documents"))

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1000
 BLOCK_BYTES = 1 << 19
+SPACES = b" \t\n\x0b\x0c\r"
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _BASE = 0x9E3779B97F4A7C15
-_tables: dict[str, np.ndarray] = {}
+_tables: dict[object, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -57,33 +58,45 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def _table(name: str, size: int = 0) -> np.ndarray:
-    """Lookup tables of the word hash, made once per process: byte values, powers of the base, their inverses."""
-    if len(_tables.get(name, ())) >= max(size, 1):
-        return _tables[name]
-    if name == "space":
+def apart_table(apart: bytes = SPACES) -> np.ndarray:
+    """For each byte value, whether it stands between words."""
+    if ("apart", apart) not in _tables:
         made = np.zeros(256, bool)
-        made[[32, 9, 10, 11, 12, 13]] = True
-    elif name == "values":
+        made[list(apart)] = True
+        _tables["apart", apart] = made
+    return _tables["apart", apart]
+
+
+def _values(apart: bytes) -> np.ndarray:
+    """A random odd number per byte value; A-Z count as a-z, and bytes between words as nothing."""
+    if ("values", apart) not in _tables:
         made = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
-        made[65:91] = made[97:123]  # A-Z count as a-z
-        made[_table("space")] = 0
-    else:
-        base = _BASE if name == "powers" else pow(_BASE, -1, 1 << 64)
-        made = np.full(max(size, BLOCK_BYTES), base, np.uint64)
-        made[0] = 1
-        made = np.multiply.accumulate(made)
-    _tables[name] = made
+        made[65:91] = made[97:123]
+        made[apart_table(apart)] = 0
+        _tables["values", apart] = made
+    return _tables["values", apart]
+
+
+def _powers(name: str, size: int) -> np.ndarray:
+    """Powers of the hash's base or their inverses: kept for a common block, made anew for a longer word."""
+    if size <= BLOCK_BYTES and name in _tables:
+        return _tables[name]
+    made = np.full(max(size, BLOCK_BYTES), _BASE if name == "powers" else pow(_BASE, -1, 1 << 64), np.uint64)
+    made[0] = 1
+    made = np.multiply.accumulate(made)
+    if size <= BLOCK_BYTES:
+        _tables[name] = made
     return made
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, with_starts: bool = False) -> tuple[np.ndarray, ...]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, with_starts: bool = False,
+                apart: bytes = SPACES) -> tuple[np.ndarray, ...]:
     """64-bit hashes of all words in order, and the bounds of each text in them; on request also where words start.
 
-    Words are runs of bytes other than blank, tab, line feed, vertical tab, form feed and carriage
-    return; A-Z count as a-z. A text's end also ends its last word.
+    Words are runs of bytes other than those in ``apart``, by default blank, tab, line feed, vertical tab,
+    form feed and carriage return; A-Z count as a-z. A text's end also ends its last word.
     """
-    space = _table("space")[data]
+    space = apart_table(apart)[data]
     begins = np.concatenate(([True], space[:-1]))
     inner = bounds[1:-1]
     begins[inner[inner < len(data)]] = True
@@ -97,8 +110,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, with_starts: bool = False)
             stop = len(starts)
         last = starts[stop] if stop < len(starts) else len(data)
         own = starts[done:stop] - first
-        terms = _table("values")[data[first:last]] * _table("powers", last - first)[:last - first]
-        hashes[done:stop] = np.add.reduceat(terms, own) * _table("inverses", last - first)[own]
+        terms = _values(apart)[data[first:last]] * _powers("powers", last - first)[:last - first]
+        hashes[done:stop] = np.add.reduceat(terms, own) * _powers("inverses", last - first)[own]
         done = stop
     found = mix(hashes), np.searchsorted(starts, bounds)
     return (*found, starts) if with_starts else found
