@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from examhall.llm.scratch import Scratch
 from examhall.llm.text import column_bytes, slices
-from examhall.llm.tokens import Encoder
+from examhall.llm.tokens import shared_encoder
 
 SEPARATOR = 0
 PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("ids", pa.binary())])
-BIN = pa.schema([("fill", pa.int32()), ("pieces", pa.list_(PIECE))])
 BIN_DDL = "fill int, pieces array<struct<doc_id:bigint,piece:int,ids:binary>>"
-# Bins that one task packs together: enough for a near-perfect fit, and a bounded amount of memory.
-BINS_PER_TASK = 20_000
+# Tokens that one task packs together: thousands of sequences, enough for a near-perfect fit.
+TOKENS_PER_TASK = 1 << 23
+BINS_AT_ONCE = 1000
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
@@ -52,58 +52,53 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return closed + [members for own in open_bins.values() for members in own]
 
 
-def _merge(bins: list[tuple[int, list]], capacity: int) -> Iterator[tuple[int, list]]:
-    for members in best_fit(np.array([fill for fill, _ in bins], np.int64), capacity):
-        yield sum(bins[k][0] for k in members), [piece for k in members for piece in bins[k][1]]
-
-
-def _batch(bins: list[tuple[int, list]]) -> pa.RecordBatch:
-    rows = [[dict(zip(("doc_id", "piece", "ids"), piece)) for piece in pieces] for _, pieces in bins]
-    return pa.RecordBatch.from_arrays([pa.array([fill for fill, _ in bins], pa.int32()),
-                                       pa.array(rows, BIN.field("pieces").type)], schema=BIN)
-
-
-def _emit(bins: Iterator[tuple[int, list]], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    held = []
-    for one in bins:
-        held.append(one)
-        if len(held) == rows:
-            yield _batch(held)
-            held = []
-    if held:
-        yield _batch(held)
+def _merge(waiting: list[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pack waiting bins together. Pieces are moved as columns; no object is made per piece."""
+    if not waiting:
+        return
+    bins = pa.Table.from_batches(waiting).combine_chunks()
+    fill = bins.column("fill").to_numpy()
+    packed = best_fit(fill, capacity)
+    for start in range(0, len(packed), BINS_AT_ONCE):
+        part = packed[start:start + BINS_AT_ONCE]
+        members = np.concatenate(part)
+        first = np.concatenate(([0], np.cumsum([len(own) for own in part])))
+        pieces = bins.column("pieces").take(pa.array(members)).combine_chunks()
+        ends = np.concatenate(([0], np.cumsum(pieces.value_lengths().to_numpy())))
+        yield pa.RecordBatch.from_arrays([pa.array(np.add.reduceat(fill[members], first[:-1]), pa.int32()),
+                                          pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pieces.flatten())], ["fill", "pieces"])
+
+
+def _packed(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Full bins as they are; the others packed together whenever enough of them wait."""
+    waiting, tokens = [], 0
+    for batch in batches:
+        full = np.equal(batch.column("fill").to_numpy(), capacity)
+        if full.any():
+            yield batch.filter(pa.array(full))
+        waiting.append(batch.filter(pa.array(~full)))
+        tokens += int(batch.column("fill").to_numpy()[~full].sum())
+        if tokens >= TOKENS_PER_TASK:
+            yield from _merge(waiting, capacity)
+            waiting, tokens = [], 0
+    yield from _merge(waiting, capacity)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    """Cut the documents of one partition into pieces; full pieces leave as bins, the others are packed locally."""
-    encoder = Encoder(tokenizer)
-    waiting = []
+    """Cut documents into pieces, each a bin of its own."""
+    encoder = shared_encoder(tokenizer)
     for batch in slices(batches, "text"):
-        data, bounds = column_bytes(batch.column("text"))
-        ids, ends = encoder.encode(data, bounds)
+        ids, ends = encoder.encode(*column_bytes(batch.column("text")))
         ids = np.insert(ids, ends[1:], SEPARATOR).astype("<u4")
         ends = ends + np.arange(len(ends))
-        raw, full = ids.tobytes(), []
-        for doc, start, stop in zip(batch.column("id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
-            for piece, at in enumerate(range(start, stop, capacity)):
-                size = min(capacity, stop - at)
-                (full if size == capacity else waiting).append((size, [(doc, piece, raw[4 * at:4 * (at + size)])]))
-        yield from _emit(iter(full))
-        if len(waiting) >= BINS_PER_TASK:
-            yield from _emit(_merge(waiting, capacity))
-            waiting = []
-    yield from _emit(_merge(waiting, capacity))
-
-
-def _repack(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    waiting = []
-    for batch in batches:
-        for fill, pieces in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            waiting.append((fill, [(p["doc_id"], p["piece"], p["ids"]) for p in pieces]))
-        if len(waiting) >= BINS_PER_TASK:
-            yield from _emit(_merge(waiting, capacity))
-            waiting = []
-    yield from _emit(_merge(waiting, capacity))
+        counts = -(-np.diff(ends) // capacity)
+        row = np.repeat(np.arange(len(counts)), counts)
+        piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        bounds = np.append(ends[row] + piece * capacity, len(ids))
+        held = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)])
+        pieces = pa.StructArray.from_arrays([batch.column("id").take(pa.array(row)), pa.array(piece, pa.int32()), held], fields=list(PIECE))
+        yield pa.RecordBatch.from_arrays([pa.array(np.diff(bounds), pa.int32()),
+                                          pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1), pa.int32()), pieces)], ["fill", "pieces"])
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, slack: int = 8,
@@ -126,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, slack:
     """
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    bins = scratch.store(texts.mapInArrow(lambda it: _encode(it, tokenizer, capacity), BIN_DDL), "round-0")
+    bins = scratch.store(texts.mapInArrow(lambda it: _packed(_encode(it, tokenizer, capacity), capacity), BIN_DDL), "round-0")
     done = [bins.where(F.col("fill") >= capacity - slack)]
     rest, before, turn = bins.where(F.col("fill") < capacity - slack), None, 0
     while True:
@@ -138,9 +133,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, slack:
             break
         turn += 1
         # As few tasks as these bins fill: each round mixes the leftovers of several earlier tasks.
-        tasks = max(1, -(-count // BINS_PER_TASK))
+        tasks = max(1, -(-tokens // TOKENS_PER_TASK))
         before = (count, tasks)
-        bins = scratch.store(rest.repartition(tasks).mapInArrow(lambda it: _repack(it, capacity), BIN_DDL),
+        bins = scratch.store(rest.repartition(tasks).mapInArrow(lambda it: _packed(it, capacity), BIN_DDL),
                              f"round-{turn}")
         done.append(bins.where(F.col("fill") >= capacity - slack))
         rest = bins.where(F.col("fill") < capacity - slack)

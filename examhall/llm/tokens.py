@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -10,7 +11,7 @@ from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from examhall.llm.text import word_hashes
 
-KNOWN_CHUNKS = 4_000_000
+KNOWN_CHUNKS = 1_000_000
 _MARK = ""  # private use: stands between chunks that are encoded in one call
 # A run of Latin letters, then a run of signs: two words at most to a tokenizer that passes the probe.
 _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]*")
@@ -110,3 +111,9 @@ class Encoder:
         raw = data.tobytes()
         each = [self._whole(raw[a:b].decode()) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         return np.concatenate(each), np.cumsum([0, *map(len, each)])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """One encoder per process: the tasks of a worker share its vocabulary and what it remembers."""
+    return Encoder(tokenizer_json)
