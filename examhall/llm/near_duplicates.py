@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examhall.llm.components import connected_components
@@ -17,10 +18,10 @@ from examhall.llm.text import column_bytes, mix, shingles, slices, word_hashes
 BANDS = 36
 ROWS = 5
 BINS = BANDS * ROWS
-# Where stars leave members outside, buckets up to this size are settled first, then all larger ones.
-SMALL_BUCKET = 100
-# Sketches hold one bit of each bin. Similar sets may differ in a tenth of them, and by chance in some more.
-SKETCH = ["s0", "s1", "s2"]
+# Sketches hold eight bits of each bin: one plane of all bins per bit, in WORDS numbers of 64 bins.
+PLANES = 8
+WORDS = -(-BINS // 64)
+SKETCH = [f"s{k}" for k in range(PLANES * WORDS)]
 SKETCH_ERRORS = 5
 _tables: dict[str, np.ndarray] = {}
 
@@ -33,7 +34,7 @@ def _detours() -> np.ndarray:
 
 
 def signature(shingle_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys of one sorted, non-empty set of shingle hashes, and its sketch: the lowest bit of every bin.
+    """Band keys of one sorted, non-empty set of shingle hashes, and its sketch: the lowest bits of every bin.
 
     One pass over one permutation: the hash range is cut into ``BINS`` bins and each bin keeps its
     smallest hash. An empty bin copies the first filled bin in its own random order, which keeps the
@@ -55,8 +56,8 @@ def signature(shingle_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(ROWS):
         keys = mix(keys + rows[:, k])
-    bits = np.zeros(64 * len(SKETCH), np.uint8)
-    bits[:BINS] = values & np.uint64(1)
+    bits = np.zeros((PLANES, 64 * WORDS), np.uint8)
+    bits[:, :BINS] = values >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
     return keys, np.packbits(bits).view(np.int64)
 
 
@@ -94,7 +95,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, scratch: Scratch, name: str) -> DataFrame:
-    """The pairs with the sizes of their full shingle sets, and what only ``a`` has: (a, b, total, common, extra)."""
+    """The pairs with the sizes of their full shingle sets: (a, b, total, common)."""
     pairs = scratch.store(pairs, f"{name}-pairs")
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     # Stored first: its real size then decides whether the ids travel to the texts or the texts are shuffled.
@@ -103,9 +104,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, scratch: Scratch,
     sets = scratch.store(sets, f"{name}-sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
-            .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size("x").alias("n"),
-                    F.array_except("x", "y").alias("extra"))
-            .select("a", "b", "total", (F.col("n") - F.size("extra")).alias("common"), "extra"))
+            .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common")))
     found = scratch.store(both, f"{name}-compared")
     for part in ("pairs", "ids", "sets"):
         scratch.drop(f"{name}-{part}")
@@ -120,51 +119,33 @@ def _links(compared: DataFrame, percent: int) -> DataFrame:
 def _alike(percent: int) -> Column:
     """Whether the sets of a candidate pair can be similar enough, by their sizes and sketches.
 
-    The bits of ``percent`` similar sets differ in half of the dissimilar bins. The allowance above that
-    mean is ``SKETCH_ERRORS`` standard errors, and wider for small sets, whose bins repeat one another.
+    Bins of ``percent`` similar sets differ as often as the sets do. The allowance above that mean is
+    ``SKETCH_ERRORS`` standard errors, and wider for small sets, whose bins repeat one another.
     """
     low, high = F.least("n", "a_n"), F.greatest("n", "a_n")
-    differ = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"a_{s}"))) for s in SKETCH), F.lit(0))
-    share = (100 - percent) / 200
+    differ = F.lit(0)
+    for word in range(WORDS):
+        planes = [F.col(s).bitwiseXOR(F.col(f"a_{s}")) for s in SKETCH[word::WORDS]]
+        differ = differ + F.bit_count(reduce(Column.bitwiseOR, planes))
+    share = (100 - percent) / 100
     spread = F.sqrt(F.lit(share * (1 - share)) * (1 / BINS + 1 / low))
     return (100 * low >= percent * high) & (differ <= BINS * (share + SKETCH_ERRORS * spread))
 
 
-def _left_out(members: DataFrame, hubs: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members outside their hub's group, and all other members but the hubs in buckets that have such."""
+def _left_over(members: DataFrame, hubs: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of members outside their hub's group with members of other groups in their bucket."""
     centre = (hubs.join(groups.withColumnRenamed("node", "hub"), "hub", "left")
               .select("key", "hub", F.coalesce("component", "hub").alias("centre")))
     named = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
              .withColumn("component", F.coalesce("component", "id")).join(centre, "key").where("id <> hub"))
     outside = named.where("component <> centre")
-    rest = named.join(outside.select("key").distinct(), "key", "left_semi")
-    return outside.select("key", *(F.col(c).alias(f"a_{c}") for c in outside.columns if c != "key")), rest
-
-
-def _edits(rest: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Shingles that members outside and others share and their hub lacks, for members outside and for all members.
-
-    The shingles of a member count from the rarest on. ``left`` is how many there are from each one to the
-    last, so a pair that meets first in this one shares no more than the smaller ``left``.
-    """
-    single = rest.withColumn("shingle", F.explode("extra")).drop("extra")
-    shared = (single.groupBy("key", "shingle")
-              .agg(F.count("*").alias("copies"), F.max(F.col("component") != F.col("centre")).alias("wanted"))
-              .where("wanted and copies > 1").drop("wanted"))
-    order = Window.partitionBy("key", "id").orderBy(F.desc("copies"), F.desc("shingle"))
-    edits = (single.join(shared, ["key", "shingle"]).withColumn("left", F.row_number().over(order)).drop("copies")
-             .where(100 * (F.col("common") + F.col("left")) >= percent * F.col("n")))
-    outside = edits.where("component <> centre")
-    return outside.select("key", "shingle", *(F.col(c).alias(f"a_{c}") for c in outside.columns
-                                              if c not in ("key", "shingle"))), edits
-
-
-def _pairs(outside: DataFrame, rest: DataFrame, possible: Column, *on: str) -> DataFrame:
-    """Candidate pairs (a, b) of members outside with members of other groups in their bucket, alike in ``on``."""
-    return (outside.join(rest, ["key", *on])
+    rest = named.join(outside.select("key").distinct(), "key", "left_semi").join(sketches, "id")
+    outside = outside.join(sketches, "id")
+    outside = outside.select("key", *(F.col(c).alias(f"a_{c}") for c in ["id", "n", "component", *SKETCH]))
+    return (outside.join(rest, "key")
             .where((F.col("component") != F.col("a_component"))
                    # Two members outside meet once, not once from each side.
-                   & ((F.col("component") == F.col("centre")) | (F.col("a_id") < F.col("id"))) & possible)
+                   & ((F.col("component") == F.col("centre")) | (F.col("a_id") < F.col("id"))) & _alike(percent))
             .select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct())
 
 
@@ -178,13 +159,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     2. Representatives that share a band key form a bucket. Each bucket is joined as a star to its
        hub: the member whose buckets are largest, which among edited copies is the text they were
        edited from. Star edges are confirmed on the full sets.
-    3. A bucket may still hold members outside its hub's group. In buckets of up to ``SMALL_BUCKET``
-       members those are compared with members of other groups, first by size and sketch, then on the
-       full sets. Texts that share edits, that is shingles which the hub lacks, nearly always meet in one.
-    4. In larger buckets the members still outside are compared too. Two texts have at most those
-       shingles in common that each has in common with the hub, and the edits they share. The first
-       number is known from the star and is enough for some pairs. All others must share an edit, so
-       they are found by a join on edits, rarest first, where the number of edits left still suffices.
+    3. A bucket may still hold members outside its hub's group. Those are compared with the members
+       of other groups by size and sketch, and pairs that pass on their full sets. Fewer than one
+       pair in a million with enough in common fails the sketch.
 
     One row per input row. Null, empty and blank texts have no shingles and stay alone. Rows that
     share an id count as one document, linked through any of its texts. Rows with a null id stay
@@ -214,26 +191,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = _links(star, percent)
     groups = scratch.store(connected_components(links, scratch, "first"), "groups")
 
-    small = F.col("size") <= SMALL_BUCKET
-    sketched = members.where(small).join(heads.select("id", "n", *SKETCH), ["id", "n"])
-    more = _compared(_pairs(*_left_out(sketched, hubs, groups), _alike(percent)), texts, width, scratch, "small")
-    links = links.unionByName(_links(more, percent))
-    groups = scratch.store(connected_components(links, scratch, "second"), "second-groups")
-
-    spokes = star.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common", "extra")
-    large = members.where(~small).join(hubs, "key")
-    measured = large.join(spokes.drop("extra"), ["id", "hub"], "left").drop("hub")
-    needed = (100 + percent) * F.least("common", "a_common") >= percent * (F.col("n") + F.col("a_n"))
-    pairs = _pairs(*_left_out(measured, hubs, groups), needed)
-    # Buckets with the same hub lack the same shingles and count as one.
-    measured = large.select("id", "n", "hub").distinct().join(spokes, ["id", "hub"]).withColumnRenamed("hub", "key")
-    centres = large.select(F.col("hub").alias("key"), "hub").distinct()
-    _, rest = _left_out(measured, centres, groups)
-    needed = ((100 + percent) * (F.least("common", "a_common") + F.least("left", "a_left"))
-              >= percent * (F.col("n") + F.col("a_n")))
-    pairs = pairs.unionByName(_pairs(*_edits(scratch.store(rest, "rest"), percent), needed, "shingle")).distinct()
-    more = _compared(pairs, texts, width, scratch, "large")
-    links = links.unionByName(_links(more, percent))
+    pairs = _left_over(members.drop("size"), hubs, groups, heads.select("id", *SKETCH), percent)
+    links = links.unionByName(_links(_compared(pairs, texts, width, scratch, "more"), percent))
     groups = scratch.store(connected_components(links, scratch, "last"), "components")
 
     # Only classes with copies or links need a lookup; every other document is its own group.

@@ -1,7 +1,6 @@
 import random
 import re
 
-from examhall.llm import near_duplicates as module
 from examhall.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, id long, n long"
@@ -53,7 +52,7 @@ def test_groups_equal_brute_force(spark):
         assert got == brute_force(rows, width, 80)
 
 
-def test_shared_edits_link_texts_in_large_buckets(spark, monkeypatch):
+def test_shared_edits_link_texts_in_large_buckets(spark):
     """Invented texts: one base with edits from a common pool; only pairs that share many edits are alike."""
     rng = random.Random(8)
     base, pool = [f"b{k}" for k in range(400)], [f"e{k}" for k in range(400)]
@@ -65,7 +64,6 @@ def test_shared_edits_link_texts_in_large_buckets(spark, monkeypatch):
     rows = list(enumerate(texts))
     want = brute_force(rows, 1, 80)
     assert len({group for _, group, _ in want.values()}) == 150
-    monkeypatch.setattr(module, "SMALL_BUCKET", 1)  # every bucket counts as large
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs, width=1).collect()} == want
 
