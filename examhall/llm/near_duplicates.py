@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examhall.llm.components import connected_components
@@ -95,7 +95,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, scratch: Scratch, name: str) -> DataFrame:
-    """The pairs with the sizes of their full shingle sets: (a, b, total, common)."""
+    """The pairs with the sizes of their full shingle sets, and what only ``a`` has: (a, b, total, n, common, extra)."""
     pairs = scratch.store(pairs, f"{name}-pairs")
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     # Stored first: its real size then decides whether the ids travel to the texts or the texts are shuffled.
@@ -104,7 +104,9 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, scratch: Scratch,
     sets = scratch.store(sets, f"{name}-sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
-            .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common")))
+            .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size("x").alias("n"),
+                    F.array_except("x", "y").alias("extra"))
+            .select("a", "b", "total", "n", (F.col("n") - F.size("extra")).alias("common"), "extra"))
     found = scratch.store(both, f"{name}-compared")
     for part in ("pairs", "ids", "sets"):
         scratch.drop(f"{name}-{part}")
@@ -132,23 +134,48 @@ def _alike(percent: int) -> Column:
     return (100 * low >= percent * high) & (differ <= BINS * (share + SKETCH_ERRORS * spread))
 
 
-def _left_over(members: DataFrame, hubs: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of members outside their hub's group with members of other groups in their bucket."""
-    centre = (hubs.join(groups.withColumnRenamed("node", "hub"), "hub", "left")
-              .select("key", "hub", F.coalesce("component", "hub").alias("centre")))
-    named = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-             .withColumn("component", F.coalesce("component", "id")).join(centre, "key").where("id <> hub"))
-    outside = named.where("component <> centre")
-    rest = named.join(outside.select("key").distinct(), "key", "left_semi").join(sketches, "id")
-    outside = outside.join(sketches, "id")
-    outside = outside.select("key", *(F.col(c).alias(f"a_{c}") for c in ["id", "n", "component", *SKETCH]))
-    return (outside.join(rest, "key")
+def _edits(rest: DataFrame, percent: int) -> DataFrame:
+    """Shingles that members outside and others share and their hub lacks, one row for each that can still matter.
+
+    The shingles of a member count from the rarest on. ``left`` is how many there are from each one to the
+    last, so a pair that meets first in this one shares no more than the smaller ``left``.
+    """
+    single = rest.withColumn("shingle", F.explode("extra")).drop("extra")
+    shared = (single.groupBy("hub", "shingle")
+              .agg(F.count("*").alias("copies"), F.max(F.col("component") != F.col("centre")).alias("wanted"))
+              .where("wanted and copies > 1").drop("wanted"))
+    order = Window.partitionBy("hub", "id").orderBy(F.desc("copies"), F.desc("shingle"))
+    return (single.join(shared, ["hub", "shingle"]).withColumn("left", F.row_number().over(order)).drop("copies")
+            .where(100 * (F.col("common") + F.col("left")) >= percent * F.col("n")))
+
+
+def _meeting(rest: DataFrame, percent: int, *on: str) -> DataFrame:
+    """Pairs (a, b) of a member outside and a member of another group with the same hub, alike in ``on``, that can have
+    enough in common: what each shares with the hub, and the edits ``left``."""
+    outside = rest.where("component <> centre").select("hub", *on, *(F.col(c).alias(f"a_{c}") for c in ["id", "n", "component", "common", "left"]))
+    enough = ((100 + percent) * (F.least("common", "a_common") + F.least("left", "a_left")) >= percent * (F.col("n") + F.col("a_n")))
+    return (outside.join(rest, ["hub", *on])
             .where((F.col("component") != F.col("a_component"))
                    # Two members outside meet once, not once from each side.
-                   & ((F.col("component") == F.col("centre")) | (F.col("a_id") < F.col("id"))) & _alike(percent))
+                   & ((F.col("component") == F.col("centre")) | (F.col("a_id") < F.col("id"))) & enough)
             .select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct())
 
 
+def _left_over(spokes: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Candidate pairs (a, b) of members outside their hub's group with members of other groups around the same hub."""
+    named = groups.withColumnRenamed("node", "id")
+    centre = groups.select(F.col("node").alias("hub"), F.col("component").alias("centre"))
+    rest = (spokes.join(named, "id", "left").join(centre, "hub", "left")
+            .withColumn("component", F.coalesce("component", "id")).withColumn("centre", F.coalesce("centre", "hub")))
+    rest = rest.join(rest.where("component <> centre").select("hub").distinct(), "hub", "left_semi")
+    rest = scratch.store(rest, "rest")
+    # Without a shared edit, both must have enough in common with the hub already.
+    near = rest.drop("extra").withColumn("left", F.lit(0)).where(100 * F.col("common") >= percent * F.col("n"))
+    pairs = _meeting(near, percent).unionByName(_meeting(_edits(rest, percent), percent, "shingle")).distinct()
+    first = sketches.select(F.col("id").alias("a"), *(F.col(c).alias(f"a_{c}") for c in ["n", *SKETCH]))
+    return pairs.join(first, "a").join(sketches.withColumnRenamed("id", "b"), "b").where(_alike(percent)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles overlap by ``percent`` or more: (id, n_shingles, component_id, kept).
@@ -159,9 +186,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     2. Representatives that share a band key form a bucket. Each bucket is joined as a star to its
        hub: the member whose buckets are largest, which among edited copies is the text they were
        edited from. Star edges are confirmed on the full sets.
-    3. A bucket may still hold members outside its hub's group. Those are compared with the members
-       of other groups by size and sketch, and pairs that pass on their full sets. Fewer than one
-       pair in a million with enough in common fails the sketch.
+    3. A bucket may still hold members outside its hub's group. Two texts have at most those shingles
+       in common that each has in common with the hub, and the edits that they share: shingles which
+       the hub lacks. The first number is known from the star and is enough for some pairs. All others
+       must share an edit, so they are found by a join on edits, rarest first, where the number of
+       edits left still suffices. Candidates are compared by sketch, which fewer than one pair in a
+       million with enough in common fails, and then on their full sets.
 
     One row per input row. Null, empty and blank texts have no shingles and stay alone. Rows that
     share an id count as one document, linked through any of its texts. Rows with a null id stay
@@ -191,7 +221,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = _links(star, percent)
     groups = scratch.store(connected_components(links, scratch, "first"), "groups")
 
-    pairs = _left_over(members.drop("size"), hubs, groups, heads.select("id", *SKETCH), percent)
+    spokes = star.select(F.col("a").alias("id"), F.col("b").alias("hub"), "n", "common", "extra")
+    pairs = _left_over(spokes, groups, heads.select("id", "n", *SKETCH), percent, scratch)
     links = links.unionByName(_links(_compared(pairs, texts, width, scratch, "more"), percent))
     groups = scratch.store(connected_components(links, scratch, "last"), "components")
 
