@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from examhall.functions.times import parse_form_time
+
 # Posted answer form: a JSON array of {"QUESTION_ID": "<id as text>", "GIVEN_ANSWER": "<text>"}.
 ANSWER_PAYLOAD = "array<struct<QUESTION_ID:string,GIVEN_ANSWER:string>>"
 
@@ -84,10 +86,10 @@ def parse_paper_selection(payload: Column) -> Column:
 def coerce_form(df, types: dict[str, str]):
     """Convert posted text columns to ``types``; returns (converted rows, rejects).
 
-    '' is NULL. A row is rejected when a non-empty value does not convert; its
-    ``bad_fields`` lists the fields that failed.
+    Numbers are read as they stand, ``timestamp_ntz`` as a posted time to the minute. '' is NULL. A row is
+    rejected when a non-empty value does not convert; its ``bad_fields`` lists the fields that failed.
     """
-    converted = {c: form_number(F.col(c), t) for c, t in types.items()}
+    converted = {c: parse_form_time(F.col(c)) if t == "timestamp_ntz" else form_number(F.col(c), t) for c, t in types.items()}
     failed = F.array_compact(F.array(*[
         F.when(F.col(c).isNotNull() & (F.col(c) != "") & converted[c].isNull(), F.lit(c)) for c in types]))
     tagged = df.withColumn("bad_fields", failed)

@@ -7,6 +7,7 @@ time zone (``TIMESTAMP_NTZ``), marks are exact decimals and ids are 64-bit.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     DecimalType,
     IntegerType,
     LongType,
@@ -81,6 +82,7 @@ SCHEMAS: dict[str, StructType] = {
         _l("student_id"), _l("assignment_id"), _s("submission_details"), _s("feedback"), _m("marks_obtained"),
         _t("submission_time"), _i("submission_attempt"),
     ),
+    "uploaded_file": _schema(_l("upload_id"), _s("file_name"), _t("uploaded_at"), ("content", BinaryType(), True)),
     "session_event": _schema(
         _l("event_id"), _s("user_role"), _l("user_id"), _s("kind"), _t("event_time"), _t("received_at"),
     ),
@@ -100,10 +102,11 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "exam_submission": ("submission_id",),
     "assignment": ("assignment_id",),
     "assignment_submission": ("student_id", "assignment_id"),
+    "uploaded_file": ("upload_id",),
     "session_event": ("event_id",),
 }
 
-# Tables every data set holds; assignment_submission is optional.
+# Tables every data set holds; assignment_submission and uploaded_file are optional.
 CORE_TABLES = ["topic", "teacher", "student", "question", "question_set", "question_set_question", "exam",
                "exam_participation", "exam_answer", "exam_submission", "assignment", "session_event"]
 

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["topic", "teacher", "student", "question", "question_set", "question_set_question", "exam",
-          "exam_participation", "exam_answer", "exam_submission", "assignment", "assignment_submission", "session_event"]
+          "exam_participation", "exam_answer", "exam_submission", "assignment", "assignment_submission", "uploaded_file",
+          "session_event"]
 
 
 def data_dir(scale: str) -> str:
@@ -43,6 +44,8 @@ def _norm(v):
         return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):  # a struct
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
