@@ -79,6 +79,46 @@ def import_catalog(topic: DataFrame, question: DataFrame) -> DataFrame:
         .unionByName(new)
 
 
+def _first_of(forms: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """(key, first): the place of the first form of each key, by a two-phase minimum."""
+    return forms.groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
+
+
+def add_topics(forms: DataFrame, topic: DataFrame) -> DataFrame:
+    """Posted topics (form_id, topic_name, subject_name) with their ``outcome``, checked in form_id order.
+
+    ``no_subject``: the catalogue has no such subject; ``taken``: the catalogue or an earlier added form has the
+    name; else ``added``. Names are compared exactly.
+    """
+    subjects = topic.select("subject_name", F.lit(True).alias("_subject")).where("subject_name is not null").distinct()
+    names = topic.select("topic_name", F.lit(True).alias("_name")).distinct()
+    checked = forms.select("form_id", "topic_name", "subject_name").join(subjects, "subject_name", "left")
+    first = _first_of(checked.where("_subject"), "topic_name", ["form_id"])
+    outcome = (F.when(F.col("_subject").isNull(), "no_subject")
+               .when(F.col("_name").isNotNull() | (F.col("_first.form_id") != F.col("form_id")), "taken").otherwise("added"))
+    return (checked.join(names, "topic_name", "left").join(first, "topic_name", "left")
+            .select("form_id", "topic_name", "subject_name", outcome.alias("outcome")))
+
+
+def import_teachers(forms: DataFrame, teacher: DataFrame, order: Sequence[str], now: str | datetime | None = None) -> DataFrame:
+    """Posted teacher sign-ups with their ``outcome``; accepted ones get a new id and wait for approval.
+
+    ``order`` names the columns that identify a form and tell which came first. ``invalid``: an empty first name
+    or email; ``taken``: a teacher or an earlier accepted form has exactly the same email; else ``accepted``.
+    """
+    empty = F.coalesce((F.col("first_name") == "") | (F.col("email") == ""), F.lit(False))
+    taken = teacher.select("email", F.lit(True).alias("_taken")).distinct()
+    first = _first_of(forms.where(~empty), "email", order)
+    earlier = F.coalesce(F.struct(*order) != F.col("_first"), F.lit(False))
+    outcome = F.when(empty, "invalid").when(F.col("_taken").isNotNull() | earlier, "taken").otherwise("accepted")
+    decided = forms.join(taken, "email", "left").join(first, "email", "left").withColumn("outcome", outcome).drop("_taken", "_first")
+    accepted = F.col("outcome") == "accepted"
+    ids = assign_ids(decided.where(accepted).select(*order), order, _max_id(teacher, "teacher_id"))
+    defaults = column_defaults("teacher", snapshot_time(now))
+    return decided.join(ids, list(order), "left").select(
+        "*", *(F.when(accepted, value).alias(name) for name, value in defaults.items()))
+
+
 def create_questions(forms: DataFrame, question: DataFrame) -> DataFrame:
     """Posted question forms to new question rows.
 
@@ -123,7 +163,7 @@ def create_assignments(forms: DataFrame, assignment: DataFrame) -> DataFrame:
 
 
 def patch_assignments(assignment: DataFrame, patches: DataFrame) -> DataFrame:
-    """Apply (assignment_id, newDeadline, newMark) patches; both empty is 'rejected', else 'patched'.
+    """Apply (assignment_id, newDeadline, newMark) patches; both empty or one unreadable is 'rejected', else 'patched'.
 
     Each non-empty field replaces its column; an empty one keeps the old value.
     Several patches of one assignment count as one, field by field (see ``settled``).
@@ -134,9 +174,9 @@ def patch_assignments(assignment: DataFrame, patches: DataFrame) -> DataFrame:
     patches = settled(patches.select(*others, *filled), ["assignment_id"], ["newDeadline", "newMark"])
     deadline = parse_form_time(F.col("newDeadline"))
     mark = form_number(F.col("newMark"), "decimal(12,2)")
+    unreadable = ((F.col("newDeadline").isNotNull() & deadline.isNull()) | (F.col("newMark").isNotNull() & mark.isNull()))
     p = patches.select("assignment_id", deadline.alias("_deadline"), mark.alias("_mark"),
-                       ((F.coalesce(F.col("newDeadline"), F.lit("")) == "")
-                        & (F.coalesce(F.col("newMark"), F.lit("")) == "")).alias("_empty"),
+                       (unreadable | (F.col("newDeadline").isNull() & F.col("newMark").isNull())).alias("_empty"),
                        F.lit(True).alias("_patched"))
     j = assignment.join(p, "assignment_id", "left")
     applied = F.coalesce(F.col("_patched"), F.lit(False)) & ~F.coalesce(F.col("_empty"), F.lit(False))

@@ -41,10 +41,34 @@ def import_catalog(wh: Warehouse, topic: DataFrame, question: DataFrame) -> Data
     return result
 
 
+def add_topics(wh: Warehouse, forms: DataFrame, topic: DataFrame) -> DataFrame:
+    """Append added topics with their subject, after those stored before; record rejected forms with their reason."""
+    seg, result = _report(wh, "topic_add", changes.add_topics(forms, _with_stored(wh, "topic", topic)))
+    added = changes.conform_rows("topic", result.where("outcome = 'added'"))
+    wh.commit([seg, wh.stage("topic", added, mode="append"),
+               wh.stage("topic_rejects", result.where("outcome <> 'added'"), mode="append")], job="add_topics")
+    return result
+
+
+def import_teachers(wh: Warehouse, forms: DataFrame, teacher: DataFrame, order: list[str],
+                    now: str | datetime | None = None) -> DataFrame:
+    """Append accepted sign-ups as unapproved teachers, after those stored before; record the others with their reason."""
+    seg, result = _report(wh, "teacher_import", changes.import_teachers(forms, _with_stored(wh, "teacher", teacher), order, now))
+    accepted = result.where("outcome = 'accepted'").withColumn("teacher_id", F.col("new_id"))
+    wh.commit([seg, wh.stage("teacher", changes.conform_rows("teacher", accepted, now), mode="append"),
+               wh.stage("teacher_rejects", result.where("outcome <> 'accepted'"), mode="append")], job="import_teachers")
+    return result
+
+
+def _with_stored(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` and what earlier jobs stored in the warehouse, so that new ids follow both."""
+    return rows.unionByName(wh.read(table), allowMissingColumns=True) if wh.exists(table) else rows
+
+
 def create_questions(wh: Warehouse, forms: DataFrame, question: DataFrame,
                      now: str | datetime | None = None) -> DataFrame:
     """Append new questions and one INSERT audit row per question."""
-    seg, created = _report(wh, "question_create", changes.create_questions(forms, question))
+    seg, created = _report(wh, "question_create", changes.create_questions(forms, _with_stored(wh, "question", question)))
     rows = created.withColumnRenamed("new_id", "question_id").drop("form_id")
     log = audit_rows(change_feed(rows, "INSERT", "question_id"), "question_id", changes.snapshot_time(now))
     wh.commit([seg, wh.stage("question", rows, mode="append"), wh.stage("question_log", log, mode="append")],
@@ -52,7 +76,18 @@ def create_questions(wh: Warehouse, forms: DataFrame, question: DataFrame,
     return created
 
 
-def append_rows(wh: Warehouse, table: str, report_name: str, created: DataFrame, id_col: str,
+def create_exams(wh: Warehouse, forms: DataFrame, exam: DataFrame) -> DataFrame:
+    """Append exams from posted forms; ids follow the given and the stored exams."""
+    return _append_rows(wh, "exam", "exam_create", changes.create_exams(forms, _with_stored(wh, "exam", exam)), "exam_id", "create_exams")
+
+
+def create_assignments(wh: Warehouse, forms: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Append assignments from posted forms; ids follow the given and the stored assignments."""
+    created = changes.create_assignments(forms, _with_stored(wh, "assignment", assignment))
+    return _append_rows(wh, "assignment", "assignment_create", created, "assignment_id", "create_assignments")
+
+
+def _append_rows(wh: Warehouse, table: str, report_name: str, created: DataFrame, id_col: str,
                 job: str) -> DataFrame:
     """Append created rows (``new_id`` becomes ``id_col``) and keep the creation report."""
     seg, result = _report(wh, report_name, created)
