@@ -48,8 +48,7 @@ def stream_sessions(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or run_folder(spark, "stream_sessions")
     jobs.run(sessions.stream_sessions(table_stream(spark, root, "session_event"), f"{out}/sink",
                                       f"{out}/checkpoint"))
-    return sessions.current_sessions(spark.read.parquet(f"{out}/sink/decided"),
-                                     spark.read.parquet(f"{out}/sink/pending"))
+    return sessions.current_sessions(sessions.read_sink(spark, f"{out}/sink"))
 
 
 def stream_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,57 +1,95 @@
 """Accept posted answer forms as they arrive, with batch-equal results.
 
 Arrival order is not submission order, so a form that arrives late can still
-be the pair's earliest and must win. Each micro-batch therefore re-decides
-only the (student, exam) pairs it touches, from every form of those pairs
-received so far, and writes the decisions for those pairs under its batch id.
-A pair's current decision is the one from the latest batch that touched it.
+be the pair's earliest and must win. Keyed state holds one winner per (student,
+exam): its submission id and time, never its answers. Each form passes once: an
+accepted one is graded in its micro-batch, and if it beats an earlier winner, a
+correction turns that one into a repeat. Earlier forms are not read again. The
+state has no timeout, because a repeat may arrive long after the first form; it
+grows by one short row per sitting.
+
 Outputs are written per batch with overwrite, so a retried batch replaces its
-own files and is applied once.
+own files and is applied once. The latest row of a form is current.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from examhall.functions.forms import answer_items, first_per_question, parse_answers
+from examhall.functions.times import EPOCH, ts_lit
 from examhall.operators import submissions
 from examhall.operators.grading import SITTING
+from examhall.session import ship_by_value
+
+DECISION = "submission_id bigint, student_id bigint, exam_id bigint, status string, payload string"
+WINNER = "submission_id bigint, submitted_us bigint"
+
 
-# The inbox of received forms is laid out by exam bucket, so a micro-batch
-# re-reads only the part of the history that can hold its pairs.
-INBOX_BUCKETS = 64
+def _decide(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Status of every arrived form of one pair, and a correction when the winner changes."""
+    forms = [f for pdf in batches for f in zip(pdf["submitted_us"].tolist(), pdf["submission_id"].tolist(), pdf["valid"].tolist(),
+                                               pdf["sat"].tolist(), pdf["payload"].tolist())]
+    before = state.get[::-1] if state.exists else None
+    valid = [f[:2] for f in forms if f[2] and not f[3]]
+    winner = min([*valid, *([before] if before else [])], default=None)
+    if winner and winner != before:
+        state.update((int(winner[1]), int(winner[0])))
+    rows = []
+    for submitted, submission, is_valid, _, payload in forms:
+        won = (submitted, submission) == winner
+        status = "accepted" if won else "repeat" if is_valid else "invalid"
+        rows.append((submission, *key, status, payload if won else None))
+    if before and winner != before:
+        rows.append((before[1], *key, "repeat", None))
+    yield pd.DataFrame(rows, columns=["submission_id", *SITTING, "status", "payload"])
+
+
+def decisions(submission_stream: DataFrame, exam_participation: DataFrame) -> DataFrame:
+    """The stateful acceptance test over a stream of posted forms."""
+    ship_by_value(__name__)
+    sat = exam_participation.select(*SITTING).distinct().withColumn("sat", F.lit(True))
+    # A form without a time counts as the earliest, as in a batch minimum, where NULL comes first.
+    submitted = F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), F.col("submitted_at"))
+    forms = submission_stream.join(sat, SITTING, "left").select(
+        *SITTING, "submission_id", F.coalesce(submitted, F.lit(-(1 << 62))).alias("submitted_us"),
+        parse_answers(F.col("payload")).isNotNull().alias("valid"), F.coalesce("sat", F.lit(False)).alias("sat"), "payload")
+    return forms.groupBy(*SITTING).applyInPandasWithState(_decide, DECISION, WINNER, "append", GroupStateTimeout.NoTimeout)
 
 
 def stream_scores(submission_stream: DataFrame, exam_participation: DataFrame, question: DataFrame,
                   exam: DataFrame, question_set_question: DataFrame, sink: str, checkpoint: str,
                   available_now: bool = True):
-    """Start the acceptance stream; outputs go to ``sink/{inbox,results,answers,participations}``."""
+    """Start the acceptance stream; outputs go to ``sink/{decisions,answers,results,participations}``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("bucket", F.pmod(F.col("exam_id"), F.lit(INBOX_BUCKETS)))
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{sink}/inbox/batch={batch_id}"))
-        arrived = spark.read.parquet(f"{sink}/inbox/batch={batch_id}")
-        # At most INBOX_BUCKETS values: the earlier inbox is read only in the buckets this batch touches.
-        buckets = [r.bucket for r in arrived.select("bucket").distinct().collect()]
-        received = (spark.read.parquet(f"{sink}/inbox")
-                    .where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch", "bucket"))
-        pairs = arrived.select(*SITTING).distinct()
-        forms = received.join(pairs, SITTING, "left_semi")
-        results, graded, sittings = submissions.submit_exams(forms, exam_participation, question, exam,
-                                                             question_set_question)
-        results.write.mode("overwrite").parquet(f"{sink}/results/batch={batch_id}")
-        graded.write.mode("overwrite").parquet(f"{sink}/answers/batch={batch_id}")
-        sittings.write.mode("overwrite").parquet(f"{sink}/participations/batch={batch_id}")
-
-    writer = submission_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        # Written first: the state function runs once per batch, and the steps below read its rows.
+        batch.write.mode("overwrite").parquet(f"{sink}/decisions/batch={batch_id}")
+        decided = spark.read.schema(DECISION).parquet(f"{sink}/decisions/batch={batch_id}").withColumn(
+            "items", first_per_question(answer_items(parse_answers(F.col("payload")))))
+        accepted = decided.where("status = 'accepted'")
+        submissions.graded_items(accepted, question, exam, question_set_question).write.mode("overwrite").parquet(
+            f"{sink}/answers/batch={batch_id}")
+        graded = spark.read.parquet(f"{sink}/answers/batch={batch_id}")
+        submissions.submission_results(decided, graded).write.mode("overwrite").parquet(f"{sink}/results/batch={batch_id}")
+        results = spark.read.parquet(f"{sink}/results/batch={batch_id}")
+        results.where("status = 'accepted'").select("submission_id", *SITTING, "obtained_marks").write.mode("overwrite").parquet(
+            f"{sink}/participations/batch={batch_id}")
+
+    writer = decisions(submission_stream, exam_participation).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current(sink: str, spark, table: str = "results") -> DataFrame:
-    """Rows of ``table`` from the latest batch that decided each (student, exam) pair."""
+    """Rows of ``table`` by the latest decision about each form: corrected forms have no answers or participation."""
     decided = spark.read.parquet(f"{sink}/results")
-    latest = decided.groupBy(*SITTING).agg(F.max("batch").alias("batch"))
-    rows = spark.read.parquet(f"{sink}/{table}") if table != "results" else decided
-    return rows.join(latest, [*SITTING, "batch"], "left_semi").drop("batch")
+    latest = decided.groupBy("submission_id").agg(F.max("batch").alias("batch"))
+    rows = decided if table == "results" else spark.read.parquet(f"{sink}/{table}")
+    return rows.join(latest, ["submission_id", "batch"], "left_semi").drop("batch")

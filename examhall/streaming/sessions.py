@@ -1,17 +1,15 @@
 """Login sessions from a stream of login and logout events.
 
 Events arrive out of order, up to a lateness bound after their event time. Per
-user, ``applyInPandasWithState`` keeps a short buffer of undecided events in
-event-time order. Once the watermark (latest event time minus the bound)
-passes the event that follows a login, nothing can still arrive between them,
-so the login is decided and emitted with that event's time if it is a logout,
-else with no logout. Decided events leave the buffer; a user's state is
-dropped when only a settled logout would remain, and a settled login with no
-successor yet stays (one event) until its next event arrives.
-
-Each micro-batch also writes the user's remaining buffer as a snapshot, so the
-current session list, open sessions included, is the decided sessions plus
-the pairs in each user's latest snapshot (``current_sessions``).
+user, ``applyInPandasWithState`` holds only events that the watermark (latest
+event time minus the bound) has not passed yet. Once it passes an event, nothing
+can still arrive before it: the event is settled and leaves the state, and a
+timer on the earliest held event makes sure that this happens without new
+input. So no user stays in the state beyond the bound, logged in or not.
+
+Events that settle together are paired at once. The first and the last of them
+are written as edges, because their neighbours settle earlier or later; the
+current session list pairs edges and unsettled events when it is read.
 """
 
 from __future__ import annotations
@@ -19,78 +17,59 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from examhall.functions.times import EPOCH, ts_lit
+from examhall.operators.ordering import with_next
 from examhall.session import ship_by_value
 
+USER = ["user_role", "user_id"]
 STATE_SCHEMA = "ids array<bigint>, kinds array<string>, times array<bigint>"
-OUT_SCHEMA = ("row_type string, user_role string, user_id bigint, login_event_id bigint, login_us bigint, "
-              "logout_us bigint, event_id bigint, kind string, event_us bigint")
-
-
-def _rows(role, user, decided, buffer, emptied: bool) -> pd.DataFrame:
-    out = []
-    for (lid, lt), nxt in decided:
-        out.append(("session", role, user, lid, lt, nxt, None, None, None))
-    for eid, kind, t in buffer:
-        out.append(("pending", role, user, None, None, None, eid, kind, t))
-    if emptied or not buffer:
-        out.append(("pending", role, user, None, None, None, None, None, None))
-    return pd.DataFrame(out, columns=["row_type", "user_role", "user_id", "login_event_id", "login_us",
-                                      "logout_us", "event_id", "kind", "event_us"])
-
-
-def advance(buffer: list[tuple[int, str, int]], watermark_us: int):
-    """Decide logins whose successor is settled; return (decided, remaining buffer)."""
-    buffer = sorted({e[0]: e for e in buffer}.values(), key=lambda e: (e[2], e[0]))
-    decided, i = [], 0
-    while i + 1 < len(buffer) and buffer[i + 1][2] < watermark_us:
-        eid, kind, t = buffer[i]
-        nxt = buffer[i + 1]
-        if kind == "login":
-            decided.append(((eid, t), nxt[2] if nxt[1] == "logout" else None))
-        i += 1
-    rest = buffer[i:]
-    while rest and rest[0][1] == "logout" and rest[0][2] < watermark_us:
-        rest = rest[1:]
-    return decided, rest
+# row_type: 'event' (as it arrived), 'session' (a login and its logout, if any) or 'edge'.
+COLUMNS = ["row_type", *USER, "event_id", "kind", "event_us", "logout_us", "watermark_us"]
+OUT_SCHEMA = ("row_type string, user_role string, user_id bigint, event_id bigint, kind string, event_us bigint, "
+              "logout_us bigint, watermark_us bigint")
+
+Event = tuple[int, str, int]
+
+
+def settle(held: list[Event], watermark_us: int) -> tuple[list[tuple[Event, int | None]], list[Event], list[Event]]:
+    """Split held events (id, kind, time) at the watermark: (decided logins with their logout time, edges, events to hold)."""
+    held = sorted({e[0]: e for e in held}.values(), key=lambda e: (e[2], e[0]))
+    settled = [e for e in held if e[2] < watermark_us]
+    decided = [(e, after[2] if after[1] == "logout" else None) for e, after in zip(settled, settled[1:]) if e[1] == "login"]
+    edges = [e for k, e in enumerate(settled) if k in (0, len(settled) - 1)]
+    # An inner login is decided already; as an edge only its place counts.
+    edges = [(e[0], "decided" if e[1] == "login" and e is not settled[-1] else e[1], e[2]) for e in edges]
+    return decided, edges, held[len(settled):]
 
 
 def _pair_events(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    role, user = key
-    buffer = []
-    if state.exists:
-        ids, kinds, times = state.get
-        buffer = list(zip(ids, kinds, times))
-    for pdf in batches:
-        buffer += list(zip(pdf["event_id"].tolist(), pdf["kind"].tolist(), pdf["t_us"].tolist()))
+    held = list(zip(*state.get)) if state.exists else []
+    arrived = [e for pdf in batches for e in zip(pdf["event_id"].tolist(), pdf["kind"].tolist(), pdf["t_us"].tolist())]
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    decided, rest = advance(buffer, watermark_us)
+    decided, edges, rest = settle(held + arrived, watermark_us)
     if rest:
-        state.update(([e[0] for e in rest], [e[1] for e in rest], [e[2] for e in rest]))
-        latest = max(e[2] for e in rest)
-        state.setTimeoutTimestamp(max(latest // 1000, state.getCurrentWatermarkMs()) + _LATENESS_MS[0] + 1)
-    else:
+        state.update(tuple(map(list, zip(*rest))))
+        state.setTimeoutTimestamp(rest[0][2] // 1000)
+    elif state.exists:
         state.remove()
-    yield _rows(role, user, decided, rest, emptied=not rest)
-
-
-_LATENESS_MS = [4 * 86400 * 1000]
+    rows = [("event", *key, *e, None, watermark_us) for e in arrived] + [("edge", *key, *e, None, watermark_us) for e in edges]
+    rows += [("session", *key, *e, out, watermark_us) for e, out in decided]
+    yield pd.DataFrame(rows, columns=COLUMNS)
 
 
-def session_rows(events: DataFrame, lateness: str = "4 days", lateness_ms: int = 4 * 86400 * 1000) -> DataFrame:
+def session_rows(events: DataFrame, lateness: str = "4 days") -> DataFrame:
     """The stateful pairing over a stream of (event_id, user_role, user_id, kind, event_time) events."""
     ship_by_value(__name__)
-    _LATENESS_MS[0] = lateness_ms
     micros = F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), F.col("event_time"))
-    ev = (events.select("event_id", "user_role", "user_id", "kind", micros.alias("t_us"))
+    ev = (events.select("event_id", *USER, "kind", micros.alias("t_us"))
           .withColumn("event_ts", F.timestamp_micros("t_us"))
           .withWatermark("event_ts", lateness)
           .dropDuplicatesWithinWatermark(["event_id"]))
-    return ev.groupBy("user_role", "user_id").applyInPandasWithState(
+    return ev.groupBy(*USER).applyInPandasWithState(
         _pair_events, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -98,37 +77,31 @@ def _ntz(us: str):
     return F.timestamp_add("MICROSECOND", F.col(us), ts_lit(EPOCH))
 
 
-def current_sessions(decided: DataFrame, pending: DataFrame) -> DataFrame:
-    """Decided sessions plus the pairs in every user's latest buffer snapshot (open logins included).
+def current_sessions(rows: DataFrame) -> DataFrame:
+    """All sessions so far, open ones included, from the sink's rows.
 
-    ``decided`` and ``pending`` are the sink folders' rows, each with a ``batch`` column.
+    Events from the last watermark on are not settled yet; only they and the edges are paired here.
     """
-    user = ["user_role", "user_id"]
-    latest = pending.groupBy(*user).agg(F.max("batch").alias("batch"))
-    snap = pending.join(latest, [*user, "batch"]).where(F.col("event_id").isNotNull())
-    w = Window.partitionBy(*user).orderBy("event_us", "event_id")
-    open_pairs = (snap.select("*", F.lead("kind").over(w).alias("nk"), F.lead("event_us").over(w).alias("nt"))
-                  .where(F.col("kind") == "login")
-                  .select(F.col("event_id").alias("login_event_id"), *user, F.col("event_us").alias("login_us"),
-                          F.when(F.col("nk") == "logout", F.col("nt")).alias("logout_us")))
-    done = decided.select("login_event_id", *user, "login_us", "logout_us")
-    return done.unionByName(open_pairs).select(
-        "login_event_id", *user, _ntz("login_us").alias("login_time"), _ntz("logout_us").alias("logout_time"))
-
-
-def stream_sessions(events: DataFrame, sink: str, checkpoint: str, lateness: str = "4 days",
-                    lateness_ms: int = 4 * 86400 * 1000, available_now: bool = True):
-    """Run the pairing; decided sessions go to ``sink/decided``, buffer snapshots to ``sink/pending``."""
-    rows = session_rows(events, lateness, lateness_ms)
+    watermark = rows.agg(F.coalesce(F.max("watermark_us"), F.lit(0))).first()[0]
+    loose = rows.where((F.col("row_type") == "edge") | ((F.col("row_type") == "event") & (F.col("event_us") >= watermark)))
+    paired = with_next(loose.select(*USER, "event_id", "kind", "event_us"), USER, ["event_us", "event_id"], ["kind", "event_us"])
+    paired = paired.where("kind = 'login'").withColumn("logout_us", F.when(F.col("next_kind") == "logout", F.col("next_event_us")))
+    columns = ["event_id", *USER, "event_us", "logout_us"]
+    return rows.where("row_type = 'session'").select(*columns).unionByName(paired.select(*columns)).select(
+        F.col("event_id").alias("login_event_id"), *USER, _ntz("event_us").alias("login_time"), _ntz("logout_us").alias("logout_time"))
+
+
+def stream_sessions(events: DataFrame, sink: str, checkpoint: str, lateness: str = "4 days", available_now: bool = True):
+    """Run the pairing; each micro-batch writes its rows once under ``sink/batch=<id>``, by type."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where(F.col("row_type") == "session").write.mode("overwrite").parquet(
-            f"{sink}/decided/batch={batch_id}")
-        batch.where(F.col("row_type") == "pending").write.mode("overwrite").parquet(
-            f"{sink}/pending/batch={batch_id}")
-        batch.unpersist()
-
-    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        batch.write.mode("overwrite").partitionBy("row_type").parquet(f"{sink}/batch={batch_id}")
+
+    writer = session_rows(events, lateness).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_sink(spark, sink: str) -> DataFrame:
+    """The rows of all micro-batches so far."""
+    return spark.read.schema(OUT_SCHEMA + ", batch bigint").parquet(sink)

@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from examhall.plans import jobs as batch_jobs
 from examhall.plans import reports
 from examhall.sources.tables import Tables
 from examhall.streaming import jobs, runs, scores, sessions
+from tests.tables import df, seed_scenario
 
 
 def split_arrivals(spark, root, name, order, parts, out, first=1, last=None):
@@ -52,10 +54,43 @@ def test_session_stream_equals_batch(spark, sf001, tmp_path):
     # The rest arrives after the stop; the restart resumes from the checkpoint.
     split_arrivals(spark, sf001, "session_event", order, 5, str(tmp_path), first=4)
     jobs.run(sessions.stream_sessions(as_stream(spark, folder, "session_event"), out, ck))
-    got = sessions.current_sessions(spark.read.parquet(f"{out}/decided"), spark.read.parquet(f"{out}/pending"))
+    got = sessions.current_sessions(sessions.read_sink(spark, out))
     assert sorted(got.collect()) == sorted(reports.login_sessions(spark, sf001).collect())
 
 
+def test_no_user_outlives_the_lateness_bound(spark, tmp_path):
+    """Made-up events: user 1 never logs out; ten days later only user 2 is still held."""
+    day = lambda d: datetime(2024, 5, d, 9)
+    parts = [[(1, "student", 1, "login", day(1), day(1)), (2, "student", 3, "login", day(1), day(1))],
+             [(3, "student", 2, "login", day(11), day(11))], [(4, "student", 2, "logout", day(12), day(12)), (5, "student", 1, "logout", day(12), day(12))]]
+    folder, out = str(tmp_path / "session_event.parquet"), str(tmp_path / "s")
+    for k, rows in enumerate(parts):
+        df(spark, "session_event", rows).coalesce(1).write.parquet(f"{folder}/b{k}")
+        query = sessions.stream_sessions(as_stream(spark, folder, "session_event"), out, str(tmp_path / "ck"))
+        jobs.run(query)
+        if k == 1:
+            pairing = query.lastProgress["stateOperators"][0]
+            assert pairing["numRowsTotal"] == 1
+    found = {r.login_event_id: r.logout_time for r in sessions.current_sessions(sessions.read_sink(spark, out)).collect()}
+    assert found == {1: day(12), 2: None, 3: day(12)}
+
+
+def test_late_first_form_replaces_the_winner(spark, tmp_path):
+    """Made-up forms: the earliest arrives last, after a restart."""
+    tables = seed_scenario(spark)
+    answer = '[{"QUESTION_ID": "1", "GIVEN_ANSWER": "%s"}]'
+    forms = [[(1, 7, 1, datetime(2024, 5, 1, 10), answer % "a"), (2, 7, 1, datetime(2024, 5, 1, 11), answer % "a"), (3, 1, 1, datetime(2024, 5, 1, 9), answer % "a")],
+             [(4, 7, 1, datetime(2024, 5, 1, 9), answer % "b"), (5, 7, 1, datetime(2024, 5, 1, 8), "no form")]]
+    folder, out = str(tmp_path / "exam_submission.parquet"), str(tmp_path / "s")
+    for k, rows in enumerate(forms):
+        df(spark, "exam_submission", rows).coalesce(1).write.parquet(f"{folder}/b{k}")
+        jobs.run(scores.stream_scores(as_stream(spark, folder, "exam_submission"), tables["exam_participation"], tables["question"], tables["exam"],
+                                      tables["question_set_question"], out, str(tmp_path / "ck")))
+    found = {r.submission_id: (r.status, r.obtained_marks) for r in scores.current(out, spark).collect()}
+    assert found == {1: ("repeat", None), 2: ("repeat", None), 3: ("repeat", None), 4: ("accepted", 0), 5: ("invalid", None)}
+    assert [r.submission_id for r in scores.current(out, spark, "participations").collect()] == [4]
+
+
 def test_score_stream_equals_batch(spark, sf001, tmp_path):
     folder = split_arrivals(spark, sf001, "exam_submission", ["submission_id"], 4, str(tmp_path), last=2)
     t = Tables(spark, sf001)
