@@ -72,6 +72,12 @@ def long_text(ts: Column) -> Column:
     )
 
 
+def register_text(ts: Column) -> Column:
+    """'HH:MI AM on <Day, padded to 9>-DD-<Month, padded to 9>-YYYY' (12-hour clock)."""
+    return F.concat(F.date_format(ts, "hh:mm a"), F.lit(" on "), F.rpad(F.date_format(ts, "EEEE"), 9, " "), F.date_format(ts, "-dd-"),
+                    F.rpad(F.date_format(ts, "MMMM"), 9, " "), F.date_format(ts, "-yyyy"))
+
+
 def parse_form_time(text: Column) -> Column:
     """A posted 'yyyy-MM-ddTHH:mm[:ss]' value: 'T' to a blank, first 16 characters, seconds dropped.
 

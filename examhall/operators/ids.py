@@ -57,6 +57,22 @@ def with_positions(df: DataFrame, order: Sequence[str | Column], name: str = "po
             .drop(_PID, _ROW, "__offset"))
 
 
+def running_total(df: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this row and all rows before it in ``order`` over the whole DataFrame.
+
+    Rows that tie in ``order`` may take each other's places.
+    """
+    work_root(df.sparkSession)
+    ranged = (df.withColumn("__value", value).repartitionByRange(*order).withColumn(_PID, F.spark_partition_id())
+              .checkpoint(eager=True))
+    so_far = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(_PID).agg(F.sum("__value").alias("__sum"))
+    offsets = sums.select(_PID, F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__offset"))
+    return (ranged.withColumn(name, F.sum("__value").over(so_far)).join(F.broadcast(offsets), _PID)
+            .withColumn(name, F.col(name) + F.col("__offset")).drop(_PID, "__value", "__offset"))
+
+
 def assign_ids(rows: DataFrame, order: Sequence[str | Column], existing_max: int | Column = 0,
                name: str = "new_id") -> DataFrame:
     """Dense increasing ids after ``existing_max`` in ``order``, independent of partitioning."""

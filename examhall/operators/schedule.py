@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from examhall.functions.text import full_name
 from examhall.functions.times import (
+    EPOCH,
     clock_text,
     epoch_seconds,
     iso_text,
@@ -25,8 +26,11 @@ from examhall.functions.times import (
     seconds_between,
     ts_lit,
 )
+from examhall.operators.ids import running_total
 
 WINDOW_COLS = ["window_id", "window_start", "window_end"]
+# Microseconds that ``collision_count`` can tell apart, halved around the epoch: 4,500 years to either side.
+TIME_BITS = 58
 
 
 def exam_end(exam_time: str = "exam_time", duration: str = "exam_duration") -> Column:
@@ -92,8 +96,8 @@ def format_times(exam: DataFrame) -> DataFrame:
                     long_text(F.col("exam_time")).alias("long_text")))
 
 
-def _bucket(ts: Column, width_seconds: int) -> Column:
-    return F.floor(epoch_seconds(ts) / F.lit(width_seconds)).cast("bigint")
+def _bucket(ts: Column, width_seconds: Column) -> Column:
+    return F.floor(epoch_seconds(ts) / width_seconds).cast("bigint")
 
 
 def clash_pairs(windows: DataFrame, exams: DataFrame, bucket_minutes: int = 60,
@@ -106,9 +110,27 @@ def clash_pairs(windows: DataFrame, exams: DataFrame, bucket_minutes: int = 60,
     exam_duration. Every pair with either clash flag true is among the result.
     With ``group`` (a column on both sides), only pairs in the same group are
     formed: the group joins the bucket in the equi-join key.
+
+    Buckets come in widths that grow fourfold. A span is filed under the first
+    width that is no shorter than itself, so it takes two buckets at most, however
+    long it is. An instant is looked up in the widths that the spans use.
     """
     width = bucket_minutes * 60
-    by = ["bucket"] + ([group] if group else [])
+    by = ["level", "bucket"] + ([group] if group else [])
+
+    def spread(spans: DataFrame, start: str, stop: str) -> DataFrame:
+        length = epoch_seconds(F.col(stop)) - epoch_seconds(F.col(start))
+        level = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(length, F.lit(1)) / width) / 2)).cast("int")
+        sized = spans.withColumn("level", level)
+        return sized.withColumn("bucket", F.explode(F.sequence(_bucket(F.col(start), _width("level")), _bucket(F.col(stop), _width("level")))))
+
+    def _width(level: str) -> Column:
+        return (F.lit(width) * F.pow(F.lit(4), F.col(level))).cast("bigint")
+
+    def filed(instants: DataFrame, at: str, spans: DataFrame) -> DataFrame:
+        levels = spans.agg(F.collect_set("level")).scalar()
+        return instants.withColumn("level", F.explode(levels)).withColumn("bucket", _bucket(F.col(at), _width("level")))
+
     extra = [group] if group else []
     wins = windows.where(F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
                          & (F.col("window_end") >= F.col("window_start")))
@@ -116,20 +138,18 @@ def clash_pairs(windows: DataFrame, exams: DataFrame, bucket_minutes: int = 60,
         "exam_id", *extra, F.col("exam_time").alias("start"), exam_end().alias("end"))
     # Endpoints (start, and end when known) bucketed; windows exploded over their buckets.
     points = cands.select("exam_id", *extra, F.explode(F.array("start", "end")).alias("point")).where(
-        F.col("point").isNotNull()).withColumn("bucket", _bucket(F.col("point"), width))
-    win_buckets = wins.select(*WINDOW_COLS, *extra, F.explode(F.sequence(
-        _bucket(F.col("window_start"), width), _bucket(F.col("window_end"), width))).alias("bucket"))
-    by_point = (win_buckets.join(points, by)
+        F.col("point").isNotNull())
+    win_buckets = spread(wins.select(*WINDOW_COLS, *extra), "window_start", "window_end")
+    by_point = (win_buckets.join(filed(points, "point", win_buckets), by)
                 .where(F.col("point").between(F.col("window_start"), F.col("window_end")))
                 .select("window_id", "exam_id"))
     if not overlap:
         return by_point.distinct()
     # Spans that enclose a window's start: explode each span, bucket each window start.
     spans = cands.select("exam_id", *extra, "start", F.greatest("start", F.coalesce("end", "start")).alias("stop"))
-    span_buckets = spans.select("exam_id", *extra, "start", "stop", F.explode(F.sequence(
-        _bucket(F.col("start"), width), _bucket(F.col("stop"), width))).alias("bucket"))
-    starts = wins.select("window_id", *extra, "window_start", _bucket(F.col("window_start"), width).alias("bucket"))
-    by_span = (starts.join(span_buckets, by)
+    span_buckets = spread(spans, "start", "stop")
+    starts = wins.select("window_id", *extra, "window_start")
+    by_span = (filed(starts, "window_start", span_buckets).join(span_buckets, by)
                .where((F.col("start") <= F.col("window_start")) & (F.col("stop") >= F.col("window_start")))
                .select("window_id", "exam_id"))
     return by_point.unionByName(by_span).distinct()
@@ -150,14 +170,41 @@ def colliding_exams(windows: DataFrame, exam: DataFrame, bucket_minutes: int = 6
             .where(F.col("by_endpoint") | F.col("by_overlap")))
 
 
-def collision_count(windows: DataFrame, exam: DataFrame, bucket_minutes: int = 60) -> DataFrame:
-    """Per window: number of exams whose start or end lies in it, and a 0/1 clash flag."""
-    pairs = clash_pairs(windows, exam.select("exam_id", "exam_time", "exam_duration"), bucket_minutes,
-                        overlap=False)
-    counts = pairs.groupBy("window_id").agg(F.count(F.lit(1)).alias("clashes"))
+def collision_count(windows: DataFrame, exam: DataFrame) -> DataFrame:
+    """Per window: number of exams whose start or end lies in it, and a 0/1 clash flag.
+
+    No pair is built. Starts and ends in the window are counted, and spans that lie inside it, counted twice
+    by then, are taken off again. Each count is a difference of running totals over one sorted list of all
+    exam times and window bounds. Spans inside a window begin at its start or later and stop by its end. For the
+    first condition, the times from a start on are cut into halves, quarters and so on of the time line; each
+    part lists its spans by their end.
+    """
+    micros = lambda at: F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), at)
+    wins = windows.where("window_start <= window_end").select("window_id", micros(F.col("window_start")).alias("a"), micros(F.col("window_end")).alias("b"))
+    spans = exam.where("exam_time is not null").select(micros(F.col("exam_time")).alias("start"), micros(exam_end()).alias("end"))
+    both = spans.where("end is not null").select(F.least("start", "end").alias("low"), F.greatest("start", "end").alias("high"))
+    bits = F.sequence(F.lit(0), F.lit(TIME_BITS - 1))
+    part = lambda value: F.call_function("shiftrightunsigned", value + F.lit(1 << (TIME_BITS - 1)), F.col("level"))
+    listed = lambda rows, level, part, at: rows.select(F.lit(level).alias("level") if isinstance(level, int) else level, part.alias("part"), at.alias("at"))
+    none = F.lit(0).cast("bigint")
+    points = listed(spans, -2, none, F.col("start")).unionByName(listed(spans.where("end is not null"), -1, none, F.col("end"))).unionByName(
+        listed(both.withColumn("level", F.explode(bits)).where(part(F.col("low")) % 2 == 1), F.col("level"), part(F.col("low")), F.col("high")))
+    points = points.select("*", F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("window_id"), F.lit(0).alias("sign"))
+
+    def asked(rows: DataFrame, low: Column, high: Column, sign: int) -> DataFrame:
+        """Two places in a list: after everything up to ``high``, and before everything from ``low`` on."""
+        place = lambda at, kind, sign: F.struct(at.cast("bigint").alias("at"), F.lit(kind).alias("kind"), F.lit(sign).alias("sign"))
+        return rows.select("level", "part", "window_id", F.inline(F.array(place(high, 2, sign), place(low, 0, -sign))))
+
+    ends = wins.withColumn("level", F.explode(F.array(F.lit(-2), F.lit(-1)))).withColumn("part", none)
+    # Of the parts beside the way down to the last instant before the window, the later ones hold all later times.
+    before = part(F.col("a") - 1)
+    later = wins.withColumn("level", F.explode(bits)).where(before % 2 == 0).withColumn("part", before + 1)
+    places = asked(ends, F.col("a"), F.col("b"), 1).unionByName(asked(later, F.lit(-(1 << TIME_BITS)), F.col("b"), -1))
+    ranked = running_total(points.unionByName(places), ["level", "part", "at", "kind"], (F.col("kind") == 1).cast("bigint"), "total")
+    counts = ranked.where("sign <> 0").groupBy("window_id").agg(F.sum(F.col("sign") * F.col("total")).alias("clashes"))
     return (windows.select("window_id").join(counts, "window_id", "left")
-            .select(F.col("window_id").alias("window_exam_id"),
-                    F.coalesce(F.col("clashes"), F.lit(0)).cast("bigint").alias("clashes"))
+            .select(F.col("window_id").alias("window_exam_id"), F.coalesce("clashes", F.lit(0)).cast("bigint").alias("clashes"))
             .withColumn("clash", (F.col("clashes") > 0).cast("int")))
 
 

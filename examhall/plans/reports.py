@@ -19,6 +19,7 @@ from examhall.operators import (
     ids,
     irt,
     quality,
+    records,
     schedule,
     submissions,
 )
@@ -253,3 +254,22 @@ def paper_quality(spark: SparkSession, root: str) -> DataFrame:
 def teacher_double_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of one teacher's Scheduled exams that overlap in time."""
     return schedule.teacher_double_bookings(Tables(spark, root).exam)
+
+
+def report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Marks of every student and subject, from exams and coursework."""
+    t = Tables(spark, root)
+    return records.report_cards(t.exam_participation, t.exam, t.question_set_question, t.question, t.topic, t.exam_answer, t.assignment,
+                                t.assignment_submission)
+
+
+def exam_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """How consistently the questions of every exam rank its students."""
+    t = Tables(spark, root)
+    return records.exam_reliability(t.exam, t.exam_participation, t.exam_answer, t.question, t.question_set_question)
+
+
+def student_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every student with sign-up time, exams sat and latest login."""
+    t = Tables(spark, root)
+    return records.student_register(t.student, t.exam_participation, t.session_event)

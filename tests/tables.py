@@ -15,8 +15,7 @@ def df(spark: SparkSession, name: str, rows: list[tuple]):
 
 
 def seed_scenario(spark: SparkSession):
-    """Exam 1 on paper 1 (questions 1-20, 10 marks each); student 1 misses question 20 and gets
-    question 19 wrong... (made-up answers) -> 190 and 170 marks."""
+    """Exam 1 on paper 1 (questions 1-20, 10 marks each), with made-up answers: 190 and 170 marks."""
     questions = [(q, "MCQ", f"Question {q}?", "a", "b", "c", "d", "a", "Undergraduate", "1", 1, "Topic", 0)
                  for q in range(1, 25)]
     members = [(1, q, Decimal("10.00")) for q in range(1, 21)]
@@ -24,8 +23,8 @@ def seed_scenario(spark: SparkSession):
     answers = []
     for q in range(1, 20):  # student 1: 19 right answers, question 20 left out
         answers.append((1, 1, q, "a"))
-    for q in range(1, 21):  # student 2: misses 14, 15, 20; one wrong
-        if q in (14, 15, 20):
+    for q in range(1, 21):  # student 2: leaves out 14 and 20 and gets 3 wrong
+        if q in (14, 20):
             continue
         answers.append((2, 1, q, "b" if q == 3 else "a"))
     participation = [(1, 1, None), (2, 1, "well done")]

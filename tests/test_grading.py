@@ -13,7 +13,7 @@ def test_seed_scenario_scores(spark):
     got = {(r.student_id, r.exam_id): r.obtained_marks for r in grading.exam_scores(
         t["exam_participation"], t["exam_answer"], t["question"], t["exam"], t["question_set_question"]).collect()}
     # student 2 answers 17 questions, one of them wrong: 16 x 10
-    assert got == {(1, 1): Decimal("190.00"), (2, 1): Decimal("160.00")}
+    assert got == {(1, 1): Decimal("190.00"), (2, 1): Decimal("170.00")}
 
 
 def test_grading_edge_rows(spark):

@@ -1,9 +1,11 @@
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from examhall.operators import schedule
 from examhall.plans import reports
+from examhall.sources.schemas import SCHEMAS
 from examhall.sources.tables import Tables
 from tests.tables import df
 
@@ -144,3 +146,31 @@ def test_teacher_double_bookings_match_brute_force(spark, sf001, odd):
                 and a.exam_time <= b.e and b.exam_time <= a.e}
         got = {(r.exam_id, r.other_exam_id) for r in schedule.teacher_double_bookings(exam).collect()}
         assert got == want
+
+
+def test_clashes_of_odd_spans_match_brute_force(spark):
+    """Made-up exams: short, negative, missing and enormous durations, and times that tie."""
+    rng = random.Random(6)
+    base = datetime(2024, 6, 3)
+    rows = [(k, "Scheduled", 1, 1, None if k % 17 == 0 else base + timedelta(minutes=rng.randrange(0, 900, 15)),
+             rng.choice([None, 0, 15, 30, 90, 600, -30, -600, 100_000_000])) for k in range(120)]
+    exam = spark.createDataFrame([(*r, None) for r in rows], SCHEMAS["exam"])
+    windows = schedule.exam_windows(exam)
+    end = {r.window_id: (r.window_start, r.window_end) for r in windows.collect()}
+    lies = lambda at, a, b: at is not None and a <= at <= b
+    counts, pairs = {}, set()
+    for w, (a, b) in end.items():
+        usable = a is not None and b is not None and a <= b
+        hits = [e for e, (s, t) in end.items() if usable and s is not None and (lies(s, a, b) or lies(t, a, b))]
+        counts[w] = len(hits)
+        pairs |= {(w, e) for e in hits} | {(w, e) for e, (s, t) in end.items() if usable and s is not None and s <= b and (t or s) >= a}
+    assert {r.window_exam_id: r.clashes for r in schedule.collision_count(windows, exam).collect()} == counts
+    assert {(r.window_exam_id, r.exam_id) for r in schedule.colliding_exams(windows, exam).collect()} == pairs
+
+
+def test_planted_double_booking(spark):
+    """Made-up exams: teacher 1 has two at once, a third right after, and one shared time with teacher 2."""
+    at = lambda hour: datetime(2024, 6, 3, hour)
+    exam = df(spark, "exam", [(1, "Scheduled", 1, 1, at(9), 90, None), (2, "Scheduled", 1, 1, at(10), 60, None), (3, "Scheduled", 1, 1, at(11), 60, None),
+                              (4, "Scheduled", 2, 1, at(9), 90, None), (5, "Practice", 1, 1, at(9), 90, None)])
+    assert {(r.exam_id, r.other_exam_id) for r in schedule.teacher_double_bookings(exam).collect()} == {(1, 2), (2, 3)}
