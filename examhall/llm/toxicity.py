@@ -17,6 +17,7 @@ from examhall.llm.text import WordMemory, column_bytes, distinct, filter_rows, s
 
 WORDS = re.compile(r"[^\W\d_]+")
 STEMS = range(4, 10)
+END = "."  # ends a word that is too short for a stem, so that it stands for itself alone
 WINDOW = 5
 QUOTED = 0.2
 # Words that mention a term instead of using it, and signs that open or close a quotation.
@@ -91,7 +92,7 @@ class LexiconAutomaton:
     def match(self, word: str) -> tuple[int, int] | None:
         """(errors, stem number) of the best stem that the word starts with, or None."""
         state, best = self.start, None
-        for letter in word:
+        for letter in word + END:
             to = self.moves[state].get(letter)
             state = self._move(state, letter) if to is None else to
             if state < 0:
@@ -111,7 +112,8 @@ def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words, ends = word_hashes(*column_bytes(batch.column("text")))
         families = [int(distinct(words[a:b])[:3].sum().view(np.int64)) for a, b in zip(ends[:-1], ends[1:])]
-        stems = [sorted({w[:n] for w in set(WORDS.findall(text.lower())) for n in STEMS if len(w) >= n})
+        stems = [sorted({w[:n] for w in set(WORDS.findall(text.lower())) for n in STEMS if len(w) >= n}
+                        | {w + END for w in set(WORDS.findall(text.lower())) if len(w) < STEMS.start})
                  for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(families, pa.int64()),
                                           pa.array(stems, pa.list_(pa.string()))], ["label", "family", "stems"])
@@ -135,7 +137,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, leas
 
     A stem is a term when ``least`` texts and a ``share`` of the toxic texts hold it and 19 of 20 texts
     that hold it are toxic. How far words with one error point to toxic texts is then measured on the
-    same sample. Rows with a null id, text or label are not used; no toxic rows give an empty lexicon.
+    same sample. Words of under four letters are terms as a whole. Only stems of five letters or more are found
+    with an error, since one letter makes another word of a shorter one. Rows with a null id, text or label are not
+    used; no toxic rows give an empty lexicon.
     """
     sample = labelled_sample(docs.where("text is not null"), labels, per_label)
     sample = sample.select(F.col("label").cast("int").alias("label"), "text")

@@ -74,3 +74,13 @@ def test_only_texts_that_count_as_good_are_kept(spark):
     for score, kept in ((GOOD - 0.05, 0), (GOOD + 0.05, 1)):
         bias = np.array([0, np.log(score / (1 - score))])
         assert drop_poor(docs, QualityModel(np.zeros((SIZE, 1)), np.zeros((1, 2)), bias)).count() == kept
+
+
+def test_short_terms_are_learned_and_match_only_themselves(spark):
+    """Invented texts: 'zog' marks abuse, while words that begin or end like it do not."""
+    rows = [(k, f"you are a zog number{k} indeed") for k in range(40)] + [(k, f"you are a zogger and azog number{k} indeed") for k in range(40, 120)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 40)) for k, _ in rows], "id long, label int")
+    lexicon = fit_toxicity(docs, labels)
+    asked = spark.createDataFrame([(1, "what a zog"), (2, "what a zogger"), (3, "zo g"), (4, "ZOG!"), (5, None)], "doc_id long, text string")
+    assert {r.doc_id: r.score >= 0.5 for r in score_toxicity(asked, lexicon).collect()} == {1: True, 2: False, 3: False, 4: True, 5: False}
