@@ -36,8 +36,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    """Documents that contain no benchmark item. Items of under five words may be everyday phrases and delete nothing."""
+    items = read(spark, sf_dir, "benchmark").where(F.size(F.split(F.trim("text"), r"\s+")) >= 5)
+    return drop_contaminated(docs, items)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

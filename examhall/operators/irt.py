@@ -58,13 +58,12 @@ def _materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
 def fit_rasch(data: DataFrame, iterations: int = 25, penalty: float = 0.1,
               tolerance: float | None = 1e-3) -> tuple[DataFrame, DataFrame]:
     """Fit abilities and difficulties on (student_id, question_id, y); returns (theta, beta) tables."""
-    theta, beta, _ = _fit(data, iterations, penalty, tolerance)
-    return theta, beta
+    return _fit(data, iterations, penalty, tolerance)[:2]
 
 
 def _fit(data: DataFrame, iterations: int, penalty: float,
-         tolerance: float | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fitted (theta, beta) and the written responses.
+         tolerance: float | None) -> tuple[DataFrame, DataFrame, DataFrame, bool | None]:
+    """Fitted (theta, beta), the written responses, and whether the fit met the tolerance (None if none is set).
 
     Difficulties are centred to mean 0 after every round. Stops after
     ``iterations`` rounds of both steps, or earlier once no
@@ -75,6 +74,7 @@ def _fit(data: DataFrame, iterations: int, penalty: float,
     data = _materialize(data, folder, "responses")
     theta = data.select("student_id").distinct().withColumn("theta", F.lit(0.0))
     beta = data.select("question_id").distinct().withColumn("beta", F.lit(0.0))
+    converged = None if tolerance is None else False
     for i in range(iterations):
         theta = _materialize(_step(data, theta, beta, "student", penalty), folder, f"theta-{i}")
         new_beta = _materialize(_step(data, theta, beta, "question", penalty), folder, f"beta-{i}")
@@ -88,10 +88,11 @@ def _fit(data: DataFrame, iterations: int, penalty: float,
                      .agg(F.max(F.abs(F.col("beta") - F.col("old")))).first()[0])
             beta = new_beta
             if moved is None or moved < tolerance:
+                converged = True
                 break
         else:
             beta = new_beta
-    return theta, beta, data
+    return theta, beta, data, converged
 
 
 def standard_errors(data: DataFrame, theta: DataFrame, beta: DataFrame, penalty: float) -> tuple[DataFrame, DataFrame]:
@@ -109,9 +110,10 @@ def item_difficulty_model(exam_answer: DataFrame, question: DataFrame, iteration
                           penalty: float = 0.1, tolerance: float | None = 1e-3) -> DataFrame:
     """Fitted difficulty of every answered question and ability of every answering student.
 
-    Rows: kind ('question' or 'student'), id, estimate (logits), std_error, answers, correct.
+    Rows: kind ('question' or 'student'), id, estimate (logits), std_error, answers, correct, and ``converged``:
+    false when the estimates still moved by more than ``tolerance`` after the last round.
     """
-    theta, beta, data = _fit(responses(exam_answer, question), iterations, penalty, tolerance)
+    theta, beta, data, converged = _fit(responses(exam_answer, question), iterations, penalty, tolerance)
     theta_se, beta_se = standard_errors(data, theta, beta, penalty)
     theta, beta = theta.join(theta_se, "student_id"), beta.join(beta_se, "question_id")
     q_counts = data.groupBy("question_id").agg(F.count(F.lit(1)).alias("answers"), F.sum("y").alias("correct"))
@@ -122,4 +124,4 @@ def item_difficulty_model(exam_answer: DataFrame, question: DataFrame, iteration
     people = theta.join(s_counts, "student_id").select(
         F.lit("student").alias("kind"), F.col("student_id").alias("id"), F.col("theta").alias("estimate"),
         "std_error", "answers", F.col("correct").cast("bigint").alias("correct"))
-    return items.unionByName(people)
+    return items.unionByName(people).withColumn("converged", F.lit(converged).cast("boolean"))
