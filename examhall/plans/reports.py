@@ -23,6 +23,7 @@ from examhall.operators import (
     schedule,
     submissions,
 )
+from examhall.sources import attachments
 from examhall.sources.schemas import CORE_TABLES
 from examhall.sources.tables import Tables
 
@@ -273,3 +274,9 @@ def student_register(spark: SparkSession, root: str) -> DataFrame:
     """Every student with sign-up time, exams sat and latest login."""
     t = Tables(spark, root)
     return records.student_register(t.student, t.exam_participation, t.session_event)
+
+
+def ingest_attachments(spark: SparkSession, root: str) -> DataFrame:
+    """The current question file of every assignment and answer file of every student."""
+    t = Tables(spark, root)
+    return attachments.known_attachments(attachments.table_uploads(t.uploaded_file), t.assignment)
