@@ -22,13 +22,13 @@ class Scratch:
         self.root = f"{work_root(spark)}/llm-{uuid.uuid4().hex}"
         self.written: set[str] = set()
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet under ``name`` and return the stored table."""
+    def store(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+        """Write ``df`` as Parquet under ``name`` and return the stored table; ``zstd`` makes large tables smaller."""
         if name in self.written:
             raise ValueError(f"{name} is already stored")
         self.written.add(name)
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
