@@ -17,6 +17,7 @@ from examhall.operators import (
     grading,
     history,
     ids,
+    integrity,
     irt,
     quality,
     records,
@@ -280,3 +281,15 @@ def ingest_attachments(spark: SparkSession, root: str) -> DataFrame:
     """The current question file of every assignment and answer file of every student."""
     t = Tables(spark, root)
     return attachments.known_attachments(attachments.table_uploads(t.uploaded_file), t.assignment)
+
+
+def find_copied_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of students who share at least half of their wrong answers in an exam."""
+    t = Tables(spark, root)
+    return integrity.copied_answers(t.exam_answer, t.exam, t.question, t.question_set_question)
+
+
+def seen_questions(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each sitting's paper the student had met in earlier exams."""
+    t = Tables(spark, root)
+    return integrity.seen_questions(t.exam_participation, t.exam, t.question_set_question, t.question, t.exam_answer)
