@@ -20,11 +20,12 @@ MONEY18 = "decimal(18,2)"
 def question_item_stats(exam_answer: DataFrame, question: DataFrame) -> DataFrame:
     """Per answered question: attempts, blanks, correct answers and the correct rate among non-blank."""
     keys = question.select("question_id", "correct_answer")
-    graded = distinct_answers(exam_answer).join(keys, "question_id", "left")
-    stats = graded.groupBy("question_id").agg(
-        F.count(F.lit(1)).alias("answers"),
-        F.count_if(F.col("given_answer").isNull()).alias("blanks"),
-        F.sum(correct_flag(F.col("given_answer"), F.col("correct_answer"))).cast("bigint").alias("correct"),
+    # Equal answers are counted before they meet the key, so a popular question brings few rows to the join.
+    given = distinct_answers(exam_answer).groupBy("question_id", "given_answer").agg(F.count("*").alias("n"))
+    stats = given.join(keys, "question_id", "left").groupBy("question_id").agg(
+        F.sum("n").alias("answers"),
+        F.coalesce(F.sum(F.when(F.col("given_answer").isNull(), F.col("n"))), F.lit(0)).alias("blanks"),
+        F.sum(correct_flag(F.col("given_answer"), F.col("correct_answer")) * F.col("n")).alias("correct"),
     )
     attempted = F.col("answers") - F.col("blanks")
     return stats.withColumn(

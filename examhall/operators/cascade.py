@@ -5,7 +5,8 @@ request to child rows, step by step down the rule graph, carrying the request
 id. A restrict rule anywhere in that closure blocks the whole request: a child
 row that is not itself being deleted still points at a row being deleted.
 Audit logs are exempt from restrict rules. For requests that are not blocked,
-rows are removed with anti-joins and set-NULL children lose the reference.
+rows are removed with anti-joins on the deleted parent's key, and set-NULL
+children lose the reference.
 Every step is a join on a key, so nothing is gathered in one task.
 """
 
@@ -84,14 +85,19 @@ def delete_with_rules(tables: dict[str, DataFrame], table: str, requests: DataFr
     live = report.where(F.col("status") == "deleted").select("request_id")
     new_tables = {}
     for name, rows in doomed.items():
-        gone = rows.join(live, "request_id", "left_semi").drop("request_id")
-        cols = tables[name].columns
         removed = rows.join(live, "request_id", "left_semi").groupBy("request_id").agg(
             F.count(F.lit(1)).alias(f"{name}_removed"))
         report = report.join(removed, "request_id", "left").withColumn(
             f"{name}_removed", F.coalesce(F.col(f"{name}_removed"), F.lit(0)).cast("bigint"))
-        keys = list(PRIMARY_KEYS[name])
-        new_tables[name] = tables[name].join(gone.select(*keys).distinct(), keys, "left_anti").select(*cols)
+        # Children go by their parent's key, so a large child table meets only the few keys deleted.
+        left = tables[name]
+        if name == table:
+            left = left.join(requests.join(live, "request_id", "left_semi").select(key).distinct(), key, "left_anti")
+        for child, col, par, pcol, action in rules:
+            if child == name and action == "cascade" and par in doomed:
+                dead = _doomed_keys(doomed, par, pcol).join(live, "request_id", "left_semi").select(F.col("__v").alias(col)).distinct()
+                left = left.join(dead, col, "left_anti")
+        new_tables[name] = left.select(*tables[name].columns)
     for child, col, par, pcol, action in rules:
         if action != "set_null" or par not in doomed or child not in tables:
             continue

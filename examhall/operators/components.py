@@ -92,9 +92,9 @@ def span_components(spans: DataFrame) -> DataFrame:
         .otherwise(F.struct(F.col("pid"), F.col("k"))).alias("label"))
     groups = labels.groupBy("label").agg(F.min("min_id").alias("component_id"),
                                          F.sum("cnt").alias("component_size"))
+    # Pieces meet their groups first, so the exams of a long chain never gather on its label.
     return (swept.select("exam_id", "pid", "k")
-            .join(labels.select("pid", "k", "label"), ["pid", "k"])
-            .join(groups, "label")
+            .join(labels.select("pid", "k", "label").join(groups, "label"), ["pid", "k"])
             .select("exam_id", "component_id", F.col("component_size").cast("bigint")))
 
 

@@ -5,7 +5,9 @@ Random draws are repeatable: each candidate question gets the md5 of
 seed and the data, never on partitioning, and different requests draw
 independently. Only the n smallest keys per request are needed, so the window
 filter ``rank <= n`` is planned as a group limit that first trims every
-request's candidates inside each map task before anything is shuffled.
+request's candidates inside each map task before anything is shuffled. Spark
+plans no such limit for large n, so there the candidates are first cut by a
+threshold on the key, and no task sorts a whole pool.
 """
 
 from __future__ import annotations
@@ -18,9 +20,13 @@ from pyspark.sql import functions as F
 
 from examhall.functions.text import split_items
 from examhall.operators.ids import assign_ids
+from examhall.operators.selection import leading_rows
 from examhall.session import broadcast_if_small
 from examhall.sources.schemas import MARKS
 
+# Largest rank for which Spark trims groups inside map tasks (spark.sql.optimizer.windowGroupLimitThreshold).
+GROUP_LIMIT = 1000
+
 
 def draw_key(seed: int, request: Sequence[str], question_id: str = "question_id") -> Column:
     """Repeatable pseudo-random sort key of a candidate question within a request."""
@@ -44,8 +50,10 @@ def draw(requests: DataFrame, pool: DataFrame, request: Sequence[str], seed: int
     sizes = pool.groupBy(*keys).agg(F.count(F.lit(1)).alias("pool_size"))
     # Rank inside the pool first: the literal bound lets each map task keep only
     # its max_n best candidates per request before the shuffle.
-    ranked = (pool.withColumn("_k", draw_key(seed, keys))
-              .withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_k", "question_id")))
+    keyed = pool.withColumn("_k", draw_key(seed, keys))
+    if max_n > GROUP_LIMIT:
+        keyed = leading_rows(keyed, keys, F.conv(F.substring("_k", 1, 4), 16, 10).cast("int"), F.lit(max_n))
+    ranked = (keyed.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_k", "question_id")))
               .where(F.col("_r") <= F.lit(max_n)))
     picks = (ranked.join(requests.select(*keys, "n").distinct(), keys).where(F.col("_r") <= F.col("n"))
              .groupBy(*keys, "n").agg(F.array_sort(F.collect_list("question_id")).alias("question_ids")))

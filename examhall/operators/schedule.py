@@ -243,33 +243,26 @@ FROM exam_submission s LEFT JOIN exam e ON e.exam_id = s.exam_id
 """
 
 
-def exam_concurrency(exam: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+def exam_concurrency(exam: DataFrame) -> DataFrame:
     """Per day with Scheduled exam starts: the largest number of Scheduled exams running at once.
 
     Exams count with their closed span [start, start + duration]; a NULL
-    duration is a zero-length span and negative durations are left out. The
-    running count only rises at a start, so its daily peak is the largest
-    number of spans containing one of that day's start instants. Instants are
-    zero-length windows for the bucketed clash join, so the count is an
-    equi-join plus a two-phase aggregation. ``peak_at`` is the earliest instant
-    reaching the peak.
+    duration is a zero-length span and negative durations are left out. Every
+    instant adds the exams that start and, after those, subtracts the exams that
+    end, so a running total gives the exams running at each start. No exams are
+    paired. ``peak_at`` is the earliest instant reaching the day's peak.
     """
     nodes = exam.where((F.col("exam_type") == "Scheduled") & F.col("exam_time").isNotNull()
                        & (F.coalesce(F.col("exam_duration"), F.lit(0)) >= 0)).select(
-        "exam_id", "exam_time", F.coalesce(F.col("exam_duration"), F.lit(0)).alias("exam_duration"))
-    instants = nodes.select(F.col("exam_time").alias("window_start")).distinct().select(
-        epoch_seconds(F.col("window_start")).alias("window_id"), "window_start",
-        F.col("window_start").alias("window_end"))
-    running = (clash_pairs(instants, nodes, bucket_minutes).groupBy("window_id")
-               .agg(F.count(F.lit(1)).alias("running")))
-    per_instant = instants.join(running, "window_id").select(
-        F.col("window_start").cast("date").alias("day"), "window_start", "running")
-    starts = nodes.groupBy(F.col("exam_time").cast("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("exams_starting"))
-    peaks = per_instant.groupBy("day").agg(
+        "exam_time", F.coalesce(F.col("exam_duration"), F.lit(0)).alias("exam_duration"))
+    instants = lambda when, ends: nodes.groupBy(when.alias("instant"), F.lit(ends).alias("ends")).agg(F.count("*").alias("exams"))
+    steps = instants(F.col("exam_time"), False).unionByName(instants(exam_end(), True))
+    change = F.when(F.col("ends"), -F.col("exams")).otherwise(F.col("exams"))
+    running = running_total(steps, ["instant", "ends"], change, "running").where(~F.col("ends"))
+    return running.groupBy(F.col("instant").cast("date").alias("day")).agg(
         F.max("running").alias("peak_concurrent"),
-        F.min_by("window_start", F.struct(-F.col("running"), F.col("window_start"))).alias("peak_at"))
-    return peaks.join(starts, "day").select("day", "peak_concurrent", "peak_at", "exams_starting")
+        F.min_by("instant", F.struct(-F.col("running"), F.col("instant"))).alias("peak_at"),
+        F.sum("exams").alias("exams_starting"))
 
 
 def teacher_double_bookings(exam: DataFrame, bucket_minutes: int = 60) -> DataFrame:
