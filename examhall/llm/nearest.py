@@ -168,9 +168,11 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, centroids
     asked = rows.where("asked")
     # One search per distinct vector, under its smallest id.
     heads = asked.select("id", "vector").withColumn("place", F.row_number().over(same)).where("place = 1")
-    probes = heads.select("id", "vector").mapInArrow(lambda it: _probe(it, books.value, sizes, enough),
-                                                     "id long, vector array<double>, first int, seconds array<int>")
-    probes = scratch.store(probes, "probes")
+    # The walk over pairs costs far more than its few rows suggest, so they are spread over a fixed number of tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    walked = heads.select("id", "vector").repartition(tasks, "id").mapInArrow(
+        lambda it: _probe(it, books.value, sizes, enough), "id long, vector array<double>, first int, seconds array<int>")
+    probes = scratch.store(walked, "probes")
     busy = probes.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("query_blocks"))
     split = entries.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("row_blocks")).join(busy, "first")
     split = F.broadcast(split)  # one row per first centroid at most

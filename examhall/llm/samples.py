@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from examhall.operators.selection import leading_rows
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """Texts of at most ``per_label`` rows of each label: (id, text, label).
@@ -13,7 +15,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     does not depend on partitioning. It is made on ids alone; texts are joined to it afterwards. Rows
     with a null id or label are left out.
     """
+    known = labels.where("id is not null and label is not null").select("id", "label").distinct()
+    # The top bits of the hash cut a common label down before its rows are ranked in one task.
+    first = leading_rows(known, ["label"], F.shiftright(F.xxhash64("id"), 48), F.lit(per_label))
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (labels.where("id is not null and label is not null").select("id", "label").distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place"))
+    chosen = first.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
     return docs.join(F.broadcast(chosen), "id")
