@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examhall.session import broadcast_if_small
+
 
 def leading_rows(rows: DataFrame, group: Sequence[str], bucket: Column, n: Column) -> DataFrame:
     """Rows in the first buckets of their group that together hold its first ``n`` rows (or all of them).
@@ -20,4 +22,5 @@ def leading_rows(rows: DataFrame, group: Sequence[str], bucket: Column, n: Colum
     counts = placed.groupBy(*keys, "__bucket").agg(F.count("*").alias("__n"))
     before = F.sum("__n").over(Window.partitionBy(*keys).orderBy("__bucket")) - F.col("__n")
     last = counts.withColumn("__before", before).where(F.col("__before") < n).groupBy(*keys).agg(F.max("__bucket").alias("__last"))
-    return placed.join(last, keys).where("__bucket <= __last").select(*rows.columns)
+    # One row per group. Without the broadcast, the join would gather each group on its key.
+    return placed.join(broadcast_if_small(last), keys).where("__bucket <= __last").select(*rows.columns)
