@@ -7,8 +7,6 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examhall.operators.grading import SITTING
-
 
 def repeated_accounts(student: DataFrame) -> DataFrame:
     """Accounts that share their email with another (student_id, kept_id), the kept one included.
