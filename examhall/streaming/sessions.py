@@ -1,12 +1,15 @@
 """Login sessions from a stream of login and logout events.
 
-Events arrive out of order, up to a lateness bound after their event time. Per
-user, ``applyInPandasWithState`` holds only events that the watermark (latest
+Events arrive out of order, up to a lateness bound after their event time. Of
+each user, ``applyInPandasWithState`` holds only events that the watermark (latest
 event time minus the bound) has not passed yet. Once it passes an event, nothing
 can still arrive before it: the event is settled and leaves the state, and a
 timer on the earliest held event makes sure that this happens without new
 input. So no user stays in the state beyond the bound, logged in or not.
 
+Users share ``BUCKETS`` state groups, so that one call pairs the events of many
+users: a call costs some milliseconds, however few events it gets.
+
 Events that settle together are paired at once. The first and the last of them
 are written as edges, because their neighbours settle earlier or later; the
 current session list pairs edges and unsettled events when it is read.
@@ -26,50 +29,54 @@ from examhall.operators.ordering import with_next
 from examhall.session import ship_by_value
 
 USER = ["user_role", "user_id"]
-STATE_SCHEMA = "ids array<bigint>, kinds array<string>, times array<bigint>"
+BUCKETS = 128
+EVENT = [*USER, "event_id", "kind", "event_us"]
+STATE_SCHEMA = "roles array<string>, users array<bigint>, ids array<bigint>, kinds array<string>, times array<bigint>"
 # row_type: 'event' (as it arrived), 'session' (a login and its logout, if any) or 'edge'.
 COLUMNS = ["row_type", *USER, "event_id", "kind", "event_us", "logout_us", "watermark_us"]
 OUT_SCHEMA = ("row_type string, user_role string, user_id bigint, event_id bigint, kind string, event_us bigint, "
               "logout_us bigint, watermark_us bigint")
 
-Event = tuple[int, str, int]
-
 
-def settle(held: list[Event], watermark_us: int) -> tuple[list[tuple[Event, int | None]], list[Event], list[Event]]:
-    """Split held events (id, kind, time) at the watermark: (decided logins with their logout time, edges, events to hold)."""
-    held = sorted({e[0]: e for e in held}.values(), key=lambda e: (e[2], e[0]))
-    settled = [e for e in held if e[2] < watermark_us]
-    decided = [(e, after[2] if after[1] == "logout" else None) for e, after in zip(settled, settled[1:]) if e[1] == "login"]
-    edges = [e for k, e in enumerate(settled) if k in (0, len(settled) - 1)]
+def settle(held: pd.DataFrame, watermark_us: int) -> tuple[pd.DataFrame, pd.DataFrame, pd.DataFrame]:
+    """Split held events at the watermark: (decided logins with their logout time, edges of each user, events to hold)."""
+    held = held.drop_duplicates([*USER, "event_id"], keep="last").sort_values(["event_us", "event_id"])
+    settled, rest = held[held["event_us"] < watermark_us], held[held["event_us"] >= watermark_us]
+    users = settled.groupby(USER, dropna=False, sort=False)
+    following = users[["kind", "event_us"]].shift(-1)
+    first, last = users.cumcount() == 0, users.cumcount(ascending=False) == 0
+    login = settled["kind"] == "login"
+    logout = following["event_us"].where(following["kind"] == "logout").astype("Int64")
+    decided = settled.assign(logout_us=logout)[login & ~last]
     # An inner login is decided already; as an edge only its place counts.
-    edges = [(e[0], "decided" if e[1] == "login" and e is not settled[-1] else e[1], e[2]) for e in edges]
-    return decided, edges, held[len(settled):]
+    edges = settled.assign(kind=settled["kind"].mask(login & ~last, "decided"))[first | last]
+    return decided, edges, rest
 
 
 def _pair_events(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    held = list(zip(*state.get)) if state.exists else []
-    arrived = [e for pdf in batches for e in zip(pdf["event_id"].tolist(), pdf["kind"].tolist(), pdf["t_us"].tolist())]
+    arrived = pd.concat([pd.DataFrame(columns=EVENT), *(pdf[EVENT] for pdf in batches if len(pdf))])
+    held = pd.DataFrame(dict(zip(EVENT, state.get))) if state.exists else arrived[:0]
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    decided, edges, rest = settle(held + arrived, watermark_us)
-    if rest:
-        state.update(tuple(map(list, zip(*rest))))
-        state.setTimeoutTimestamp(rest[0][2] // 1000)
+    decided, edges, rest = settle(pd.concat([held, arrived], ignore_index=True), watermark_us)
+    if len(rest):
+        state.update(tuple(rest[c].tolist() for c in EVENT))
+        state.setTimeoutTimestamp(int(rest["event_us"].iloc[0]) // 1000)
     elif state.exists:
         state.remove()
-    rows = [("event", *key, *e, None, watermark_us) for e in arrived] + [("edge", *key, *e, None, watermark_us) for e in edges]
-    rows += [("session", *key, *e, out, watermark_us) for e, out in decided]
-    yield pd.DataFrame(rows, columns=COLUMNS)
+    rows = pd.concat([arrived.assign(row_type="event"), edges.assign(row_type="edge"), decided.assign(row_type="session")])
+    yield rows.assign(watermark_us=watermark_us).reindex(columns=COLUMNS)
 
 
 def session_rows(events: DataFrame, lateness: str = "4 days") -> DataFrame:
     """The stateful pairing over a stream of (event_id, user_role, user_id, kind, event_time) events."""
     ship_by_value(__name__)
     micros = F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), F.col("event_time"))
-    ev = (events.select("event_id", *USER, "kind", micros.alias("t_us"))
-          .withColumn("event_ts", F.timestamp_micros("t_us"))
+    ev = (events.select("event_id", *USER, "kind", micros.alias("event_us"))
+          .withColumn("event_ts", F.timestamp_micros("event_us"))
           .withWatermark("event_ts", lateness)
-          .dropDuplicatesWithinWatermark(["event_id"]))
-    return ev.groupBy(*USER).applyInPandasWithState(
+          .dropDuplicatesWithinWatermark(["event_id"])
+          .withColumn("bucket", F.pmod(F.xxhash64(*USER), F.lit(BUCKETS))))
+    return ev.groupBy("bucket").applyInPandasWithState(
         _pair_events, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 

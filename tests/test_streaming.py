@@ -110,3 +110,13 @@ def test_cutoff_stream_labels(spark, sf001):
     got = runs.stream_cutoff(spark, sf001)
     assert got.count() == Tables(spark, sf001).exam_submission.count()
     assert {r.status for r in got.select("status").distinct().collect()} <= {"on_time", "late", "unknown"}
+
+
+def test_users_share_state_groups(spark, tmp_path):
+    """Made-up logins of 400 users: the state has few groups, so a large stream needs few calls."""
+    at = datetime(2024, 5, 1, 9)
+    folder, out = str(tmp_path / "session_event.parquet"), str(tmp_path / "s")
+    df(spark, "session_event", [(k, "student", k, "login", at, at) for k in range(400)]).coalesce(1).write.parquet(f"{folder}/b0")
+    query = jobs.run(sessions.stream_sessions(as_stream(spark, folder, "session_event"), out, str(tmp_path / "ck")))
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= sessions.BUCKETS < 400
+    assert sessions.current_sessions(sessions.read_sink(spark, out)).count() == 400
