@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,14 @@ from examhall.functions.times import parse_form_time
 ANSWER_PAYLOAD = "array<struct<QUESTION_ID:string,GIVEN_ANSWER:string>>"
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once per row, however often ``use`` names it.
+
+    Inside a lambda a plain expression is computed anew for every item, so a form would be parsed once per answer.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_answers(payload: Column) -> Column:
     """The payload as an array of (QUESTION_ID, GIVEN_ANSWER) text pairs; NULL when it is not valid.
 
@@ -18,12 +28,12 @@ def parse_answers(payload: Column) -> Column:
     Ids are declared as text and converted afterwards, because a quoted number
     read straight into a number type silently becomes NULL.
     """
-    parsed = F.from_json(payload, ANSWER_PAYLOAD, {"allowSingleQuotes": "false"})
+    whole = F.from_json(payload, ANSWER_PAYLOAD, {"allowSingleQuotes": "false"})
     # As the first of two items the payload must end where its array does: text after it is not JSON.
     alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
-    valid = (F.json_array_length(payload).isNotNull() & F.coalesce(alone, F.lit(False)) & parsed.isNotNull()
-             & F.forall(parsed, lambda x: x.isNotNull()))
-    return F.when(valid, parsed)
+    array = F.json_array_length(payload).isNotNull() & F.coalesce(alone, F.lit(False))
+    return computed_once(whole, lambda parsed: F.when(
+        array & parsed.isNotNull() & F.forall(parsed, lambda x: x.isNotNull()), parsed))
 
 
 def whole_number(text: Column) -> Column:
@@ -46,8 +56,8 @@ def first_per_question(items: Column) -> Column:
 
     Works inside the row (payloads are short), so no shuffle is needed.
     """
-    return F.filter(items, lambda x, i: x["question_id"].isNotNull() & ~F.exists(
-        F.slice(items, F.lit(1), i), lambda y: F.coalesce(y["question_id"] == x["question_id"], F.lit(False))))
+    return computed_once(items, lambda form: F.filter(form, lambda x, i: x["question_id"].isNotNull() & ~F.exists(
+        F.slice(form, F.lit(1), i), lambda y: F.coalesce(y["question_id"] == x["question_id"], F.lit(False)))))
 
 
 def empty_to_null(text: Column) -> Column:

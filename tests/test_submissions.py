@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from examhall.functions import forms
 from examhall.operators import submissions
 from examhall.plans import jobs
 from examhall.plans.warehouse import Warehouse
@@ -133,3 +134,12 @@ def test_jobs_match_expected_sql(spark, sf001, odd, tmp_path):
         assert diff(ingest.ingest_tables(spark, root, wh), con, ingest.INGEST_TABLES_SQL) is None
         clean = wh.read("exam_answer")
         assert clean.count() == clean.distinct().count()
+
+
+def test_form_is_parsed_once(spark):
+    """Made-up form: the parser stands once in the plan, not once for each use of its result."""
+    form = '[{"QUESTION_ID": "1", "GIVEN_ANSWER": "a"}, {"QUESTION_ID": " 1", "GIVEN_ANSWER": "b"}, {"QUESTION_ID": "2"}]'
+    items = forms.first_per_question(forms.answer_items(forms.parse_answers(F.col("payload"))))
+    found = spark.createDataFrame([(form,), ("no form",), (None,)], "payload string").select(items.alias("items"))
+    assert found._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
+    assert [r["items"] and [(x.question_id, x.given_answer) for x in r["items"]] for r in found.collect()] == [[(1, "a"), (2, None)], None, None]
