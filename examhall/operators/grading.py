@@ -21,6 +21,19 @@ from pyspark.sql import functions as F
 from examhall.functions.grading import as_marks, correct_flag, won_marks
 
 SITTING = ["student_id", "exam_id"]
+# Rows that a task may sort or group at once, and tables so small that adaptive execution may size their partitions.
+TASK_ROWS, SMALL_ROWS = 500_000, 4_000_000
+
+
+def spread(df: DataFrame, rows: int, keys: list[str]) -> DataFrame:
+    """``df``, which has about ``rows`` rows, hashed on ``keys`` into partitions of bounded length.
+
+    Adaptive execution joins partitions by their compressed size. Ids and marks compress so well that a task would
+    hold ever more rows of a growing table, up to many millions.
+    """
+    if rows <= SMALL_ROWS:
+        return df.repartition(*keys)
+    return df.repartition(max(rows // TASK_ROWS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def distinct_answers(exam_answer: DataFrame) -> DataFrame:

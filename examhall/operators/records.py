@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from examhall.functions.grading import correct_flag
 from examhall.functions.text import full_name
 from examhall.functions.times import register_text
-from examhall.operators.grading import SITTING, paper_keys
+from examhall.operators.grading import SITTING, paper_keys, spread
 
 TOTAL = "decimal(18,2)"
 
@@ -17,7 +17,7 @@ def won_on_paper(exam_participation: DataFrame, exam_answer: DataFrame, keys: Da
     """Marks of every right answer of a sitting to a question of its paper, repeats once: ``keys`` columns and student_id."""
     right = exam_answer.select(*SITTING, "question_id", "given_answer").join(keys, ["exam_id", "question_id"]).where(
         correct_flag(F.col("given_answer"), F.col("correct_answer")) == 1).drop("given_answer", "correct_answer")
-    return right.repartition(*SITTING).distinct().join(exam_participation.select(*SITTING), SITTING, "left_semi")
+    return spread(right, exam_answer.count(), SITTING).distinct().join(exam_participation.select(*SITTING), SITTING, "left_semi")
 
 
 def report_cards(exam_participation: DataFrame, exam: DataFrame, question_set_question: DataFrame, question: DataFrame, topic: DataFrame,
