@@ -33,11 +33,14 @@ def report_cards(exam_participation: DataFrame, exam: DataFrame, question_set_qu
     money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL).alias(c)
     item = lambda **sums: [sums.get(c, F.lit(None)).cast(TOTAL).alias(c) for c in ("exam_won", "exam_possible", "coursework_won", "coursework_possible")]
     sat = exam_participation.select(*SITTING).join(offered, "exam_id").select("student_id", "subject_name", *item(exam_possible=F.col("possible")))
-    won = won_on_paper(exam_participation, exam_answer, keys).select("student_id", "subject_name", *item(exam_won=F.col("mark_of_question")))
+    won = won_on_paper(exam_participation, exam_answer, keys).groupBy(*SITTING, "subject_name").agg(F.sum("mark_of_question").alias("won")).select(
+        "student_id", "subject_name", *item(exam_won=F.col("won")))
     marked = assignment_submission.where("marks_obtained is not null").join(
         assignment.where("total_marks is not null").select("assignment_id", "topic_name", "total_marks"), "assignment_id").join(subjects, "topic_name", "left")
     coursework = marked.select("student_id", "subject_name", *item(coursework_won=F.col("marks_obtained"), coursework_possible=F.col("total_marks")))
-    cards = sat.unionByName(won).unionByName(coursework).groupBy("student_id", "subject_name").agg(
+    # A sitting has items of several subjects.
+    items = spread(sat.unionByName(won).unionByName(coursework), 8 * exam_participation.count(), ["student_id", "subject_name"])
+    cards = items.groupBy("student_id", "subject_name").agg(
         *(money(c) for c in ("exam_won", "exam_possible", "coursework_won", "coursework_possible")))
     possible = (F.col("exam_possible") + F.col("coursework_possible")).cast("double")
     return cards.withColumn("percent", F.when(possible != 0, 100 * (F.col("exam_won") + F.col("coursework_won")).cast("double") / possible))

@@ -4,8 +4,9 @@ from decimal import Decimal
 
 import pytest
 
-from examhall.operators import records
+from examhall.operators import grading, records
 from examhall.plans import reports
+from examhall.sources.tables import Tables
 from tests.compare import diff, duck
 from tests.tables import df
 
@@ -40,3 +41,12 @@ def test_cards_keep_unknown_topics(spark):
     rows = {(r.student_id, r.subject_name): tuple(r)[2:] for r in records.report_cards(sat, exam, members, question, topic, answers, assignment, handed_in).collect()}
     assert rows[3, "Science"] == (1, 1, 0, 0, 100.0) and rows[3, None] == (0, 1, 0, 0, 0.0) and rows[9, "Science"] == (0, 0, 12, 10, 120.0)
     assert len(rows) == 9
+
+
+@pytest.mark.parametrize("report", [reports.report_cards, reports.exam_reliability, reports.seen_questions])
+def test_partitions_grow_with_the_answers(spark, sf001, monkeypatch, report):
+    monkeypatch.setattr(grading, "SMALL_ROWS", 1000)
+    monkeypatch.setattr(grading, "TASK_ROWS", 2000)
+    answers = Tables(spark, sf001).exam_answer.count()
+    plan = report(spark, sf001)._jdf.queryExecution().toString()
+    assert f"{answers // 2000}), REPARTITION_BY_NUM" in plan
