@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examhall.functions.grading import as_marks
-from examhall.operators.grading import SITTING, paper_keys
+from examhall.operators.grading import SITTING, paper_keys, spread
 from examhall.operators.records import won_on_paper
 
 # Wrong answers that a pair must share at least.
@@ -76,7 +76,8 @@ def seen_questions(exam_participation: DataFrame, exam: DataFrame, question_set_
     right = won_on_paper(exam_participation, exam_answer, keys).select(
         *SITTING, "question_id", "exam_time", F.lit(0).alias("asked"), F.col("mark_of_question").alias("won"))
     first = F.min("exam_time").over(Window.partitionBy("student_id", "question_id"))
-    rows = asked.unionByName(right).withColumn("seen", F.coalesce(first < F.col("exam_time"), F.lit(False)))
+    # Hashed by student, the rows serve the minimum and the sums per sitting.
+    rows = spread(asked.unionByName(right), 2 * exam_answer.count(), ["student_id"]).withColumn("seen", F.coalesce(first < F.col("exam_time"), F.lit(False)))
     sums = rows.groupBy(*SITTING).agg(
         F.sum("asked").alias("questions"), F.sum(F.when(F.col("seen"), F.col("asked"))).alias("seen"),
         F.sum(F.when(F.col("seen"), F.col("won"))).alias("seen_marks"), F.sum(F.when(~F.col("seen"), F.col("won"))).alias("new_marks"))
