@@ -8,6 +8,7 @@ import pytest
 from examhall.operators import regrade, sheets, uploads
 from examhall.plans import jobs, results
 from examhall.plans.warehouse import Warehouse
+from examhall.sources.tables import Tables
 from tests.compare import diff, duck
 from tests.tables import df
 
@@ -60,3 +61,10 @@ def test_sheet_marks_add_up(spark, sf001):
     sheet = results.publish_result_sheets(spark, sf001)
     wrong = sheet.where("aggregate(answers, cast(0 as decimal(12,2)), (a, x) -> cast(a + x.obtained_marks as decimal(12,2))) <> obtained_marks")
     assert sheet.count() and wrong.count() == 0
+
+
+def test_question_texts_do_not_travel_with_answers(spark, sf001):
+    t = Tables(spark, sf001)
+    found = sheets.result_sheets(t.exam_participation, t.exam, t.teacher, t.question_set, t.exam_answer, t.question, t.question_set_question)
+    grouped = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [student_id" in line]
+    assert grouped and not any("question_body" in line for line in grouped)
