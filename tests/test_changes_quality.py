@@ -152,3 +152,17 @@ def test_answer_key_issues(spark):
     got = sorted((r.question_id, r.issue) for r in quality.answer_key_issues(q).collect())
     assert got == [(2, "key_not_an_option"), (2, "options_missing"), (3, "tf_key_not_boolean"),
                    (4, "key_missing"), (4, "options_missing")]
+
+
+def test_rasch_step_leaves_responses_in_place(spark):
+    """Made-up responses: abilities come to the kept responses, which are not shuffled again."""
+    data = spark.createDataFrame([(s, q, float((s + q) % 2)) for s in range(6) for q in range(4)], "student_id bigint, question_id bigint, y double")
+    kept = irt._by_student(data)
+    theta = data.select("student_id").distinct().withColumn("theta", F.lit(0.0))
+    beta = data.select("question_id").distinct().withColumn("beta", F.lit(0.0))
+    plan = irt._step(kept, theta, F.broadcast(beta), "student", 0.1)._jdf.queryExecution().executedPlan().toString()
+    kept.unpersist()
+    step = plan.split("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in step and "y#" not in "".join(line for line in step.splitlines() if "Exchange" in line)
+    assert "SortMergeJoin [student_id" in step and not any(
+        "InMemoryTableScan" in below for line, below in zip(step.splitlines(), step.splitlines()[1:]) if "Exchange hashpartitioning" in line)
