@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from examhall.llm.blocks import BLOCK_TEXT, WordBlock, block_number
 from examhall.llm.scratch import Scratch
-from examhall.llm.text import column_bytes, slices
+from examhall.llm.text import column_bytes, distinct, slices
 
 # Longest context in bytes. A context, the byte after it and the context's length share one 64-bit code.
 ORDER = 6
 _BLANK, _END = 32, 255  # 255 occurs in no UTF-8 text
 ROWS = 100_000
+# Nodes of a trie, and distinct words, that a task holds at a time.
+PART_NODES, SET_WORDS = 1_000_000, 250_000
 # Taken off every count: what a context, or a text so far, leaves to symbols or words that it has not met.
 BYTE_DISCOUNT = 0.5
 WORD_DISCOUNT = 0.95
@@ -135,15 +137,14 @@ class ContextTrie:
         return found
 
 
-def fit_trie(words: DataFrame, scratch: Scratch, nodes: int = 4_000_000) -> ContextTrie:
-    """The trie of all training words (word, copies). Beyond ``nodes`` nodes the rarest are left out, whose symbols
-    are then reached by escapes; a power of two as least count keeps the trie's nesting whole."""
-    counted = words.where("copies > 0").mapInArrow(_nodes, "code long, copies long").groupBy("code").agg(F.sum("copies").alias("copies"))
-    counted = scratch.store(counted, "nodes")
-    sizes = {r.power: r["count"] for r in counted.groupBy(F.floor(F.log2("copies")).alias("power")).count().collect()}
-    least = next(p for p in range(65) if sum(n for own, n in sizes.items() if own >= p) <= nodes)
-    table = counted.where(F.col("copies") >= F.lit(2.0**least)).toArrow()
-    scratch.drop("nodes")
+def count_nodes(words: DataFrame) -> DataFrame:
+    """Every trie node of the training words (word, copies): (code, copies)."""
+    return words.where("copies > 0").mapInArrow(_nodes, "code long, copies long").groupBy("code").agg(F.sum("copies").alias("copies"))
+
+
+def read_trie(counted: DataFrame) -> ContextTrie:
+    """The trie of counted nodes, held by the caller."""
+    table = counted.toArrow()
     return ContextTrie(table.column("code").to_numpy().view(np.uint64), table.column("copies").to_numpy())
 
 
@@ -191,6 +192,57 @@ def _weigh(batches: Iterator[pa.RecordBatch], trie: ContextTrie) -> Iterator[pa.
                 ["word", "copies", "log"])
 
 
+def _set_places(words: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes of a set of words, each one's part of the trie, and the words as numbers into the codes."""
+    codes, bounds = word_places(pa.concat_arrays(words.column("word").cast(pa.large_binary()).chunks))
+    kinds, which = np.unique(codes, return_inverse=True)
+    return kinds, (kinds >> np.uint64(8) & np.uint64(0xFFFF)).astype(np.int64) % parts, which, bounds
+
+
+def _ask(words: pa.Table, parts: int) -> pa.Table:
+    kinds, part, _, _ = _set_places(words, parts)
+    asked = distinct(part)
+    return pa.table([pa.array(np.full(len(asked), words.column("set")[0].as_py())), pa.array(asked),
+                     pa.array([kinds[part == p].tobytes() for p in asked], pa.binary())], ["set", "part", "codes"])
+
+
+def _answer(asked: pa.Table, nodes: pa.Table, low: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    """Log10 probabilities of the codes that the sets ask of one part of the trie."""
+    trie = ContextTrie(np.concatenate((low[0], nodes.column("code").to_numpy().view(np.uint64))),
+                       np.concatenate((low[1], nodes.column("copies").to_numpy())))
+    logs = [trie.log10(np.frombuffer(codes.as_py(), np.uint64)).tobytes() for codes in asked.column("codes")]
+    return pa.table([asked.column("set"), asked.column("part"), pa.array(logs, pa.binary())], ["set", "part", "logs"])
+
+
+def _add_up(words: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
+    kinds, part, which, bounds = _set_places(words, parts)
+    logs = np.empty(len(kinds))
+    for p, own in zip(answers.column("part").to_pylist(), answers.column("logs")):
+        logs[part == p] = np.frombuffer(own.as_py(), np.float64)
+    return pa.table([words.column("word"), words.column("copies"), pa.array(np.add.reduceat(logs[which], bounds[:-1]))], ["word", "copies", "log"])
+
+
+def weigh_by_parts(words: DataFrame, counted: DataFrame, part_nodes: int) -> DataFrame:
+    """Log10 probability of each word (word, copies, log) by a trie that is never held whole.
+
+    A context and all its shorter forms of two bytes or more end in the same two bytes, so these choose a node's part.
+    The levels above, of one byte of context at most, have 65,792 nodes at most and belong to every part. Words are
+    taken in sets: each set asks every part once for its distinct codes.
+    """
+    parts = 2 * (counted.count() // (2 * part_nodes)) + 1  # odd, so that both bytes count
+    sets = words.count() // SET_WORDS + 1
+    order = F.shiftrightunsigned("code", 56)
+    table = counted.where(order < 2).toArrow()
+    low = words.sparkSession.sparkContext.broadcast((table.column("code").to_numpy().view(np.uint64), table.column("copies").to_numpy()))
+    nodes = counted.where(order >= 2).withColumn("part", F.shiftrightunsigned("code", 8).bitwiseAND(F.lit(0xFFFF)) % parts)
+    named = words.select(F.pmod(F.xxhash64("word"), F.lit(sets)).alias("set"), "word", "copies")
+    asked = named.groupBy("set").applyInArrow(lambda own: _ask(own, parts), "set long, part long, codes binary")
+    answers = asked.groupBy("part").cogroup(nodes.groupBy("part")).applyInArrow(
+        lambda own, trie: _answer(own, trie, low.value), "set long, part long, logs binary")
+    return named.groupBy("set").cogroup(answers.groupBy("set")).applyInArrow(
+        lambda own, logs: _add_up(own, logs, parts), "word binary, copies long, log double")
+
+
 def _adapted(items: np.ndarray, text: np.ndarray, sizes: np.ndarray, logs: np.ndarray) -> np.ndarray:
     """Log10 probability of each text, where a word counts by its copies so far in the text and by the trie.
 
@@ -244,8 +296,9 @@ def text_probabilities(docs: DataFrame, learn: Column, id_column: str = "doc_id"
     adapts to the text: a word counts by its copies so far in it, and what their discount leaves goes to the trie.
 
     Each distinct word is counted and scored once. Texts are stored in blocks as word numbers, and each block
-    joins only its own distinct words. The trie is counted over all training texts and sent to the workers; its size
-    is bounded by ``nodes``.
+    joins only its own distinct words. The trie is counted over all training texts. Up to ``nodes`` nodes are sent
+    to the workers whole; a larger trie stays distributed, and the words are joined with its parts. Both ways give
+    the same probabilities.
 
     Null and empty texts are only an end. Repeated rows are scored, and learned, each. Ids may be null.
     Other columns are ignored; no rows give no rows; without training rows all bytes are equally likely.
@@ -258,8 +311,13 @@ def text_probabilities(docs: DataFrame, learn: Column, id_column: str = "doc_id"
     own = numbered.where("word is not null")
     words = scratch.store(own.groupBy("word").agg(F.sum("copies").alias("copies")), "words")
     tokens, kinds = words.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count(F.when(F.col("copies") > 0, 1))).first()
-    trie = spark.sparkContext.broadcast(fit_trie(words, scratch, nodes))
-    weighed = words.mapInArrow(lambda it: _weigh(it, trie.value), "word binary, copies long, log double")
+    counted = scratch.store(count_nodes(words), "nodes")
+    if counted.count() <= nodes:
+        trie = spark.sparkContext.broadcast(read_trie(counted))
+        scratch.drop("nodes")
+        weighed = words.mapInArrow(lambda it: _weigh(it, trie.value), "word binary, copies long, log double")
+    else:
+        weighed = weigh_by_parts(words, counted, min(nodes, PART_NODES))
     known = own.select(F.col("block").alias("of"), "item", "word").join(weighed, "word").drop("word")
     parts = numbered.where("items is not null").select("block", "ids", "sizes", "items")
     return (parts.groupBy("block").cogroup(known.groupBy("of"))

@@ -89,6 +89,12 @@ def test_small_trie_still_gives_probabilities(spark):
     assert all(math.isfinite(r.score) and r.score < 0 for r in rows)
 
 
+def test_a_trie_in_parts_gives_the_same(spark):
+    docs = spark.createDataFrame([(k, t, k % 5 != 1, "w") for k, t in enumerate(made_up_texts())], SCHEMA)
+    whole, parts = ({r.doc_id: r.score for r in text_probabilities(docs, F.col("learn"), nodes=n).collect()} for n in (1_000_000, 50))
+    assert parts == pytest.approx(whole)
+
+
 def test_empty_table(spark):
     assert text_probabilities(spark.createDataFrame([], SCHEMA), F.col("learn")).collect() == []
 
