@@ -56,8 +56,9 @@ def first_per_question(items: Column) -> Column:
 
     Works inside the row (payloads are short), so no shuffle is needed.
     """
-    return computed_once(items, lambda form: F.filter(form, lambda x, i: x["question_id"].isNotNull() & ~F.exists(
-        F.slice(form, F.lit(1), i), lambda y: F.coalesce(y["question_id"] == x["question_id"], F.lit(False)))))
+    first = lambda form, ids: F.filter(form, lambda x, i: F.array_position(ids, x["question_id"]) == i + 1)
+    return computed_once(items, lambda form: computed_once(
+        F.transform(form, lambda x: x["question_id"]), lambda ids: first(form, ids)))
 
 
 def empty_to_null(text: Column) -> Column:

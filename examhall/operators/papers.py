@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from examhall.functions.text import split_items
 from examhall.operators.ids import assign_ids
 from examhall.operators.selection import leading_rows
-from examhall.session import broadcast_if_small
+from examhall.session import broadcast_if_small, work_root
 from examhall.sources.schemas import MARKS
 
 # Largest rank for which Spark trims groups inside map tasks (spark.sql.optimizer.windowGroupLimitThreshold).
@@ -135,9 +135,12 @@ def create_question_sets(requests: DataFrame, question_set: DataFrame, mark: Dec
     posted order, repeats allowed; the first of a repeated id counts). New ids
     follow every existing question_set_id in request_id order, so a rerun gives
     the same ids. Count and total stay NULL, as hand-made papers leave them.
+    Requests are stored before they are ordered, which reads them twice: parsing
+    posted forms takes longer than all else.
     """
+    work_root(requests.sparkSession)
     reqs = (requests.withColumn("question_ids", F.array_distinct(F.filter("question_ids", lambda x: x.isNotNull())))
-            .where(F.size("question_ids") > 0))
+            .where(F.size("question_ids") > 0)).checkpoint(eager=True)
     top = question_set.agg(F.coalesce(F.max("question_set_id"), F.lit(0))).scalar()
     with_ids = assign_ids(reqs, ["request_id"], top, name="question_set_id")
     return with_ids.select(

@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from examhall.functions import forms
-from examhall.operators import submissions
+from examhall.operators import papers, submissions
 from examhall.plans import jobs
 from examhall.plans.warehouse import Warehouse
 from tests.tables import df, seed_scenario
@@ -143,3 +143,19 @@ def test_form_is_parsed_once(spark):
     found = spark.createDataFrame([(form,), ("no form",), (None,)], "payload string").select(items.alias("items"))
     assert found._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
     assert [r["items"] and [(x.question_id, x.given_answer) for x in r["items"]] for r in found.collect()] == [[(1, "a"), (2, None)], None, None]
+
+
+def test_paper_requests_are_computed_once(spark):
+    """Made-up requests; each computation of one adds to a counter, as parsing a posted form takes most of the time."""
+    made = spark.sparkContext.accumulator(0)
+
+    def chosen(request):
+        made.add(1)
+        return [request, None, request, 7]
+
+    requests = spark.range(1, 41).select(F.col("id").alias("request_id"), F.lit("Set").alias("question_set_name"),
+                                         F.udf(chosen, "array<bigint>")("id").alias("question_ids"))
+    requests = requests.select("request_id", "question_set_name", F.explode(F.array("question_ids")).alias("question_ids"))
+    created = papers.create_question_sets(requests, spark.createDataFrame([(5,)], "question_set_id long")).collect()
+    assert {(r.request_id, r.question_set_id, r.member_count) for r in created} == {(k, k + 5, 1 if k == 7 else 2) for k in range(1, 41)}
+    assert made.value == 40
