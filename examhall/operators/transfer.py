@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examhall.operators.cascade import FK_RULES
+from examhall.operators.grading import spread
 from examhall.operators.ids import assign_ids
 from examhall.sources.schemas import PRIMARY_KEYS
 
@@ -26,10 +27,11 @@ def carry_over(name: str, imported: DataFrame, ids: dict[str, DataFrame]) -> Dat
     """Distinct rows of table ``name`` with new ids; ``old`` holds the key before, ``reason`` says why a row is rejected.
 
     ``ids`` maps parent tables to their (old_id, new_id). A reference without a parent row becomes null; in the
-    row's own key it rejects the row.
+    row's own key it rejects the row. Rows are hashed once on the first column of their key, for the removal of repeats and
+    for the join with that column's new ids.
     """
     key = PRIMARY_KEYS[name]
-    rows = imported.distinct().withColumn("old", F.struct(*key))
+    rows = spread(imported, imported.count(), key[:1]).distinct().withColumn("old", F.struct(*key))
     links = [(key[0], name)] if name in ids else []
     links += [(column, parent) for child, column, parent, _, _ in FK_RULES if child == name and parent in ids]
     for column, parent in links:

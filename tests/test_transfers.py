@@ -2,7 +2,9 @@
 
 from datetime import datetime
 
-from examhall.operators import accounts, transfer
+from pyspark.sql import functions as F
+
+from examhall.operators import accounts, grading, transfer
 from examhall.plans import transfers
 from examhall.plans.warehouse import Warehouse
 from examhall.session import work_root
@@ -52,6 +54,15 @@ def test_lost_references(spark):
     assert (exam.exam_id, exam.scheduled_by, exam.reason) == (55, None, None)
 
 
+def test_large_tables_are_taken_over_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(grading, "SMALL_ROWS", 100)
+    monkeypatch.setattr(grading, "TASK_ROWS", 20)
+    ids = {name: spark.range(1000).selectExpr("id AS old_id", "id + 1000 AS new_id") for name in ("student", "exam")}
+    sat = df(spark, "exam_participation", [(s, 5, None) for s in range(1000)])
+    rows = transfer.carry_over("exam_participation", sat, ids)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 30
+
+
 def test_lacking_columns_take_defaults(spark):
     folder = f"{work_root(spark)}/exports-of-this-test"
     rows = df(spark, "assignment_submission", [(1, 1, None, None, None, None, None)])
