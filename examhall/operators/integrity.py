@@ -35,29 +35,35 @@ def copied_answers(exam_answer: DataFrame, exam: DataFrame, question: DataFrame,
     """Pairs of students with at least three wrong answers in common that are at least half of each one's wrong answers.
 
     The students of an exam are never all paired. Everyone's mistakes are listed rarest first. Of a student with w
-    mistakes, a partner must share at least t = max(3, w / 2), so the two have three common mistakes among the
-    first w - t + 3 of each list. Only students who meet in such a triple are compared, on their full lists.
+    mistakes, a partner must share at least t = max(3, w / 2), so the first three common mistakes are among the
+    first w - t + 3 of each list. Students meet in every such triple and bring their full lists. A pair is
+    decided where it meets in its first three common mistakes, so pairs that only met by chance are never stored or
+    sent: what is shuffled grows with the students and not with their pairs.
     A mistake that one student alone made cannot be shared: it counts in w but makes no triple.
     """
-    wrong = wrong_answers(exam_answer, exam, question, question_set_question)
-    common = wrong.groupBy("exam_id", "item").agg(F.count("*").alias("n"))
-    listed = wrong.join(common, ["exam_id", "item"]).groupBy("exam_id", "student_id").agg(
-        F.count("*").alias("wrong"), F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.struct("n", "item")))).alias("ranked"))
+    # Rows without a student make no pair. Left out here, both uses of the table have the same plan and share its shuffles.
+    wrong = wrong_answers(exam_answer.where("student_id is not null"), exam, question, question_set_question)
+    rarest = F.row_number().over(Window.partitionBy("exam_id").orderBy("n", "item"))
+    common = wrong.groupBy("exam_id", "item").agg(F.count("*").alias("n")).where("n > 1").select("exam_id", "item", rarest.alias("number"))
+    listed = wrong.join(common, ["exam_id", "item"], "left").groupBy("exam_id", "student_id").agg(
+        F.count("*").alias("wrong"), F.array_sort(F.collect_list("number")).alias("items"))
     needed = F.greatest(F.lit(LEAST_SHARED), F.ceil(F.col("wrong") / 2))
     # Mistakes of one student alone are the rarest, so they take up the first places of the list.
-    places = (F.size("ranked") - needed + LEAST_SHARED).cast("int")
-    lists = listed.where(F.size("ranked") >= needed).select(
-        "exam_id", "student_id", "wrong", F.transform("ranked", lambda x: x["item"]).alias("items"), places.alias("places"))
-    met = lists.select("exam_id", "student_id", "wrong", F.explode(_triples(F.slice("items", 1, F.col("places")))).alias("triple"))
-    side = lambda rows, name: rows.select("exam_id", *(F.col(c).alias(f"{c}_{name}") for c in rows.columns if c not in ("exam_id", "triple")),
-                                          *(c for c in rows.columns if c == "triple"))
-    pairs = side(met, "a").join(side(met, "b"), ["exam_id", "triple"]).where(
-        "student_id_a < student_id_b and wrong_a <= 2 * wrong_b and wrong_b <= 2 * wrong_a")
-    pairs = pairs.select("exam_id", "student_id_a", "student_id_b").distinct()
-    full = lists.drop("places")
-    shared = pairs.join(side(full, "a"), ["exam_id", "student_id_a"]).join(side(full, "b"), ["exam_id", "student_id_b"]).withColumn(
-        "shared", F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
-    found = shared.where((F.col("shared") >= LEAST_SHARED) & (2 * F.col("shared") >= F.greatest("wrong_a", "wrong_b")))
+    places = (F.size("items") - needed + LEAST_SHARED).cast("int")
+    bits = F.expr("aggregate(items, 0L, (found, number) -> found | shiftleft(1L, number % 64))")
+    met = listed.where(F.size("items") >= needed).select(
+        "exam_id", "student_id", "wrong", "items", bits.alias("bits"),
+        F.explode(F.array_distinct(_triples(F.slice("items", F.lit(1), places)))).alias("triple"))
+    side = lambda name: met.select("exam_id", "triple", *(F.col(c).alias(f"{c}_{name}") for c in ("student_id", "wrong", "items", "bits")))
+    # Bits in common, and the mistakes of one list that share a bit, are never fewer than the mistakes in common.
+    pairs = side("a").join(side("b"), ["exam_id", "triple"]).where(
+        "student_id_a < student_id_b and wrong_a <= 2 * wrong_b and wrong_b <= 2 * wrong_a and "
+        "2 * (bit_count(bits_a & bits_b) + size(items_a) - bit_count(bits_a)) >= greatest(wrong_a, wrong_b)")
+    # At most one number: how many mistakes the pair shares, if it is a pair to return and this is its first triple.
+    enough = lambda both: ((F.size(both) >= LEAST_SHARED) & (2 * F.size(both) >= F.greatest("wrong_a", "wrong_b"))
+                           & (F.xxhash64(*(F.get(both, F.lit(i)) for i in range(3))) == F.col("triple")))
+    shared = F.transform(F.filter(F.array(F.array_intersect("items_a", "items_b")), enough), lambda both: F.size(both).cast("bigint"))
+    found = pairs.select("exam_id", "student_id_a", "student_id_b", F.explode(shared).alias("shared"), "wrong_a", "wrong_b")
     return found.select("exam_id", F.col("student_id_a").alias("student_a"), F.col("student_id_b").alias("student_b"), "shared", "wrong_a", "wrong_b",
                         (F.col("shared") / (F.col("wrong_a") + F.col("wrong_b") - F.col("shared"))).alias("similarity"))
 

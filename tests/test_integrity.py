@@ -39,6 +39,14 @@ def test_copied_answers_equal_all_pairs(spark):
     assert want and {(r.student_a, r.student_b, r.shared) for r in found} == want and len(found) == len(want)
 
 
+def test_pairs_are_decided_where_they_meet(spark, sf001):
+    """Pairs that met by chance grow with the square of an exam, so nothing is shuffled after students have met."""
+    plan = reports.find_copied_answers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    meeting = next(k for k, line in enumerate(lines) if "Join" in line and "triple" in line)
+    assert not any("Exchange" in line for line in lines[:meeting])
+
+
 def test_seen_only_in_strictly_earlier_exams(spark):
     """Exams 1 and 2 start together, 3 later, 4 has no time; all use the same question."""
     nine = datetime(2024, 3, 7, 9)
